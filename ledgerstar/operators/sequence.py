@@ -46,3 +46,26 @@ def mark_changes(seq: DataFrame, key: str, compare: Sequence[Column], batch: str
     return (seq.withColumn("_cmp", cmp)
                .withColumn("_prev", F.lag("_cmp").over(w))
                .withColumn(name, F.col("_prev").isNull() | ~F.col("_cmp").eqNullSafe(F.col("_prev"))))
+
+
+def chunked_lag(df: DataFrame, key: str, order_cols: Sequence[str], value: str,
+                name: str = "prev", partitions: int | None = None) -> DataFrame:
+    """``lag(value)`` per key in ``order_cols`` order, safe for hot keys.
+
+    Rows are range-partitioned on (key, order); a key spanning several range
+    partitions is split into chunks, each lagged on its own. The first row of a
+    chunk then takes the last value of the key's previous chunk from a boundary
+    table with one row per (key, chunk), joined on (key, chunk).
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, key, *order_cols).withColumn("_chunk", F.spark_partition_id())
+    w = Window.partitionBy(key, "_chunk").orderBy(*order_cols)
+    local = (ranged.withColumn(name, F.lag(value).over(w))
+                   .withColumn("_first", F.row_number().over(w) == 1))
+    order = F.struct(*[F.col(c) for c in order_cols])
+    ends = (local.groupBy(key, "_chunk").agg(F.max_by(F.col(value), order).alias("_last"))
+                 .withColumn("_carry", F.lag("_last").over(Window.partitionBy(key).orderBy("_chunk")))
+                 .select(key, "_chunk", "_carry"))
+    return (local.join(ends, [key, "_chunk"], "left")
+                 .withColumn(name, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col(name)))
+                 .drop("_chunk", "_first", "_carry"))
