@@ -164,3 +164,68 @@ def load_all(ingest: Ingest) -> tuple[WarehouseState, ApplyReport]:
 
 def with_tables(state: WarehouseState, **tables: DataFrame) -> WarehouseState:
     return replace(state, **tables)
+
+
+COMMIT_MARKER = "_COMMITTED"
+
+
+class WarehouseStore:
+    """Committed warehouse states below one root folder.
+
+    Each run writes a complete state into a new run folder and records it by
+    writing the commit marker last; readers open the newest committed run, so
+    a run that dies half way is never seen and is simply redone.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def commit(self, state: WarehouseState) -> WarehouseState:
+        from ledgerstar.sinks.files import new_version
+        return state.write(new_version(self.root))
+
+    def latest(self) -> WarehouseState | None:
+        from ledgerstar.sinks.files import latest_version
+        folder = latest_version(self.spark, self.root, COMMIT_MARKER)
+        return WarehouseState.read(self.spark, folder) if folder else None
+
+    def latest_or_empty(self) -> WarehouseState:
+        return self.latest() or WarehouseState.empty(self.spark)
+
+
+# Natural key of every published warehouse table, for comparing two states.
+TABLE_KEYS = {
+    "dim_category": ["category_name"],
+    "dim_customer": ["customer_id"],
+    "dim_product": ["product_id"],
+    "dim_customer_history": ["customer_id", "version"],
+    "fact_sales": ["batch_id", "file_name", "line_no"],
+    "fact_orders": ["order_id"],
+    "fact_order_lines": ["order_id", "product_id", "quantity", "total_price"],
+    "fact_invoices": ["order_id"],
+}
+
+
+def table_differences(name: str, before: DataFrame, after: DataFrame, keys: list[str]) -> DataFrame:
+    """One row: table_name, rows before, rows after, and keys whose row was
+    added, removed or changed (a full outer join on the key)."""
+    values = [c for c in before.columns if c not in keys]
+    b = before.select(*keys, F.struct(*values).alias("_b"), F.lit(1).alias("_in_b"))
+    a = after.select(*keys, F.struct(*values).alias("_a"), F.lit(1).alias("_in_a"))
+    joined = b.join(a, keys, "full_outer")
+    return joined.agg(F.lit(name).alias("table_name"),
+                      F.count("_in_b").cast("bigint").alias("rows_before"),
+                      F.count("_in_a").cast("bigint").alias("rows_after"),
+                      F.count(F.when(F.col("_in_a").isNull() | F.col("_in_b").isNull()
+                                     | ~F.col("_a").eqNullSafe(F.col("_b")), 1)).cast("bigint").alias("changed_rows"))
+
+
+def compare_states(before: WarehouseState, after: WarehouseState) -> DataFrame:
+    """Per warehouse table: rows before, rows after, keys added, removed or changed."""
+    parts = [table_differences(name, getattr(before, name), getattr(after, name), keys)
+             for name, keys in TABLE_KEYS.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
