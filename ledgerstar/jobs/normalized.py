@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerstar.jobs.workspace import workspace
-from ledgerstar.plans.normalized import Normalized, normalize
+from ledgerstar.plans.normalized import PUBLISHED_COLUMNS, Normalized, normalize
 
 
 def model(spark: SparkSession, source_dir: str) -> Normalized:
@@ -15,27 +15,27 @@ def model(spark: SparkSession, source_dir: str) -> Normalized:
 
 def normalized_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     """One id per category name (case ignored), first spelling kept."""
-    return model(spark, source_dir).categories
+    return model(spark, source_dir).categories.select(*PUBLISHED_COLUMNS["categories"])
 
 
 def normalized_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers as first delivered."""
-    return model(spark, source_dir).customers
+    return model(spark, source_dir).customers.select(*PUBLISHED_COLUMNS["customers"])
 
 
 def normalized_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products as first acceptably delivered, with their category name."""
-    return model(spark, source_dir).products
+    return model(spark, source_dir).products.select(*PUBLISHED_COLUMNS["products"])
 
 
 def normalized_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders whose date converts and whose customer exists, as first delivered."""
-    return model(spark, source_dir).orders
+    return model(spark, source_dir).orders.select(*PUBLISHED_COLUMNS["orders"])
 
 
 def normalized_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """(order, product) lines whose order and product exist, as first delivered."""
-    return model(spark, source_dir).order_lines
+    return model(spark, source_dir).order_lines.select(*PUBLISHED_COLUMNS["order_lines"])
 
 
 def constraint_rejects(spark: SparkSession, source_dir: str) -> DataFrame:

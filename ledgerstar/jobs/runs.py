@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from ledgerstar.jobs.workspace import workspace
 from ledgerstar.plans import dimensions as dims
-from ledgerstar.plans.batches import completed_runs
-from ledgerstar.plans.warehouse import (BatchInput, WarehouseState, apply_batches, compare_states)
+from ledgerstar.plans import api as api_plan
+from ledgerstar.plans import nightly
+from ledgerstar.plans.nightly import SnapshotStore
+from ledgerstar.plans.normalized import normalize
+from ledgerstar.plans.warehouse import apply_batches, compare_states
 
 
 def _dim_status_row(spark: SparkSession) -> DataFrame:
@@ -30,25 +33,41 @@ def batch_replay_idempotence(spark: SparkSession, source_dir: str) -> DataFrame:
     return _dim_status_row(spark).unionByName(diff)
 
 
-def _split_last_batch(ws) -> tuple[int, BatchInput, BatchInput]:
-    full = ws.batch_input()
-    last = completed_runs(ws.landing.runs()).agg(F.max("batch_id")).first()[0]
-
-    def part(keep):
-        return BatchInput(*(df.filter(keep(F.col("batch_id"))) for df in
-                            (full.customers, full.products, full.orders, full.order_lines, full.runs)))
-
-    return last, part(lambda b: b < F.lit(last)), part(lambda b: b == F.lit(last))
-
-
 def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply the latest completed batch to the warehouse holding every earlier
     batch, and report per table the rows before and after and the keys it
     added or changed. The result equals loading every batch at once."""
     ws = workspace(spark, source_dir)
-    _, earlier, latest = _split_last_batch(ws)
-    before, _ = apply_batches(WarehouseState.empty(spark), earlier)
-    before = before.write(f"{ws.folder}/refresh-before")
+    _, latest = ws.split_input()
+    before = ws.state_before_last()
     after, _ = apply_batches(before, latest)
     after = after.write(f"{ws.folder}/refresh-after")
     return compare_states(before, after)
+
+
+def nightly_warehouse_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the latest completed batch end to end against a recorded snapshot
+    of every earlier batch; return the run's audit rows (step, entity, rows)."""
+    _, audit = latest_nightly(spark, source_dir)
+    return audit
+
+
+def latest_nightly(spark: SparkSession, source_dir: str) -> tuple["nightly.Snapshot", DataFrame]:
+    """Record a snapshot of every batch but the latest, then run the latest
+    batch as a nightly run; returns the recorded snapshot after it and the audit."""
+    ws = workspace(spark, source_dir)
+    last = ws.last_batch()
+    earlier, _ = ws.split_input()
+    store = SnapshotStore(spark, f"{ws.folder}/nightly")
+    as_of = earlier.runs.agg(F.max("started_at")).first()[0]
+    staging = {e: nightly.retain(nightly.with_audit(getattr(earlier, e), e, 0, typed=True),
+                                 earlier.runs.select("batch_id"), as_of)
+               for e in ("customers", "products", "orders", "order_lines")}
+    records = api_plan.api_records(ws.landing.api_responses().filter(F.col("batch_id") < F.lit(last)))
+    comments = api_plan.staged_comments(records, api_plan.posts_latest(records)).drop("has_post")
+    model = normalize(earlier.customers, earlier.products, earlier.orders, earlier.order_lines)
+    prior = store.record(nightly.Snapshot(staging, comments, model, ws.state_before_last(),
+                                          earlier.runs.select("batch_id")))
+    after, audit = nightly.run_batch(spark, ws.landing, prior, last)
+    recorded = store.record(after)
+    return recorded, audit

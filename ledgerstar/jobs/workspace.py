@@ -37,6 +37,7 @@ class Workspace:
         self._staged: dict[str, DataFrame] | None = None
         self._built: Built | None = None
         self._folder: str | None = None
+        self._before_last: WarehouseState | None = None
 
     @property
     def folder(self) -> str:
@@ -74,6 +75,30 @@ class Workspace:
     def state(self) -> WarehouseState:
         return self.built().state
 
+    def last_batch(self) -> int:
+        from pyspark.sql import functions as F
+        from ledgerstar.plans.batches import completed_runs
+        return completed_runs(self.landing.runs()).agg(F.max("batch_id")).first()[0]
+
+    def split_input(self) -> tuple[BatchInput, BatchInput]:
+        """Staged input of the batches before the latest completed one, and of the latest."""
+        from pyspark.sql import functions as F
+        full, last = self.batch_input(), self.last_batch()
+
+        def part(keep):
+            return BatchInput(*(df.filter(keep(F.col("batch_id"))) for df in
+                                (full.customers, full.products, full.orders, full.order_lines, full.runs)))
+
+        return part(lambda b: b < F.lit(last)), part(lambda b: b == F.lit(last))
+
+    def state_before_last(self) -> WarehouseState:
+        """The warehouse holding every completed batch but the latest (written once)."""
+        if self._before_last is None:
+            earlier, _ = self.split_input()
+            state, _ = apply_batches(WarehouseState.empty(self.spark), earlier)
+            self._before_last = state.write(f"{self.folder}/before-last")
+        return self._before_last
+
 
 def workspace(spark: SparkSession, source_dir: str) -> Workspace:
     key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))

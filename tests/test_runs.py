@@ -52,3 +52,18 @@ def test_refresh_with_last_batch_only_adds(spark, sf001):
     for r in rows:
         assert r["rows_after"] >= r["rows_before"]
         assert r["rows_after"] == getattr(full, r["table_name"]).count()
+
+
+def test_nightly_run_ends_where_the_full_load_ends(spark, sf001):
+    from ledgerstar.jobs.normalized import model
+    snapshot, audit = runs.latest_nightly(spark, sf001)
+    ws = workspace(spark, sf001)
+    assert all(r["changed_rows"] == 0 for r in compare_states(ws.state, snapshot.warehouse).collect())
+    full = model(spark, sf001)
+    for name in ("categories", "customers", "products", "orders", "order_lines"):
+        a = getattr(full, name)
+        b = getattr(snapshot.normalized, name).select(*a.columns)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+    steps = {(r["step"], r["entity"]): r["rows"] for r in audit.collect()}
+    for e in ("customers", "products", "orders", "order_lines"):
+        assert steps[("read", e)] == steps[("valid", e)] + steps[("quarantined", e)]
