@@ -11,7 +11,7 @@ from ledgerstar.plans import api as api_plan
 from ledgerstar.plans import nightly
 from ledgerstar.plans.nightly import SnapshotStore
 from ledgerstar.plans.normalized import normalize
-from ledgerstar.plans.warehouse import apply_batches, compare_states
+from ledgerstar.plans.warehouse import apply_and_commit, compare_states
 
 
 def _dim_status_row(spark: SparkSession) -> DataFrame:
@@ -25,8 +25,7 @@ def batch_replay_idempotence(spark: SparkSession, source_dir: str) -> DataFrame:
     crash before the runs were recorded), and compare each warehouse table."""
     ws = workspace(spark, source_dir)
     once = ws.state
-    replayed, _ = apply_batches(once, ws.batch_input())
-    replayed = replayed.write(f"{ws.folder}/replay")
+    replayed, _ = apply_and_commit(once, ws.batch_input(), f"{ws.folder}/replay")
     diff = compare_states(once, replayed).select(
         "table_name", F.col("rows_before").alias("rows_after_once"),
         F.col("rows_after").alias("rows_after_replay"), "changed_rows")
@@ -40,8 +39,7 @@ def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = workspace(spark, source_dir)
     _, latest = ws.split_input()
     before = ws.state_before_last()
-    after, _ = apply_batches(before, latest)
-    after = after.write(f"{ws.folder}/refresh-after")
+    after, _ = apply_and_commit(before, latest, f"{ws.folder}/refresh-after")
     return compare_states(before, after)
 
 

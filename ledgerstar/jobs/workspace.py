@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerstar.plans.ingest import ENTITIES, Ingest
 from ledgerstar.plans.materialize import write_table
-from ledgerstar.plans.warehouse import ApplyReport, BatchInput, WarehouseState, apply_batches
+from ledgerstar.plans.warehouse import ApplyReport, BatchInput, WarehouseState, apply_and_commit
 from ledgerstar.session import run_folder
 from ledgerstar.sources.landing import Landing
 
@@ -61,13 +61,8 @@ class Workspace:
     def built(self) -> Built:
         """Every completed batch applied to an empty warehouse (written once)."""
         if self._built is None:
-            state, report = apply_batches(WarehouseState.empty(self.spark), self.batch_input())
-            state = state.write(f"{self.folder}/warehouse")
-            report = ApplyReport(
-                sales_classified=write_table(report.sales_classified, f"{self.folder}/report/sales_classified"),
-                history_outcomes=write_table(report.history_outcomes, f"{self.folder}/report/history_outcomes"),
-                history_marks=write_table(report.history_marks, f"{self.folder}/report/history_marks"),
-                status_moves=state.order_status_log)
+            state, report = apply_and_commit(WarehouseState.empty(self.spark), self.batch_input(),
+                                             f"{self.folder}/warehouse")
             self._built = Built(state, report)
         return self._built
 
@@ -95,8 +90,8 @@ class Workspace:
         """The warehouse holding every completed batch but the latest (written once)."""
         if self._before_last is None:
             earlier, _ = self.split_input()
-            state, _ = apply_batches(WarehouseState.empty(self.spark), earlier)
-            self._before_last = state.write(f"{self.folder}/before-last")
+            self._before_last, _ = apply_and_commit(WarehouseState.empty(self.spark), earlier,
+                                                    f"{self.folder}/before-last")
         return self._before_last
 
 

@@ -15,6 +15,7 @@ written, and readers open the last recorded run.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ from ledgerstar.plans import facts
 from ledgerstar.plans.batches import completed_runs
 from ledgerstar.plans.ingest import ENTITIES, Ingest
 
+COMMIT_MARKER = "_COMMITTED"
+
 SCHEMAS = {
     "dim_category": "category_key bigint, category_name string, first_batch_id bigint",
     "dim_customer": ("customer_id bigint, customer_key bigint, full_name string, email string, phone string, "
@@ -76,7 +79,7 @@ class WarehouseState:
         for name, df in self.tables().items():
             df.write.mode("errorifexists").parquet(f"{path}/{name}")
         spark.createDataFrame([(dt.datetime.now(),)], "committed_at timestamp").coalesce(1) \
-             .write.mode("errorifexists").json(f"{path}/_COMMITTED")
+             .write.mode("errorifexists").json(f"{path}/{COMMIT_MARKER}")
         return WarehouseState.read(spark, path)
 
     @classmethod
@@ -125,28 +128,58 @@ def prior_mark(state: WarehouseState) -> dt.datetime:
     return value or dims.DEFAULT_MARK
 
 
-def apply_batches(state: WarehouseState, batch: BatchInput) -> tuple[WarehouseState, ApplyReport]:
-    """The warehouse after applying ``batch``'s batches in batch order."""
-    dim_category = dims.apply_dim_category(state.dim_category, batch.products)
-    dim_customer = dims.apply_dim_customer(state.dim_customer, batch.customers, batch.runs)
+Keep = Callable[[str, DataFrame], DataFrame]
+
+
+def _lazy(name: str, df: DataFrame) -> DataFrame:
+    return df
+
+
+def table_writer(path: str) -> Keep:
+    """A ``keep`` that writes each table below ``path`` and reads it back, so
+    later steps start from written tables instead of recomputing lineage."""
+    from ledgerstar.plans.materialize import write_table
+
+    def keep(name: str, df: DataFrame) -> DataFrame:
+        return write_table(df, f"{path}/{name}")
+    return keep
+
+
+def apply_batches(state: WarehouseState, batch: BatchInput,
+                  keep: Keep = _lazy) -> tuple[WarehouseState, ApplyReport]:
+    """The warehouse after applying ``batch``'s batches in batch order.
+
+    ``keep(name, df)`` is called on every table as soon as it is computed
+    (published tables under their own names, working tables under ``_work/``);
+    by default tables stay lazy.
+    """
+    dim_category = keep("dim_category", dims.apply_dim_category(state.dim_category, batch.products))
+    dim_customer = keep("dim_customer", dims.apply_dim_customer(state.dim_customer, batch.customers, batch.runs))
     dim_product, product_changes = dims.apply_dim_product(state.dim_product, state.product_changes,
                                                           batch.products)
-    marks = dims.history_marks(batch.customers, batch.runs, prior_mark(state))
+    product_changes = keep("product_changes", product_changes)
+    dim_product = keep("dim_product", dim_product)
+    marks = keep("_work/history_marks", dims.history_marks(batch.customers, batch.runs, prior_mark(state)))
     history, outcomes = dims.apply_dim_customer_history(state.dim_customer_history, batch.customers,
                                                         batch.runs, marks)
-    recorded = state.history_marks.unionByName(
+    history = keep("dim_customer_history", history)
+    outcomes = keep("_work/history_outcomes", outcomes)
+    recorded = keep("history_marks", state.history_marks.unionByName(
         marks.join(state.history_marks.select("batch_id"), "batch_id", "left_anti")
-             .select("batch_id", "mark", "advanced"))
+             .select("batch_id", "mark", "advanced")))
 
-    headers = facts.batch_headers(batch.orders)
-    classified = facts.classify_sales_lines(batch.order_lines, headers,
-                                            dim_customer.select("customer_id", "first_batch_id"),
-                                            product_changes, dim_category, state.fact_sales)
-    fact_sales = state.fact_sales.unionByName(facts.sales_fact_rows(classified))
+    headers = keep("_work/headers", facts.batch_headers(batch.orders))
+    classified = keep("_work/sales_classified", facts.classify_sales_lines(
+        batch.order_lines, headers, dim_customer.select("customer_id", "first_batch_id"),
+        product_changes, dim_category, state.fact_sales))
+    fact_sales = keep("fact_sales", state.fact_sales.unionByName(facts.sales_fact_rows(classified)))
     fact_orders, moves = facts.apply_fact_orders(state.fact_orders, headers, batch.order_lines)
-    status_log = state.order_status_log.unionByName(moves)
-    fact_order_lines = facts.apply_fact_order_lines(state.fact_order_lines, batch.order_lines, fact_orders)
-    fact_invoices = facts.apply_fact_invoices(state.fact_invoices, fact_orders)
+    moves = keep("_work/status_moves", moves)
+    fact_orders = keep("fact_orders", fact_orders)
+    status_log = keep("order_status_log", state.order_status_log.unionByName(moves))
+    fact_order_lines = keep("fact_order_lines",
+                            facts.apply_fact_order_lines(state.fact_order_lines, batch.order_lines, fact_orders))
+    fact_invoices = keep("fact_invoices", facts.apply_fact_invoices(state.fact_invoices, fact_orders))
 
     new_state = WarehouseState(
         dim_category=dim_category, dim_customer=dim_customer, dim_product=dim_product,
@@ -156,6 +189,17 @@ def apply_batches(state: WarehouseState, batch: BatchInput) -> tuple[WarehouseSt
     return new_state, ApplyReport(classified, outcomes, marks, moves)
 
 
+def apply_and_commit(state: WarehouseState, batch: BatchInput,
+                     path: str) -> tuple[WarehouseState, ApplyReport]:
+    """Apply ``batch`` writing every table below ``path`` as it is computed,
+    then record the run by writing the commit marker last."""
+    new_state, report = apply_batches(state, batch, keep=table_writer(path))
+    spark = new_state.dim_category.sparkSession
+    spark.createDataFrame([(dt.datetime.now(),)], "committed_at timestamp").coalesce(1) \
+         .write.mode("errorifexists").json(f"{path}/{COMMIT_MARKER}")
+    return WarehouseState.read(spark, path), report
+
+
 def load_all(ingest: Ingest) -> tuple[WarehouseState, ApplyReport]:
     """Every completed batch applied to an empty warehouse."""
     spark = ingest.runs.sparkSession
@@ -166,8 +210,6 @@ def with_tables(state: WarehouseState, **tables: DataFrame) -> WarehouseState:
     return replace(state, **tables)
 
 
-COMMIT_MARKER = "_COMMITTED"
-
 
 class WarehouseStore:
     """Committed warehouse states below one root folder.
@@ -185,6 +227,12 @@ class WarehouseStore:
         from ledgerstar.sinks.files import new_version
         return state.write(new_version(self.root))
 
+    def apply(self, batch: BatchInput) -> WarehouseState:
+        """Apply ``batch`` to the newest recorded state and record the result."""
+        from ledgerstar.sinks.files import new_version
+        state, _ = apply_and_commit(self.latest_or_empty(), batch, new_version(self.root))
+        return state
+
     def latest(self) -> WarehouseState | None:
         from ledgerstar.sinks.files import latest_version
         folder = latest_version(self.spark, self.root, COMMIT_MARKER)

@@ -57,3 +57,32 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder below the checkpoint root for one run of one job."""
     root = checkpoint_root(spark)
     return f"{root}/{purpose}/run-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on every executor.
+
+    Jobs that run Python on the executors (``mapInPandas``, stateful pandas
+    streams) call this once per session; the package is zipped on the
+    driver and distributed with ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="ledgerstar-pkg-")
+    archive = os.path.join(folder, "ledgerstar.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, _, filenames in os.walk(package_dir):
+            for name in filenames:
+                if name.endswith(".py"):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

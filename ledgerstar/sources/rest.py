@@ -20,6 +20,8 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from ledgerstar.session import ship_package
+
 ATTEMPTS = 3
 DELAY_SECONDS = 2.0
 TIMEOUT_SECONDS = 30.0
@@ -58,4 +60,5 @@ def fetch_pages(requests: DataFrame, fetch: Callable[[str], tuple[int, str]] = h
             yield pd.DataFrame(rows, columns=["endpoint", "page", "url", "attempt", "fetched_at",
                                               "http_status", "body"])
 
+    ship_package(requests.sparkSession)
     return requests.select("endpoint", "page", "url").mapInPandas(fetch_partition, PAGE_SCHEMA)

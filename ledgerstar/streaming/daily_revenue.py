@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerstar.plans import kpis
 from ledgerstar.plans.batches import COMPLETED
 from ledgerstar.plans.ingest import Ingest
-from ledgerstar.plans.warehouse import BatchInput, WarehouseStore, apply_batches
+from ledgerstar.plans.warehouse import BatchInput, WarehouseStore
 from ledgerstar.sources.landing import Landing
 from ledgerstar.streaming.sources import stream_table
 
@@ -29,9 +29,7 @@ def run_daily_revenue(spark: SparkSession, source_dir: str, store_root: str, che
         batch_ids = sorted(r["batch_id"] for r in df.select("batch_id").distinct().collect())
         if not batch_ids:
             return
-        state = store.latest_or_empty()
-        new_state, _ = apply_batches(state, BatchInput.from_ingest(ingest, batch_ids))
-        store.commit(new_state)
+        store.apply(BatchInput.from_ingest(ingest, batch_ids))
 
     query = (runs.writeStream.option("checkpointLocation", checkpoint)
              .foreachBatch(apply_completed).trigger(availableNow=True).start())

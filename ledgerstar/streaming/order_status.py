@@ -1,56 +1,42 @@
 """Latest status per order while order deliveries stream in.
 
-Per order, the state keeps the arrival keys and mapped statuses of its valid
-lines (a few per order, one per delivery). Each micro-batch merges the new
-lines into the state, sorted by arrival (batch, file, line) with repeated
-reads collapsed, so a late or replayed line lands in its place and never
-overrides a later one. The output is the latest status, its batch and the
-number of status changes along the sequence; updates are appended per epoch
-and readers take each order's newest epoch.
+The stream keeps, per order, the set of its valid lines as (batch, file,
+line, mapped status) in a streaming aggregate's state; a set collapses lines
+read twice, and sorting it by arrival puts a late or replayed line in its
+place, so it never overrides a later one. From the sorted set, higher-order
+array functions give the latest status, its batch and the number of status
+changes, all on the JVM. Updated orders are appended per epoch and readers
+take each order's newest epoch. The state holds a handful of lines per order
+(one per delivery).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerstar.functions.status import status_id
 from ledgerstar.streaming.order_lines import validated_stream
 
-OUTPUT_SCHEMA = "order_id long, status_id int, status_batch_id long, changes long"
-STATE_SCHEMA = "batches array<long>, files array<string>, lines array<int>, statuses array<int>"
-
 
-def merge_order_lines(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold new lines of one order into its sorted, de-duplicated sequence."""
-    new = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        old_b, old_f, old_l, old_s = state.get
-        old = pd.DataFrame({"batch_id": list(old_b), "file_name": list(old_f), "line_no": list(old_l),
-                            "status_id": list(old_s)})
-        new = pd.concat([old, new[["batch_id", "file_name", "line_no", "status_id"]]], ignore_index=True)
-    seq = (new[["batch_id", "file_name", "line_no", "status_id"]]
-           .drop_duplicates(subset=["batch_id", "file_name", "line_no"])
-           .sort_values(["batch_id", "file_name", "line_no"], kind="mergesort"))
-    statuses = seq["status_id"].astype("int64").tolist()
-    changes = sum(1 for a, b in zip(statuses, statuses[1:]) if a != b)
-    state.update((seq["batch_id"].astype("int64").tolist(), seq["file_name"].tolist(),
-                  seq["line_no"].astype("int64").tolist(), statuses))
-    last = seq.iloc[-1]
-    yield pd.DataFrame({"order_id": [int(key[0])], "status_id": [int(last["status_id"])],
-                        "status_batch_id": [int(last["batch_id"])], "changes": [changes]})
+def status_summary(seq: Column) -> list[Column]:
+    """latest status id, its batch and the number of changes of a line set."""
+    ordered = F.array_sort(seq)
+    statuses = F.transform(ordered, lambda x: x["status_id"])
+    n = F.size(statuses)
+    moves = F.zip_with(F.slice(statuses, 1, n - 1), F.slice(statuses, 2, n - 1), lambda a, b: a != b)
+    last = F.element_at(ordered, -1)
+    return [last["status_id"].alias("status_id"), last["batch_id"].alias("status_batch_id"),
+            F.size(F.filter(moves, lambda m: m)).cast("bigint").alias("changes")]
 
 
 def run_order_status(spark: SparkSession, source_dir: str, output: str, checkpoint: str) -> None:
     lines = (validated_stream(spark, source_dir, "orders").filter("valid")
-             .select(F.col("order_id").cast("long").alias("order_id"), "batch_id", "file_name", "line_no",
-                     status_id("status").alias("status_id")))
-    updates = lines.groupBy("order_id").applyInPandasWithState(
-        merge_order_lines, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+             .select(F.col("order_id").cast("long").alias("order_id"),
+                     F.struct("batch_id", "file_name", "line_no", status_id("status").alias("status_id"))
+                      .alias("line")))
+    updates = (lines.groupBy("order_id").agg(F.collect_set("line").alias("seq"))
+                    .select("order_id", *status_summary(F.col("seq"))))
 
     def append_epoch(df: DataFrame, epoch: int) -> None:
         df.withColumn("epoch", F.lit(epoch)).write.mode("append").parquet(output)
