@@ -64,8 +64,6 @@ def latest_nightly(spark: SparkSession, source_dir: str) -> tuple["nightly.Snaps
     records = api_plan.api_records(ws.landing.api_responses().filter(F.col("batch_id") < F.lit(last)))
     comments = api_plan.staged_comments(records, api_plan.posts_latest(records)).drop("has_post")
     model = normalize(earlier.customers, earlier.products, earlier.orders, earlier.order_lines)
-    prior = store.record(nightly.Snapshot(staging, comments, model, ws.state_before_last(),
-                                          earlier.runs.select("batch_id")))
-    after, audit = nightly.run_batch(spark, ws.landing, prior, last)
-    recorded = store.record(after)
-    return recorded, audit
+    store.record(nightly.Snapshot(staging, comments, model, ws.state_before_last(),
+                                  earlier.runs.select("batch_id")))
+    return store.run(ws.landing, last)

@@ -52,3 +52,35 @@ def column_rule(entity: str, name: str) -> Column:
 
 def entity_rules(entity: str, columns: list[str]) -> dict[str, Column]:
     return {name: column_rule(entity, name) for name in columns}
+
+
+# Delivery header spellings accepted for each CSV entity, mapped to our column names.
+HEADER_ALIASES = {
+    "customers": {"CustomerID": "customer_id", "FirstName": "first_name", "LastName": "last_name",
+                  "Email": "email", "Phone": "phone", "City": "city", "Country": "country",
+                  "Segment": "segment"},
+    "products": {"ProductID": "product_id", "ProductName": "product_name", "Category": "category",
+                 "Price": "price", "Stock": "stock"},
+    "orders": {"OrderID": "order_id", "CustomerID": "customer_id", "OrderDate": "order_date",
+               "Status": "status"},
+    "order_lines": {"OrderID": "order_id", "ProductID": "product_id", "Quantity": "quantity",
+                    "TotalPrice": "total_price"},
+}
+
+
+def normalize_headers(df, entity: str, keep: tuple[str, ...] = ()):
+    """Select the entity's columns by either spelling, named in snake case;
+    other columns are dropped (except ``keep``). A column missing under both
+    spellings comes back as null, which the contract then rejects."""
+    from ledgerstar.sources.landing import PAYLOAD_COLUMNS
+    by_alias = {v: k for k, v in HEADER_ALIASES[entity].items()}
+    present = set(df.columns)
+    cols = []
+    for name in PAYLOAD_COLUMNS[entity]:
+        if name in present:
+            cols.append(F.col(name))
+        elif by_alias.get(name) in present:
+            cols.append(F.col(by_alias[name]).alias(name))
+        else:
+            cols.append(F.lit(None).cast("string").alias(name))
+    return df.select(*[F.col(k) for k in keep if k in present], *cols)

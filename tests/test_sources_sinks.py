@@ -60,25 +60,38 @@ def test_rest_fetch_retries_and_parses(spark, tmp_path):
     assert [(r["id"], r["valid"]) for r in recs] == [(1, True)]
 
 
-def flaky(url):
-    """Fails twice for every URL ending in 'b', always for 'c', then serves a page."""
-    import os as _os
-    marker = url.replace("/", "_")
-    count_file = _os.path.join(_os.environ.get("FLAKY_DIR", "/tmp"), marker)
-    n = int(open(count_file).read()) if _os.path.exists(count_file) else 0
-    with open(count_file, "w") as f:
-        f.write(str(n + 1))
-    if url.endswith("c") or (url.endswith("b") and n < 2):
-        return 503, ""
-    return 200, "[]"
-
-
-def test_rest_fetch_gives_up_after_three_attempts(spark, tmp_path, monkeypatch):
-    monkeypatch.setenv("FLAKY_DIR", str(tmp_path))
+def make_flaky(count_dir):
+    """A fetch that fails twice for URLs ending in 'b', always for 'c', then serves a page."""
+    def flaky(url):
+        import os as _os
+        count_file = _os.path.join(count_dir, url.replace("/", "_").replace(":", "_"))
+        n = int(open(count_file).read()) if _os.path.exists(count_file) else 0
+        with open(count_file, "w") as f:
+            f.write(str(n + 1))
+        if url.endswith("c") or (url.endswith("b") and n < 2):
+            return 503, ""
+        return 200, "[]"
+    return flaky
+
+
+def test_rest_fetch_gives_up_after_three_attempts(spark, tmp_path):
     requests = spark.createDataFrame([("/posts", 1, "mem://b"), ("/posts", 2, "mem://c")],
                                      "endpoint string, page int, url string").coalesce(1)
-    rows = fetch_pages(requests, fetch=flaky, delay=0).collect()
+    rows = fetch_pages(requests, fetch=make_flaky(str(tmp_path)), delay=0).collect()
     by_page = {}
     for r in rows:
         by_page.setdefault(r["page"], []).append(r["http_status"])
     assert by_page == {1: [503, 503, 200], 2: [503, 503, 503]}
+
+
+def test_delivery_headers_are_normalized(spark, tmp_path):
+    from ledgerstar.plans.contracts import normalize_headers
+    folder = tmp_path / "orders"
+    folder.mkdir()
+    # made-up delivery file with the original header spelling
+    (folder / "orders_20240101.csv").write_text("OrderID,CustomerID,OrderDate,Status,Notes\n5,7,2024-01-01,Pending,x\n",
+                                                encoding="utf-8")
+    raw = well_formed(read_csv_folder(spark, str(folder), ["OrderID", "CustomerID", "OrderDate", "Status", "Notes"]))
+    got = normalize_headers(raw, "orders", keep=("_source_file",))
+    assert got.columns == ["_source_file", "order_id", "customer_id", "order_date", "status"]
+    assert tuple(got.first()) == ("orders_20240101.csv", "5", "7", "2024-01-01", "Pending")
