@@ -79,3 +79,9 @@ def filter_domains(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dashboard filter choices: calendar years and category names."""
     ws = workspace(spark, source_dir)
     return kpis.filter_domains(dims.dim_date(spark), ws.state.dim_category)
+
+
+def order_status_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and their total per current status."""
+    ws = workspace(spark, source_dir)
+    return kpis.order_status_summary(ws.state.fact_orders, dims.dim_status(spark))

@@ -22,6 +22,8 @@ TOP_K = 10
 def sales_slice(sales: DataFrame, year: int | None = None, category: str | None = None) -> DataFrame:
     """Equality filters on the order date's year and the fact's category."""
     if year is not None:
+        if "order_year" in sales.columns:
+            sales = sales.filter(F.col("order_year") == F.lit(int(year)))
         sales = sales.filter(F.year("order_date") == F.lit(int(year)))
     if category is not None:
         sales = sales.filter(F.col("category") == F.lit(str(category)))
@@ -152,3 +154,15 @@ def filter_domains(dim_date: DataFrame, dim_category: DataFrame) -> DataFrame:
     cats = dim_category.select(F.lit("category").alias("domain"), F.col("category_name").alias("value"),
                                F.lit(None).cast("int").alias("_n"))
     return years.unionByName(cats).orderBy("domain", "_n", "value").drop("_n")
+
+
+def order_status_summary(fact_orders: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Orders and their total per current status, with the share of all orders.
+    The status list has five rows, so it is broadcast; statuses without orders show 0."""
+    per = fact_orders.groupBy("status_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("total").alias("_t"))
+    out = (F.broadcast(statuses).join(per, "status_id", "left")
+            .select("status_id", "status", F.coalesce("_n", F.lit(0)).cast("bigint").alias("orders"),
+                    F.coalesce("_t", F.lit(0)).cast("decimal(22,2)").alias("total")))
+    all_orders = F.sum("orders").over(Window.partitionBy(F.lit(1)))
+    return out.withColumn("share", F.when(all_orders == 0, F.lit(None))
+                          .otherwise(F.col("orders") / all_orders)).orderBy("status_id")

@@ -75,3 +75,11 @@ SELECT domain, value FROM (
   FROM (SELECT DISTINCT year(d) AS y FROM range(DATE '2023-01-01', DATE '2027-01-01', INTERVAL 1 DAY) t(d))
   UNION ALL SELECT 'category', category_name, NULL FROM dim_category)
 ORDER BY domain, n, value""")
+
+ORDER_STATUS_SUMMARY_SQL = "WITH " + WAREHOUSE_CTE + """,
+st AS (SELECT * FROM (VALUES (1, 'UNKNOWN'), (2, 'PENDING'), (3, 'SHIPPED'), (4, 'DELIVERED'), (5, 'CANCELLED'))
+         t(status_id, status)),
+per AS (SELECT status_id, count(*) AS n, sum(total) AS t FROM fact_orders GROUP BY 1)
+SELECT st.status_id, st.status, coalesce(per.n, 0) AS orders, CAST(coalesce(per.t, 0) AS DECIMAL(22,2)) AS total,
+       coalesce(per.n, 0) / nullif(sum(coalesce(per.n, 0)) OVER (), 0) AS share
+FROM st LEFT JOIN per USING (status_id) ORDER BY st.status_id"""

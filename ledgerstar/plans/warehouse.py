@@ -15,6 +15,7 @@ written, and readers open the last recorded run.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Callable
 from dataclasses import dataclass, fields, replace
 
@@ -52,6 +53,14 @@ SCHEMAS = {
 }
 
 
+def _column_names(schema: str) -> list[str]:
+    """Column names of a DDL schema string (commas inside type parentheses do not split)."""
+    return [part.strip().split(" ")[0] for part in re.split(r",(?![^()]*\))", schema)]
+
+
+SCHEMA_COLUMNS = {name: _column_names(schema) for name, schema in SCHEMAS.items()}
+
+
 @dataclass(frozen=True)
 class WarehouseState:
     dim_category: DataFrame
@@ -77,15 +86,14 @@ class WarehouseState:
         """Write every table, then the commit marker; return the state read back."""
         spark = self.dim_category.sparkSession
         for name, df in self.tables().items():
-            df.write.mode("errorifexists").parquet(f"{path}/{name}")
+            write_warehouse_table(name, df, f"{path}/{name}")
         spark.createDataFrame([(dt.datetime.now(),)], "committed_at timestamp").coalesce(1) \
              .write.mode("errorifexists").json(f"{path}/{COMMIT_MARKER}")
         return WarehouseState.read(spark, path)
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "WarehouseState":
-        return cls(**{name: spark.read.schema(schema).parquet(f"{path}/{name}")
-                      for name, schema in SCHEMAS.items()})
+        return cls(**{name: read_table(spark, name, f"{path}/{name}") for name in SCHEMAS})
 
 
 @dataclass(frozen=True)
@@ -130,6 +138,30 @@ def prior_mark(state: WarehouseState) -> dt.datetime:
 
 Keep = Callable[[str, DataFrame], DataFrame]
 
+# Tables written partitioned, with the expression of their partition column:
+# the sales fact by order year, so year filters prune whole partitions.
+PARTITIONS = {"fact_sales": ("order_year", "year(order_date)")}
+
+
+def write_warehouse_table(name: str, df: DataFrame, path: str) -> DataFrame:
+    spark = df.sparkSession
+    if name in PARTITIONS:
+        column, expr = PARTITIONS[name]
+        df.select(*SCHEMA_COLUMNS[name], F.expr(expr).alias(column)).write.mode("errorifexists") \
+          .partitionBy(column).parquet(path)
+    else:
+        df.select(*SCHEMA_COLUMNS[name]).write.mode("errorifexists").parquet(path)
+    return read_table(spark, name, path)
+
+
+def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """A written warehouse table; a partitioned one keeps its partition column
+    (last) so filters on it prune, and every other column is typed as declared."""
+    if name in PARTITIONS:
+        column, _ = PARTITIONS[name]
+        return spark.read.schema(f"{SCHEMAS[name]}, {column} int").parquet(path)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
 
 def _lazy(name: str, df: DataFrame) -> DataFrame:
     return df
@@ -141,6 +173,8 @@ def table_writer(path: str) -> Keep:
     from ledgerstar.plans.materialize import write_table
 
     def keep(name: str, df: DataFrame) -> DataFrame:
+        if name in SCHEMAS:
+            return write_warehouse_table(name, df, f"{path}/{name}")
         return write_table(df, f"{path}/{name}")
     return keep
 
@@ -171,8 +205,9 @@ def apply_batches(state: WarehouseState, batch: BatchInput,
     headers = keep("_work/headers", facts.batch_headers(batch.orders))
     classified = keep("_work/sales_classified", facts.classify_sales_lines(
         batch.order_lines, headers, dim_customer.select("customer_id", "first_batch_id"),
-        product_changes, dim_category, state.fact_sales))
-    fact_sales = keep("fact_sales", state.fact_sales.unionByName(facts.sales_fact_rows(classified)))
+        product_changes, dim_category, state.fact_sales.select(*SCHEMA_COLUMNS["fact_sales"])))
+    stored_sales = state.fact_sales.select(*SCHEMA_COLUMNS["fact_sales"])
+    fact_sales = keep("fact_sales", stored_sales.unionByName(facts.sales_fact_rows(classified)))
     fact_orders, moves = facts.apply_fact_orders(state.fact_orders, headers, batch.order_lines)
     moves = keep("_work/status_moves", moves)
     fact_orders = keep("fact_orders", fact_orders)
@@ -258,7 +293,7 @@ TABLE_KEYS = {
 def table_differences(name: str, before: DataFrame, after: DataFrame, keys: list[str]) -> DataFrame:
     """One row: table_name, rows before, rows after, and keys whose row was
     added, removed or changed (a full outer join on the key)."""
-    values = [c for c in before.columns if c not in keys]
+    values = [c for c in SCHEMA_COLUMNS.get(name, before.columns) if c not in keys]
     b = before.select(*keys, F.struct(*values).alias("_b"), F.lit(1).alias("_in_b"))
     a = after.select(*keys, F.struct(*values).alias("_a"), F.lit(1).alias("_in_a"))
     joined = b.join(a, keys, "full_outer")

@@ -18,6 +18,7 @@ CASES = [
     (kpis.kpi_daily_trend, sql.KPI_DAILY_TREND_SQL, True),
     (kpis.kpi_revenue_share, sql.KPI_REVENUE_SHARE_SQL, False),
     (kpis.filter_domains, sql.FILTER_DOMAINS_SQL, True),
+    (kpis.order_status_summary, sql.ORDER_STATUS_SUMMARY_SQL, True),
 ]
 
 
