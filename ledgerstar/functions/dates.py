@@ -66,7 +66,3 @@ def day_name(d: str | Column) -> Column:
 def is_weekend(d: str | Column) -> Column:
     """Saturday or Sunday (Spark numbers Sunday 1 and Saturday 7)."""
     return F.dayofweek(col_(d)).isin(1, 7)
-
-
-def days_between(later: str | Column, earlier: str | Column) -> Column:
-    return F.datediff(col_(later), col_(earlier)).cast("int")

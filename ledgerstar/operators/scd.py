@@ -35,11 +35,16 @@ def scd1_merge(current: DataFrame, incoming: DataFrame, key: str, values: Sequen
     fresh = (incoming.join(since, key, "left")
                      .filter(F.col("_since").isNull() | (F.col(batch) > F.col("_since")))
                      .select(key, batch, *values, F.lit(0).alias("_stored")))
-    stored = current.select(key, F.col("updated_batch_id").alias(batch), *values, F.lit(1).alias("_stored"))
+    touched = fresh.select(key).distinct()
+    # Only keys with incoming rows take part in the sequence; the rest pass through.
+    stored = (current.join(touched, key, "left_semi")
+                     .select(key, F.col("updated_batch_id").alias(batch), *values, F.lit(1).alias("_stored")))
     seq = mark_changes(stored.unionByName(fresh), key, compare, batch)
     writes = (seq.filter((F.col("_stored") == 0) & F.col("_changed"))
                  .select(key, batch, *values))
-    candidates = (current.select(key, *values, "created_batch_id", "updated_batch_id")
+    written = writes.select(key).distinct()
+    base = current.select(key, *values, "created_batch_id", "updated_batch_id")
+    candidates = (base.join(written, key, "left_semi")
                   .unionByName(writes.select(key, *values, F.lit(None).cast("bigint").alias("created_batch_id"),
                                              F.col(batch).alias("updated_batch_id"))))
     row = F.struct(*[F.col(v) for v in values])
@@ -49,7 +54,8 @@ def scd1_merge(current: DataFrame, incoming: DataFrame, key: str, values: Sequen
                              F.max("updated_batch_id").alias("updated_batch_id"))
                         .select(key, *[F.col(f"_row.{v}").alias(v) for v in values],
                                 "created_batch_id", "updated_batch_id"))
-    return merged, writes
+    untouched = base.join(written, key, "left_anti")
+    return untouched.unionByName(merged), writes
 
 
 def scd2_merge(versions: DataFrame, incoming: DataFrame, key: str, tracked: Sequence[str],
@@ -74,8 +80,9 @@ def scd2_merge(versions: DataFrame, incoming: DataFrame, key: str, tracked: Sequ
                      .filter(F.col("_since").isNull() | (F.col(batch) > F.col("_since")))
                      .select(key, batch, as_of, *cols, F.lit(0).alias("_stored"),
                              F.coalesce("_base", F.lit(0)).alias("_base")))
-    stored = current.select(key, batch, F.col("valid_from").alias(as_of), *cols,
-                            F.lit(1).alias("_stored"), F.col("version").alias("_base"))
+    stored = (current.join(fresh.select(key).distinct(), key, "left_semi")
+                     .select(key, batch, F.col("valid_from").alias(as_of), *cols,
+                             F.lit(1).alias("_stored"), F.col("version").alias("_base")))
     seq = mark_changes(stored.unionByName(fresh), key, [F.col(c) for c in tracked], batch)
     seq = seq.filter(F.col("_stored") == 0)
     outcomes = seq.select(key, batch, F.when(~F.col("_changed"), "skipped")

@@ -55,8 +55,11 @@ def apply_fact_orders(current: DataFrame, headers: DataFrame,
                              "status_id", F.col("batch_id").alias("inserted_batch_id"),
                              F.col("batch_id").alias("status_batch_id")))
     orders = current.unionByName(inserted.select(*current.columns))
-    anchors = orders.select("order_id", F.col("status_batch_id").alias("batch_id"), "status_id",
-                            F.lit(1).alias("_stored"))
+    # Only orders with headers in these batches can move; the others pass through.
+    with_headers = headers.select("order_id").distinct()
+    anchors = (orders.join(with_headers, "order_id", "left_semi")
+                     .select("order_id", F.col("status_batch_id").alias("batch_id"), "status_id",
+                             F.lit(1).alias("_stored")))
     since = anchors.select("order_id", F.col("batch_id").alias("_since"))
     later = (headers.join(since, "order_id")
                     .filter(F.col("batch_id") > F.col("_since"))
@@ -82,8 +85,9 @@ def apply_fact_order_lines(current: DataFrame, lines: DataFrame, orders: DataFra
     attached = (lines.select("batch_id", *keys)
                      .join(orders.select("order_id", "inserted_batch_id"), "order_id")
                      .filter(F.col("inserted_batch_id") <= F.col("batch_id")))
+    stored = current.select(*keys).join(lines.select("order_id").distinct(), "order_id", "left_semi")
     new = (attached.groupBy(*keys).agg(F.min("batch_id").alias("batch_id"))
-                   .join(current.select(*keys), keys, "left_anti")
+                   .join(stored, keys, "left_anti")
                    .withColumn("unit_price", unit_price("total_price", "quantity")))
     return current.unionByName(new.select(*current.columns))
 
@@ -126,7 +130,11 @@ def classify_sales_lines(lines: DataFrame, headers: DataFrame, customers: DataFr
                .when(F.col("p_category").isNull(), "unknown_product")
                .when(~F.coalesce("_cat_ok", F.lit(False)), "unknown_category"))
     classified = joined.withColumn("reason", reason)
-    stored_pairs = stored_sales.select("order_id", "product_id").distinct().withColumn("_stored", F.lit(True))
+    # Stored pairs only for orders of these lines: a nightly batch's check reads
+    # the stored keys once and shuffles only the matching ones.
+    stored_pairs = (stored_sales.select("order_id", "product_id")
+                                .join(lines.select("order_id").distinct(), "order_id", "left_semi")
+                                .distinct().withColumn("_stored", F.lit(True)))
     pair = Window.partitionBy("order_id", "product_id")
     eligible = F.col("reason").isNull()
     first_batch = F.min(F.when(eligible, F.col("batch_id"))).over(pair)

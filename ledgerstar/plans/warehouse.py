@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 from collections.abc import Callable
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -241,9 +241,6 @@ def load_all(ingest: Ingest) -> tuple[WarehouseState, ApplyReport]:
     return apply_batches(WarehouseState.empty(spark), BatchInput.from_ingest(ingest))
 
 
-def with_tables(state: WarehouseState, **tables: DataFrame) -> WarehouseState:
-    return replace(state, **tables)
-
 
 
 class WarehouseStore:

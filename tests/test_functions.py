@@ -92,3 +92,12 @@ def test_product_and_line_rules(spark):
                                           ("1", "9223372036854775808", "1", "1")],
                    ["order_id", "product_id", "quantity", "total_price"]).collect()
     assert [list(r["reasons"]) for r in lines] == [["quantity"], ["total_price"], ["product_id"]]
+
+
+def test_safe_casts(spark):
+    from ledgerstar.functions.casts import safe_decimal, safe_float, safe_long
+    df = spark.createDataFrame([("12",), ("1.5",), ("abc",), ("",), ("99999999999999999999",)], "s string")
+    got = df.select(safe_long("s").alias("l"), safe_float("s").alias("f"), safe_decimal("s", 4, 2).alias("d")).collect()
+    assert [r["l"] for r in got] == [12, None, None, None, None]
+    assert [r["f"] for r in got] == [12.0, 1.5, 0.0, 0.0, 1e20]
+    assert [r["d"] for r in got] == [Decimal("12.00"), Decimal("1.50"), None, None, None]
