@@ -127,8 +127,8 @@ def product_rows_by_batch(products: DataFrame) -> DataFrame:
 
 def apply_dim_product(current: DataFrame, changes: DataFrame,
                       products: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Type 1 product dimension; also returns the extended change log
-    (product, batch, values) that as-of lookups of the sales load use."""
+    """Type 1 product dimension; also returns the new change-log rows
+    (product, batch, values) that as-of lookups of the sales load read."""
     incoming = product_rows_by_batch(products)
     compare = [F.col(c) for c in PRODUCT_VALUES]
     base = current.select("product_id", *PRODUCT_VALUES, "created_batch_id", "updated_batch_id")
@@ -140,7 +140,7 @@ def apply_dim_product(current: DataFrame, changes: DataFrame,
     out = (merged.join(keys.unionByName(new_keys), "product_id")
                  .withColumn("state", F.lit(ACTIVE_PRODUCT))
                  .select(*current.columns))
-    return out, changes.unionByName(writes.select(*changes.columns))
+    return out, writes.select(*changes.columns)
 
 
 # ---------------------------------------------------------------- customer history

@@ -79,8 +79,9 @@ def apply_fact_orders(current: DataFrame, headers: DataFrame,
 
 
 def apply_fact_order_lines(current: DataFrame, lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each distinct (order, product, quantity, total) once, from the first batch
-    at or after the order's insertion that delivered it."""
+    """New order-line facts: each distinct (order, product, quantity, total)
+    not yet stored, from the first batch at or after the order's insertion
+    that delivered it."""
     keys = ["order_id", "product_id", "quantity", "total_price"]
     attached = (lines.select("batch_id", *keys)
                      .join(orders.select("order_id", "inserted_batch_id"), "order_id")
@@ -89,15 +90,15 @@ def apply_fact_order_lines(current: DataFrame, lines: DataFrame, orders: DataFra
     new = (attached.groupBy(*keys).agg(F.min("batch_id").alias("batch_id"))
                    .join(stored, keys, "left_anti")
                    .withColumn("unit_price", unit_price("total_price", "quantity")))
-    return current.unionByName(new.select(*current.columns))
+    return new.select(*current.columns)
 
 
 def apply_fact_invoices(current: DataFrame, orders: DataFrame) -> DataFrame:
-    """One invoice per stored order, for its total, issued once."""
+    """New invoices: one per stored order not yet invoiced, for its total."""
     new = (orders.join(current.select("order_id"), "order_id", "left_anti")
                  .select("order_id", "customer_id", F.col("total").alias("amount"),
                          F.col("inserted_batch_id").alias("invoice_batch_id")))
-    return current.unionByName(new.select(*current.columns))
+    return new.select(*current.columns)
 
 
 def classify_sales_lines(lines: DataFrame, headers: DataFrame, customers: DataFrame,

@@ -179,42 +179,54 @@ def table_writer(path: str) -> Keep:
     return keep
 
 
-def apply_batches(state: WarehouseState, batch: BatchInput,
-                  keep: Keep = _lazy) -> tuple[WarehouseState, ApplyReport]:
+Append = Callable[[str, DataFrame, DataFrame], DataFrame]
+
+# Tables that only ever gain rows; a run adds its new rows to the stored ones.
+APPEND_ONLY = ["product_changes", "history_marks", "fact_sales", "order_status_log", "fact_order_lines",
+               "fact_invoices"]
+
+
+def apply_batches(state: WarehouseState, batch: BatchInput, keep: Keep = _lazy,
+                  append: Append | None = None) -> tuple[WarehouseState, ApplyReport]:
     """The warehouse after applying ``batch``'s batches in batch order.
 
-    ``keep(name, df)`` is called on every table as soon as it is computed
-    (published tables under their own names, working tables under ``_work/``);
-    by default tables stay lazy.
+    ``keep(name, df)`` is called on every rewritten table as soon as it is
+    computed (working tables under ``_work/``); ``append(name, stored, new)``
+    on every append-only table with the rows this apply adds. By default
+    tables stay lazy and appends are unions.
     """
+    if append is None:
+        def append(name: str, stored: DataFrame, new: DataFrame) -> DataFrame:
+            return keep(name, stored.select(*SCHEMA_COLUMNS[name]).unionByName(new.select(*SCHEMA_COLUMNS[name])))
+
     dim_category = keep("dim_category", dims.apply_dim_category(state.dim_category, batch.products))
     dim_customer = keep("dim_customer", dims.apply_dim_customer(state.dim_customer, batch.customers, batch.runs))
-    dim_product, product_changes = dims.apply_dim_product(state.dim_product, state.product_changes,
-                                                          batch.products)
-    product_changes = keep("product_changes", product_changes)
+    dim_product, new_changes = dims.apply_dim_product(state.dim_product, state.product_changes, batch.products)
+    product_changes = append("product_changes", state.product_changes, new_changes)
     dim_product = keep("dim_product", dim_product)
     marks = keep("_work/history_marks", dims.history_marks(batch.customers, batch.runs, prior_mark(state)))
     history, outcomes = dims.apply_dim_customer_history(state.dim_customer_history, batch.customers,
                                                         batch.runs, marks)
     history = keep("dim_customer_history", history)
     outcomes = keep("_work/history_outcomes", outcomes)
-    recorded = keep("history_marks", state.history_marks.unionByName(
-        marks.join(state.history_marks.select("batch_id"), "batch_id", "left_anti")
-             .select("batch_id", "mark", "advanced")))
+    recorded = append("history_marks", state.history_marks,
+                      marks.join(state.history_marks.select("batch_id"), "batch_id", "left_anti")
+                           .select("batch_id", "mark", "advanced"))
 
     headers = keep("_work/headers", facts.batch_headers(batch.orders))
+    stored_sales = state.fact_sales.select(*SCHEMA_COLUMNS["fact_sales"])
     classified = keep("_work/sales_classified", facts.classify_sales_lines(
         batch.order_lines, headers, dim_customer.select("customer_id", "first_batch_id"),
-        product_changes, dim_category, state.fact_sales.select(*SCHEMA_COLUMNS["fact_sales"])))
-    stored_sales = state.fact_sales.select(*SCHEMA_COLUMNS["fact_sales"])
-    fact_sales = keep("fact_sales", stored_sales.unionByName(facts.sales_fact_rows(classified)))
+        product_changes, dim_category, stored_sales))
+    fact_sales = append("fact_sales", state.fact_sales, facts.sales_fact_rows(classified))
     fact_orders, moves = facts.apply_fact_orders(state.fact_orders, headers, batch.order_lines)
     moves = keep("_work/status_moves", moves)
     fact_orders = keep("fact_orders", fact_orders)
-    status_log = keep("order_status_log", state.order_status_log.unionByName(moves))
-    fact_order_lines = keep("fact_order_lines",
-                            facts.apply_fact_order_lines(state.fact_order_lines, batch.order_lines, fact_orders))
-    fact_invoices = keep("fact_invoices", facts.apply_fact_invoices(state.fact_invoices, fact_orders))
+    status_log = append("order_status_log", state.order_status_log, moves)
+    fact_order_lines = append("fact_order_lines", state.fact_order_lines,
+                              facts.apply_fact_order_lines(state.fact_order_lines, batch.order_lines, fact_orders))
+    fact_invoices = append("fact_invoices", state.fact_invoices,
+                           facts.apply_fact_invoices(state.fact_invoices, fact_orders))
 
     new_state = WarehouseState(
         dim_category=dim_category, dim_customer=dim_customer, dim_product=dim_product,
@@ -244,35 +256,90 @@ def load_all(ingest: Ingest) -> tuple[WarehouseState, ApplyReport]:
 
 
 class WarehouseStore:
-    """Committed warehouse states below one root folder.
-
-    Each run writes a complete state into a new run folder and records it by
-    writing the commit marker last; readers open the newest committed run, so
-    a run that dies half way is never seen and is simply redone.
+    """Warehouse tables kept across runs below one root folder.
+
+    Every table is one parquet dataset partitioned by ``run``. A run writes
+    the new rows of append-only tables and a full copy of every other table
+    into its own ``run=<id>`` partitions, then appends its id to the run log
+    (``_runs``); that append is the commit. Readers take append-only tables
+    over all committed runs and the other tables from the newest committed
+    run, both as partition filters, so a run that dies half way is never read
+    and nothing is ever deleted. The run log has one row per run.
     """
 
+    RUN = "run"
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def commit(self, state: WarehouseState) -> WarehouseState:
-        from ledgerstar.sinks.files import new_version
-        return state.write(new_version(self.root))
-
-    def apply(self, batch: BatchInput) -> WarehouseState:
-        """Apply ``batch`` to the newest recorded state and record the result."""
-        from ledgerstar.sinks.files import new_version
-        state, _ = apply_and_commit(self.latest_or_empty(), batch, new_version(self.root))
-        return state
+    def _exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+    def committed(self) -> list[str]:
+        if not self._exists(f"{self.root}/_runs"):
+            return []
+        rows = self.spark.read.schema("run string, committed_at timestamp").json(f"{self.root}/_runs").collect()
+        return sorted({r["run"] for r in rows})
+
+    def _schema(self, name: str) -> str:
+        extra = f", {PARTITIONS[name][0]} int" if name in PARTITIONS else ""
+        return f"{SCHEMAS[name]}{extra}, {self.RUN} string"
+
+    def _read(self, name: str, runs: list[str]) -> DataFrame:
+        path = f"{self.root}/{name}"
+        if not runs or not self._exists(path):
+            return self.spark.createDataFrame([], self._schema(name)).drop(self.RUN)
+        df = self.spark.read.schema(self._schema(name)).parquet(path)
+        return df.filter(F.col(self.RUN).isin(runs)).drop(self.RUN)
+
+    def _state(self, runs: list[str]) -> WarehouseState:
+        latest = runs[-1:] if runs else []
+        return WarehouseState(**{name: self._read(name, runs if name in APPEND_ONLY else latest)
+                                 for name in SCHEMAS})
 
     def latest(self) -> WarehouseState | None:
-        from ledgerstar.sinks.files import latest_version
-        folder = latest_version(self.spark, self.root, COMMIT_MARKER)
-        return WarehouseState.read(self.spark, folder) if folder else None
+        runs = self.committed()
+        return self._state(runs) if runs else None
 
     def latest_or_empty(self) -> WarehouseState:
         return self.latest() or WarehouseState.empty(self.spark)
 
+    def _write(self, name: str, df: DataFrame, run: str) -> None:
+        out = df.select(*SCHEMA_COLUMNS[name])
+        parts = [self.RUN]
+        if name in PARTITIONS:
+            column, expr = PARTITIONS[name]
+            out = out.withColumn(column, F.expr(expr))
+            parts.append(column)
+        out.withColumn(self.RUN, F.lit(run)).write.mode("append").partitionBy(*parts).parquet(f"{self.root}/{name}")
+
+    def apply(self, batch: BatchInput) -> WarehouseState:
+        """Apply ``batch`` to the newest committed state and commit the result."""
+        from ledgerstar.sinks.files import new_version
+        runs = self.committed()
+        run = new_version("").rsplit("/", 1)[-1]
+        prior = self._state(runs)
+        work = f"{self.root}/_work/{run}"
+
+        def keep(name: str, df: DataFrame) -> DataFrame:
+            if name not in SCHEMAS:
+                from ledgerstar.plans.materialize import write_table
+                return write_table(df, f"{work}/{name}")
+            self._write(name, df, run)
+            return self._read(name, [run])
+
+        def append(name: str, stored: DataFrame, new: DataFrame) -> DataFrame:
+            self._write(name, new, run)
+            return self._read(name, runs + [run])
+
+        apply_batches(prior, batch, keep=keep, append=append)
+        self.spark.createDataFrame([(run, dt.datetime.now())], "run string, committed_at timestamp") \
+            .coalesce(1).write.mode("append").json(f"{self.root}/_runs")
+        return self._state(runs + [run])
+
 
 # Natural key of every published warehouse table, for comparing two states.
 TABLE_KEYS = {

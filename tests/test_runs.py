@@ -67,3 +67,22 @@ def test_nightly_run_ends_where_the_full_load_ends(spark, sf001):
     steps = {(r["step"], r["entity"]): r["rows"] for r in audit.collect()}
     for e in ("customers", "products", "orders", "order_lines"):
         assert steps[("read", e)] == steps[("valid", e)] + steps[("quarantined", e)]
+
+
+def test_run_store_appends_only_new_rows_and_ignores_unrecorded_runs(spark, sf001, tmp_path):
+    from ledgerstar.plans.warehouse import WarehouseStore
+    ws = workspace(spark, sf001)
+    full = ws.batch_input()
+    store = WarehouseStore(spark, str(tmp_path / "store"))
+    store.apply(_part(full, lambda b: b < F.lit(2025000000)))
+    # a run that dies after writing some rows but before recording itself
+    store._write("fact_sales", ws.state.fact_sales.limit(5), "run-00000000-crashed")
+    state = store.apply(_part(full, lambda b: b >= F.lit(2025000000)))
+    assert all(r["changed_rows"] == 0 for r in compare_states(ws.state, state).collect())
+    runs = store.committed()
+    assert len(runs) == 2 and "run-00000000-crashed" not in runs
+    replayed = store.apply(_part(full, lambda b: b >= F.lit(2025000000)))
+    assert all(r["changed_rows"] == 0 for r in compare_states(ws.state, replayed).collect())
+    last = runs[-1]
+    written = spark.read.parquet(str(tmp_path / "store" / "fact_sales")).filter(F.col("run") > F.lit(last))
+    assert written.filter(F.col("run") != "run-00000000-crashed").count() == 0
