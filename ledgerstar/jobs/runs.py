@@ -11,7 +11,7 @@ from ledgerstar.plans import api as api_plan
 from ledgerstar.plans import nightly
 from ledgerstar.plans.nightly import SnapshotStore
 from ledgerstar.plans.normalized import normalize
-from ledgerstar.plans.warehouse import apply_and_commit, compare_states
+from ledgerstar.plans.warehouse import WarehouseStore, apply_and_commit, compare_states
 
 
 def _dim_status_row(spark: SparkSession) -> DataFrame:
@@ -33,13 +33,15 @@ def batch_replay_idempotence(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Apply the latest completed batch to the warehouse holding every earlier
-    batch, and report per table the rows before and after and the keys it
-    added or changed. The result equals loading every batch at once."""
+    """Apply the latest completed batch to a stored warehouse holding every
+    earlier batch, and report per table the rows before and after and the keys
+    it added or changed. The store keeps both runs as partitions; the result
+    equals loading every batch at once."""
     ws = workspace(spark, source_dir)
-    _, latest = ws.split_input()
-    before = ws.state_before_last()
-    after, _ = apply_and_commit(before, latest, f"{ws.folder}/refresh-after")
+    earlier, latest = ws.split_input()
+    store = WarehouseStore(spark, f"{ws.folder}/refresh-store")
+    before = store.apply(earlier)
+    after = store.apply(latest)
     return compare_states(before, after)
 
 
@@ -57,6 +59,7 @@ def latest_nightly(spark: SparkSession, source_dir: str) -> tuple["nightly.Snaps
     last = ws.last_batch()
     earlier, _ = ws.split_input()
     store = SnapshotStore(spark, f"{ws.folder}/nightly")
+    star = WarehouseStore(spark, f"{ws.folder}/nightly-warehouse")
     as_of = earlier.runs.agg(F.max("started_at")).first()[0]
     staging = {e: nightly.retain(nightly.with_audit(getattr(earlier, e), e, 0, typed=True),
                                  earlier.runs.select("batch_id"), as_of)
@@ -64,6 +67,6 @@ def latest_nightly(spark: SparkSession, source_dir: str) -> tuple["nightly.Snaps
     records = api_plan.api_records(ws.landing.api_responses().filter(F.col("batch_id") < F.lit(last)))
     comments = api_plan.staged_comments(records, api_plan.posts_latest(records)).drop("has_post")
     model = normalize(earlier.customers, earlier.products, earlier.orders, earlier.order_lines)
-    store.record(nightly.Snapshot(staging, comments, model, ws.state_before_last(),
-                                  earlier.runs.select("batch_id")))
-    return store.run(ws.landing, last)
+    store.record(nightly.Snapshot(staging, comments, model, star.apply(earlier),
+                                  earlier.runs.select("batch_id")), with_warehouse=False)
+    return store.run(ws.landing, last, warehouse=star)
