@@ -66,7 +66,8 @@ def latest_nightly(spark: SparkSession, source_dir: str) -> tuple["nightly.Snaps
                for e in ("customers", "products", "orders", "order_lines")}
     records = api_plan.api_records(ws.landing.api_responses().filter(F.col("batch_id") < F.lit(last)))
     comments = api_plan.staged_comments(records, api_plan.posts_latest(records)).drop("has_post")
-    model = normalize(earlier.customers, earlier.products, earlier.orders, earlier.order_lines)
+    model = normalize(earlier.customers, earlier.products, earlier.orders, earlier.order_lines,
+                      keep=nightly.writer(f"{ws.folder}/nightly-bootstrap/operational"))
     store.record(nightly.Snapshot(staging, comments, model, star.apply(earlier),
                                   earlier.runs.select("batch_id")), with_warehouse=False)
     return store.run(ws.landing, last, warehouse=star)

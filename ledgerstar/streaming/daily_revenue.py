@@ -2,18 +2,21 @@
 
 The stream reads the run log; each micro-batch applies its newly completed
 batches to the last committed warehouse (reading those batches' staged lines
-with a pushed-down batch filter), commits the new state, and the daily figures
+with a pushed-down batch filter and writing them once), commits the new state, and the daily figures
 are read from the committed sales fact. Applying a batch twice changes
 nothing, so a micro-batch replayed after a failure never counts a line twice.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.plans import kpis
 from ledgerstar.plans.batches import COMPLETED
+from ledgerstar.plans.materialize import write_table
 from ledgerstar.plans.ingest import Ingest
 from ledgerstar.plans.warehouse import BatchInput, WarehouseStore
 from ledgerstar.sources.landing import Landing
@@ -29,7 +32,12 @@ def run_daily_revenue(spark: SparkSession, source_dir: str, store_root: str, che
         batch_ids = sorted(r["batch_id"] for r in df.select("batch_id").distinct().collect())
         if not batch_ids:
             return
-        store.apply(BatchInput.from_ingest(ingest, batch_ids))
+        given = BatchInput.from_ingest(ingest, batch_ids)
+        work = f"{store_root}/_input/epoch-{epoch}-{uuid.uuid4().hex[:8]}"
+        staged = [write_table(df, f"{work}/{name}") for name, df in
+                  (("customers", given.customers), ("products", given.products), ("orders", given.orders),
+                   ("order_lines", given.order_lines))]
+        store.apply(BatchInput(*staged, runs=given.runs))
 
     query = (runs.writeStream.option("checkpointLocation", checkpoint)
              .foreachBatch(apply_completed).trigger(availableNow=True).start())
