@@ -35,3 +35,28 @@ def test_every_valid_line_is_a_winner_or_a_reject(spark, sf001):
     rejected = {r["entity"]: r["count"] for r in m.rejects.groupBy("entity").count().collect()}
     for entity, n in won.items():
         assert n + rejected.get(entity, 0) == ws.staged(entity).count()
+
+
+def test_extending_a_stored_model_equals_normalizing_everything(spark, sf001):
+    from pyspark.sql import functions as F
+    from ledgerstar.jobs.workspace import workspace
+    from ledgerstar.plans.normalized import Normalized, new_rows, normalize
+    ws = workspace(spark, sf001)
+    cut = 2025030000
+    parts = [{e: ws.staged(e).filter(keep(F.col("batch_id"))) for e in ("customers", "products", "orders",
+                                                                         "order_lines")}
+             for keep in (lambda b: b < cut, lambda b: b >= cut)]
+    args = lambda p: (p["customers"], p["products"], p["orders"], p["order_lines"])
+    first = normalize(*args(parts[0]))
+    second = normalize(*args(parts[1]), prior=first)
+    later = ws.staged("orders").select("batch_id").union(ws.staged("order_lines").select("batch_id")) \
+        .union(ws.staged("products").select("batch_id")).union(ws.staged("customers").select("batch_id")) \
+        .filter(F.col("batch_id") >= cut).distinct()
+    added = new_rows(second, later)
+    whole = normalize(*args({e: ws.staged(e) for e in ("customers", "products", "orders", "order_lines")}))
+    for name in ("categories", "customers", "products", "orders", "order_lines"):
+        a = getattr(whole, name)
+        b = getattr(first, name).unionByName(getattr(added, name).select(*getattr(first, name).columns))
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+    rej = first.rejects.unionByName(second.rejects)
+    assert whole.rejects.exceptAll(rej).count() == 0 and rej.exceptAll(whole.rejects).count() == 0
