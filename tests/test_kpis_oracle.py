@@ -47,3 +47,23 @@ def test_filtered_totals_add_up(spark, sf001):
     share = kpis.kpi_revenue_share(spark, sf001).collect()
     for breakdown in ("category", "day_type"):
         assert abs(sum(r["share"] for r in share if r["breakdown"] == breakdown) - 1.0) < 1e-9
+
+
+def test_filtered_figures_match_reference_sql(spark, sf001):
+    from ledgerstar.plans.warehouse_sql import WAREHOUSE_CTE
+    top = kpis.kpi_category(spark, sf001).first()["category"]
+    where = f"WHERE year(order_date) = 2024 AND category = '{top}'"
+    summary = ("WITH " + WAREHOUSE_CTE + " SELECT count(*) AS lines, count(DISTINCT customer_id) AS customers, "
+               "count(DISTINCT product_id) AS products, CAST(coalesce(sum(total_price), 0) AS DECIMAL(22,2)) AS revenue, "
+               "CAST(coalesce(avg(total_price), 0) AS DECIMAL(16,6)) AS avg_line_total, "
+               "CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units FROM fact_sales " + where)
+    assert_same_rows(kpis.kpi_summary(spark, sf001, year=2024, category=top), sf001, summary)
+    daily = ("WITH " + WAREHOUSE_CTE + " SELECT order_date, CAST(sum(total_price) AS DECIMAL(22,2)) AS revenue, "
+             "count(*) AS lines FROM fact_sales " + where + " GROUP BY 1 ORDER BY 1")
+    assert_same_rows(kpis.kpi_daily_trend(spark, sf001, year=2024, category=top), sf001, daily, ordered=True)
+    top_products = ("WITH " + WAREHOUSE_CTE + " SELECT p.product_name, p.category, CAST(sum(s.quantity) AS BIGINT) AS units, "
+                    "CAST(sum(s.total_price) AS DECIMAL(22,2)) AS revenue, CAST(avg(s.unit_price) AS DECIMAL(16,6)) "
+                    "AS avg_unit_price FROM fact_sales s JOIN dim_product p USING (product_id) "
+                    "WHERE year(s.order_date) = 2024 AND s.category = '" + top + "' "
+                    "GROUP BY 1, 2 ORDER BY units DESC, product_name, category LIMIT 10")
+    assert_same_rows(kpis.kpi_top_products(spark, sf001, year=2024, category=top), sf001, top_products, ordered=True)
