@@ -25,8 +25,8 @@ def completed_batches(runs: DataFrame) -> DataFrame:
     """Per run date with a completed attempt: that batch, the failed or stopped
     attempts before it, and the completed attempt's duration in whole seconds."""
     done = F.col("status") == COMPLETED
-    seconds = (F.unix_micros(F.col("finished_at").cast("timestamp"))
-               - F.unix_micros(F.col("started_at").cast("timestamp")))
+    # Zoneless times: the difference is taken without any session time zone.
+    seconds = F.timestamp_diff("MICROSECOND", F.col("started_at"), F.col("finished_at"))
     return (runs.groupBy("run_date")
                 .agg(F.max(F.when(done, F.col("batch_id"))).alias("batch_id"),
                      F.count(F.when(F.col("status").isin(*FAILED_OR_STOPPED), 1)).cast("int").alias("failed_attempts"),
