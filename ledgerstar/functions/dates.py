@@ -66,3 +66,8 @@ def day_name(d: str | Column) -> Column:
 def is_weekend(d: str | Column) -> Column:
     """Saturday or Sunday (Spark numbers Sunday 1 and Saturday 7)."""
     return F.dayofweek(col_(d)).isin(1, 7)
+
+
+def zoneless(value) -> Column:
+    """A ``timestamp_ntz`` literal from a naive datetime, read without any time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

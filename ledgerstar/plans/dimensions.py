@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerstar.functions.dates import day_name, is_weekend, month_name, week_of_year
+from ledgerstar.functions.dates import day_name, is_weekend, month_name, week_of_year, zoneless
 from ledgerstar.functions.status import STATUS_NAMES
 from ledgerstar.functions.text import (clean_contact, clean_upper, full_name, trim_spaces)
 from ledgerstar.operators.keys import assign_new_keys
@@ -176,7 +176,7 @@ def history_marks(customers: DataFrame, runs: DataFrame, prior_mark: dt.datetime
     window needs no partitioning.
     """
     per_batch = customers.groupBy("batch_id").agg(F.max("extracted_at").alias("_max"))
-    start = F.lit(prior_mark).cast("timestamp_ntz")
+    start = zoneless(prior_mark)
     upto = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     marks = (runs.select("batch_id").join(per_batch, "batch_id", "left")
                  .withColumn("mark", F.greatest(start, F.max("_max").over(upto)))
