@@ -34,7 +34,9 @@ from ledgerstar.session import run_folder, ship_package
 
 #: N-grams held as frequent at most (8 bytes each, sent to every task), and the count in one batch that puts one up for it.
 FREQUENT, NOTABLE = 100_000, 4
-INDEX = "token long, doc_id long, size long"
+INDEX = "token long, doc_id long, size long, after long"
+#: Documents to fetch for checking whose ids may be sent to every task (16 bytes each); beyond that they are joined by a shuffle.
+FETCHED = 1_000_000
 
 
 def _sets(texts: Texts, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -45,10 +47,12 @@ def _sets(texts: Texts, n: int) -> tuple[np.ndarray, np.ndarray]:
     count = np.diff(firsts)
     short = np.flatnonzero((count > 0) & (count < n))
     if len(short):
-        grams = np.concatenate([grams, span_hashes(words, firsts[short], firsts[short + 1])])
-        owner = np.concatenate([owner, short])
-    order = np.lexsort((grams, owner))
-    grams, owner = grams[order], owner[order]
+        place = np.searchsorted(owner, short)
+        grams = np.insert(grams, place, span_hashes(words, firsts[short], firsts[short + 1]))
+        owner = np.insert(owner, place, short)
+    at = np.searchsorted(owner, np.arange(len(count) + 1)).tolist()
+    for a, b in zip(at, at[1:]):
+        grams[a:b].sort()
     new = np.ones(len(grams), dtype=bool)
     new[1:] = (grams[1:] != grams[:-1]) | (owner[1:] != owner[:-1])
     grams, owner = grams[new], owner[new]
@@ -113,6 +117,7 @@ def _prefix_keys(grams: np.ndarray, is_frequent: np.ndarray, percent: int) -> np
 
 
 def _index_rows(n: int, percent: int, frequent):
+    """Index keys of every document, with how many n-grams it may share with another beyond the keys they share."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = np.frombuffer(frequent.value, np.uint64)
         for batch in batches:
@@ -132,14 +137,15 @@ def _index_rows(n: int, percent: int, frequent):
                 rank = rare[:-1] - np.repeat(rare[at[:-1]], size)
                 plain = np.repeat(n_rare > spare, size) & ~known & (rank <= np.repeat(spare, size))
                 tokens, owner = [grams[plain]], [np.repeat(np.arange(end - row), size)[plain]]
+                after = np.where(n_rare > spare, size - spare - 1, size * 2)
                 for i in np.flatnonzero((n_rare <= spare) & (size > 0)):
                     keys = _prefix_keys(grams[at[i]:at[i + 1]], known[at[i]:at[i + 1]], percent)
                     tokens.append(keys)
                     owner.append(np.full(len(keys), i))
                 owner = np.concatenate(owner)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(tokens).view(np.int64)), pa.array(ids[row:end][owner]), pa.array(size[owner])],
-                    names=["token", "doc_id", "size"])
+                    [pa.array(np.concatenate(tokens).view(np.int64)), pa.array(ids[row:end][owner]), pa.array(size[owner]),
+                     pa.array(after[owner])], names=["token", "doc_id", "size", "after"])
     return run
 
 
@@ -155,7 +161,9 @@ def _set_rows(n: int):
 
 def _verified(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) of documents that link."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
+    if wanted.count() <= FETCHED:
+        wanted = F.broadcast(wanted)
     sets = docs.join(wanted, "doc_id", "left_semi").mapInArrow(_set_rows(n), "doc_id long, grams array<long>")
     both = (pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("grams").alias("grams_b")), "b")
                  .join(sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("grams_a")), "a"))
@@ -185,11 +193,13 @@ def ngram_join(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     copies = classes.filter("doc_id <> first").select("doc_id", "first")
 
     bucket = Window.partitionBy("token")
+    kept = "token long, doc_id long, size long, after long, head struct<doc_id: long, size: long, after: long>"
+    me = F.struct("doc_id", "size", "after")
     index = (docs.mapInArrow(_index_rows(n, percent, common), INDEX)
-                 .withColumn("head", F.min("doc_id").over(bucket)).withColumn("tail", F.max("doc_id").over(bucket))
-                 .filter("head <> tail").drop("tail"))
+                 .withColumn("head", F.min(me).over(bucket)).withColumn("tail", F.max("doc_id").over(bucket))
+                 .filter("head.doc_id <> tail").drop("tail"))
     index.write.parquet(f"{folder}/index")
-    index = spark.read.schema("token long, doc_id long, size long, head long").parquet(f"{folder}/index")
+    index = spark.read.schema(kept).parquet(f"{folder}/index")
 
     def of_classes(pairs: DataFrame) -> DataFrame:
         for side in ("a", "b"):
@@ -197,21 +207,31 @@ def ngram_join(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         a, b = F.coalesce("first_a", "a"), F.coalesce("first_b", "b")
         return pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).filter("a <> b").distinct()
 
-    near = of_classes(index.filter("doc_id <> head").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct())
-    links = _verified(near.checkpoint(), docs, n, percent).checkpoint()
+    # Linked sets share at least this many n-grams; those not among the shared keys come after one of the prefixes.
+    least = F.ceil(F.lit(percent) * (F.col("size_a") + F.col("size_b")) / (100 + percent))
+    enough = F.col("shared") + F.greatest("after_a", "after_b") >= least
+    fits = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
+
+    near = (index.filter("doc_id <> head.doc_id")
+                 .select(F.col("head.doc_id").alias("a"), F.col("doc_id").alias("b"), F.col("head.size").alias("size_a"),
+                         F.col("size").alias("size_b"), F.col("head.after").alias("after_a"), F.col("after").alias("after_b"))
+                 .filter(fits).groupBy("a", "b", "size_a", "size_b", "after_a", "after_b").agg(F.count("*").alias("shared"))
+                 .filter(enough))
+    near = of_classes(near).checkpoint()
+    links = _verified(near, docs, n, percent).checkpoint()
     groups = edge_components(links)
 
     # What is left of each bucket: one row per class, with the group it is in by now.
-    left = (index.join(copies, "doc_id", "left").withColumn("doc_id", F.coalesce("first", "doc_id"))
-                 .select("token", "doc_id", "size").distinct()
+    left = (index.join(copies, "doc_id", "left_anti").select("token", "doc_id", "size", "after")
                  .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                  .withColumn("component", F.coalesce("component", "doc_id"))
                  .withColumn("low", F.min("component").over(bucket)).withColumn("high", F.max("component").over(bucket))
-                 .filter("low <> high").select("token", "doc_id", "size", "component"))
-    other = left.toDF("token", "b", "size_b", "component_b")
-    rest = (left.join(other, "token").filter("doc_id < b and component <> component_b")
-                .filter(100 * F.least("size", "size_b") >= percent * F.greatest("size", "size_b"))
-                .select(F.col("doc_id").alias("a"), "b").distinct().join(near, ["a", "b"], "left_anti"))
+                 .filter("low <> high").select("token", F.col("doc_id").alias("a"), F.col("size").alias("size_a"),
+                                               F.col("after").alias("after_a"), F.col("component").alias("component_a")))
+    other = left.toDF("token", "b", "size_b", "after_b", "component_b")
+    rest = (left.join(other, "token").filter("a < b and component_a <> component_b").filter(fits)
+                .groupBy("a", "b", "size_a", "size_b", "after_a", "after_b").agg(F.count("*").alias("shared"))
+                .filter(enough).select("a", "b").join(near, ["a", "b"], "left_anti"))
     more = _verified(rest.checkpoint(), docs, n, percent).checkpoint()
     groups = edge_components(links.unionByName(more)).withColumnRenamed("node", "first")
     return (classes.join(groups, "first", "left")

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at a time; a longer single text is handled alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -34,6 +34,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+LOWER_VALUES = BYTE_VALUES[LOWER]
 BASE = 0xD1342543DE82EF95
 _POWERS: dict[str, np.ndarray] = {}
 
@@ -82,8 +83,7 @@ class Texts:
     def word_hashes(self, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """Hash of every word, and per text the index of its first word."""
         starts, ends, firsts = self.word_spans()
-        data = LOWER[self.data] if lower else self.data
-        return span_hashes(BYTE_VALUES[data], starts, ends), firsts
+        return span_hashes((LOWER_VALUES if lower else BYTE_VALUES)[self.data], starts, ends), firsts
 
 
 def _buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
