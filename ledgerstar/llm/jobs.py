@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerstar.llm.decontaminate import find_items
 from ledgerstar.llm.ngram_join import ngram_join
+from ledgerstar.llm.ngram_model import held_out_scores
+from ledgerstar.llm.quality import judge
+from ledgerstar.llm.sentencepiece_lattice import encode
 from ledgerstar.llm.substring_dedup import remove_repeats
 from ledgerstar.llm.token_files import token_file_digest, write_token_files
 from ledgerstar.llm.vector_dedup import vector_groups
@@ -55,3 +58,18 @@ def page_archives(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their five-word shingles."""
     return ngram_join(table(spark, source_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of trusted text, and whether to keep it."""
+    return judge(table(spark, source_dir, "documents"), table(spark, source_dir, "labels"))
+
+
+def piece_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether they decode to its text."""
+    return encode(table(spark, source_dir, "documents").select("doc_id", "text"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log chance of every document under a model trained on nine tenths of them."""
+    return held_out_scores(table(spark, source_dir, "documents"))

@@ -37,6 +37,9 @@ FREQUENT, NOTABLE = 100_000, 4
 INDEX = "token long, doc_id long, size long, after long"
 #: Documents to fetch for checking whose ids may be sent to every task (16 bytes each); beyond that they are joined by a shuffle.
 FETCHED = 1_000_000
+#: Each set also has a bitmap of 64 bits times this, a bit telling whether an odd number of its n-grams fall on it.
+MARKS = [f"mark_{i}" for i in range(8)]
+SUMS = ", ".join(f"{c} long" for c in ("doc_id", "size", "sum_a", "sum_b", "token", "seen", *MARKS))
 
 
 def _sets(texts: Texts, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -69,12 +72,12 @@ def _doc_sums(n: int):
                 sums = [np.append(0, np.cumsum(x)).astype(np.uint64) for x in (grams, mix(grams))]
                 rows = end - row
                 yield _batch(batch.column(0).slice(row, rows), np.diff(at), *((s[at[1:]] - s[at[:-1]]).view(np.int64) for s in sums),
-                             None, None)
+                             None, None, *_marks(grams, at))
                 seen.append(grams)
             if seen:
                 found, count = np.unique(np.concatenate(seen), return_counts=True)
                 found, count = found[count >= NOTABLE], count[count >= NOTABLE]
-                yield _batch(None, None, None, None, found.view(np.int64), count)
+                yield _batch(None, None, None, None, found.view(np.int64), count, *[None] * len(MARKS))
     return run
 
 
@@ -82,7 +85,18 @@ def _batch(*columns) -> pa.RecordBatch:
     rows = next(len(c) for c in columns if c is not None)
     return pa.RecordBatch.from_arrays(
         [pa.nulls(rows, pa.int64()) if c is None else c if isinstance(c, pa.Array) else pa.array(c, pa.int64()) for c in columns],
-        names=["doc_id", "size", "sum_a", "sum_b", "token", "seen"])
+        names=["doc_id", "size", "sum_a", "sum_b", "token", "seen", *MARKS])
+
+
+def _marks(grams: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
+    """The bitmaps of all sets, 64 bits at a time."""
+    place = mix(grams)
+    bit, word = np.uint64(1) << (place & np.uint64(63)), (place >> np.uint64(6)) % np.uint64(len(MARKS))
+    found = []
+    for i in range(len(MARKS)):
+        upto = np.append(np.uint64(0), np.bitwise_xor.accumulate(np.where(word == i, bit, np.uint64(0))))
+        found.append((upto[at[1:]] ^ upto[at[:-1]]).view(np.int64))
+    return found
 
 
 def _prefix_keys(grams: np.ndarray, is_frequent: np.ndarray, percent: int) -> np.ndarray:
@@ -178,18 +192,17 @@ def ngram_join(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     ship_package(spark)
     folder = run_folder(spark, "ngram-join")
     docs = docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id is not null")
-    schema = "doc_id long, size long, sum_a long, sum_b long, token long, seen long"
-    docs.mapInArrow(_doc_sums(n), schema).write.parquet(f"{folder}/sums")
-    sums = spark.read.schema(schema).parquet(f"{folder}/sums")
+    docs.mapInArrow(_doc_sums(n), SUMS).write.parquet(f"{folder}/sums")
+    sums = spark.read.schema(SUMS).parquet(f"{folder}/sums")
     frequent = (sums.filter("token is not null").groupBy("token").agg(F.sum("seen").alias("seen"))
                     .orderBy(F.desc("seen"), "token").limit(FREQUENT).toPandas()["token"].to_numpy(np.int64))
     common = spark.sparkContext.broadcast(np.sort(frequent.view(np.uint64)).tobytes())
 
     # Equal sets are one class, known by its smallest document.
-    sized = sums.filter("token is null").groupBy("doc_id").agg(F.max(F.struct("size", "sum_a", "sum_b")).alias("s"))
+    sized = sums.filter("token is null").groupBy("doc_id").agg(F.max(F.struct("size", "sum_a", "sum_b", *MARKS)).alias("s"))
     first = sized.filter("s.size > 0").groupBy("s").agg(F.min("doc_id").alias("first"))
-    classes = sized.join(first, "s", "left").select("doc_id", F.col("s.size").alias("size"),
-                                                    F.coalesce("first", "doc_id").alias("first")).checkpoint()
+    classes = sized.join(first, "s", "left").select("doc_id", F.col("s.size").alias("size"), F.coalesce("first", "doc_id").alias("first"),
+                                                    *[F.col(f"s.{m}").alias(m) for m in MARKS]).checkpoint()
     copies = classes.filter("doc_id <> first").select("doc_id", "first")
 
     bucket = Window.partitionBy("token")
@@ -210,6 +223,10 @@ def ngram_join(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     # Linked sets share at least this many n-grams; those not among the shared keys come after one of the prefixes.
     least = F.ceil(F.lit(percent) * (F.col("size_a") + F.col("size_b")) / (100 + percent))
     enough = F.col("shared") + F.greatest("after_a", "after_b") >= least
+    # Every odd bit that only one of two sets has takes an n-gram that only one has.
+    marks = {side: [F.col(m).alias(f"{m}_{side}") for m in MARKS] for side in "ab"}
+    apart = sum((F.bit_count(F.col(f"{m}_a").bitwiseXOR(F.col(f"{m}_b"))) for m in MARKS), F.lit(0))
+    close = (100 + percent) * apart <= (100 - percent) * (F.col("size_a") + F.col("size_b"))
     fits = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
 
     near = (index.filter("doc_id <> head.doc_id")
@@ -217,7 +234,10 @@ def ngram_join(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
                          F.col("size").alias("size_b"), F.col("head.after").alias("after_a"), F.col("after").alias("after_b"))
                  .filter(fits).groupBy("a", "b", "size_a", "size_b", "after_a", "after_b").agg(F.count("*").alias("shared"))
                  .filter(enough))
-    near = of_classes(near).checkpoint()
+    near = of_classes(near)
+    for side in "ab":
+        near = near.join(classes.select(F.col("doc_id").alias(side), F.col("size").alias(f"size_{side}"), *marks[side]), side)
+    near = near.filter(close).select("a", "b").checkpoint()
     links = _verified(near, docs, n, percent).checkpoint()
     groups = edge_components(links)
 
@@ -226,10 +246,10 @@ def ngram_join(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
                  .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                  .withColumn("component", F.coalesce("component", "doc_id"))
                  .withColumn("low", F.min("component").over(bucket)).withColumn("high", F.max("component").over(bucket))
-                 .filter("low <> high").select("token", F.col("doc_id").alias("a"), F.col("size").alias("size_a"),
-                                               F.col("after").alias("after_a"), F.col("component").alias("component_a")))
-    other = left.toDF("token", "b", "size_b", "after_b", "component_b")
-    rest = (left.join(other, "token").filter("a < b and component_a <> component_b").filter(fits)
+                 .filter("low <> high").join(classes.select("doc_id", *MARKS), "doc_id"))
+    one, other = (left.select("token", *[F.col(c).alias(f"{c}_{side}") for c in ("size", "after", "component")],
+                              F.col("doc_id").alias(side), *marks[side]) for side in "ab")
+    rest = (one.join(other, (one.token == other.token) & F.expr("a < b and component_a <> component_b") & fits & close)
                 .groupBy("a", "b", "size_a", "size_b", "after_a", "after_b").agg(F.count("*").alias("shared"))
                 .filter(enough).select("a", "b").join(near, ["a", "b"], "left_anti"))
     more = _verified(rest.checkpoint(), docs, n, percent).checkpoint()
