@@ -33,8 +33,9 @@ from ledgerstar.session import run_folder, ship_package
 BEGIN, END = np.uint64(0x1B873593CC9E2D51), np.uint64(0x2545F4914F6CDD1D)
 HIGH = np.uint64(0xFFFFFF0000000000)
 SHIFT = np.uint64(24)
-#: Text handled at a time; larger slices find more repeated pairs before they are shuffled.
+#: Text handled at a time: in counting, larger slices find more repeated pairs before they are shuffled.
 SLICE = 8 << 20
+SCORED = 3 << 20
 WORD = np.dtype([("count", "<u4"), ("follows", "<f4"), ("total", "<f4"), ("spare", "<f4")])
 FILES = "shard long, keys string, values string"
 
@@ -250,7 +251,7 @@ def _score(model: Model, kept: list[str]):
         taken = np.array([0.0, *model.taken])
         floor = model.tokens + 0.1 * (model.distinct + 1)
         for batch in batches:
-            for row, end, texts in text_slices(batch.column(batch.num_columns - 1), SLICE):
+            for row, end, texts in text_slices(batch.column(batch.num_columns - 1), SCORED):
                 words, firsts = tokens(texts)
                 distinct, which = np.unique(words, return_inverse=True)
                 known = words_of.get(distinct)
