@@ -31,7 +31,7 @@ from ledgerstar.llm.text_arrays import BYTE_VALUES, Texts, span_hashes, text_sli
 from ledgerstar.session import run_folder, ship_package
 
 LONGEST = 2000
-SLICE = 4 << 20
+SLICE = 1 << 20
 FRAGMENT = np.dtype([("first", "<u4"), ("size", "<u4")])
 FILES = "shard long, keys string, places string, ids string"
 
@@ -109,13 +109,12 @@ def encode_fragments(fragments: DataFrame, pieces: Pieces) -> DataFrame:
     spark = fragments.sparkSession
     table = spark.createDataFrame([(p, i, pieces.costs[p]) for p, i in pieces.plain.items()], "piece string, id int, cost double")
     longest = max(map(len, pieces.plain), default=1)
-    spans = F.expr(f"""flatten(transform(sequence(1, length(fragment)), s ->
-        transform(sequence(s, least(length(fragment), s + {longest - 1})), e -> struct(s as start, e + 1 as end))))""")
-    edges = (fragments.select("hash", "fragment", F.explode(spans).alias("span"))
-                      .select("hash", "fragment", "span", F.expr("substring(fragment, span.start, span.end - span.start)").alias("piece"))
+    edges = (fragments.select("hash", "fragment", F.explode(F.expr("sequence(1, length(fragment))")).alias("start"))
+                      .select("*", F.explode(F.expr(f"sequence(start + 1, least(length(fragment) + 1, start + {longest}))")).alias("end"))
+                      .select("*", F.expr("substring(fragment, start, end - start)").alias("piece"))
                       # The vocabulary is a file's content, some tens of thousands of short strings.
-                      .join(F.broadcast(table), "piece", "left").filter("id is not null or span.end = span.start + 1"))
-    lattice = edges.groupBy("hash", "fragment").agg(F.sort_array(F.collect_list(F.struct("cost", "span.start", "span.end", "id"))).alias("edges"))
+                      .join(F.broadcast(table), "piece", "left").filter("id is not null or end = start + 1"))
+    lattice = edges.groupBy("hash", "fragment").agg(F.sort_array(F.collect_list(F.struct("cost", "start", "end", "id"))).alias("edges"))
     # ``parts[i]``: end and id of the piece that starts at character i, end 0 where none does. A merge joins two neighbours.
     folded = lattice.withColumn("parts", F.expr("""
         aggregate(
