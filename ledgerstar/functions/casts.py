@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerstar.functions.text import col_
 
-DIGITS = r"^[0-9]+$"
-MONEY = r"^[0-9]+(\.[0-9]{1,2})?$"
+DIGITS = r"^[0-9]+\z"
+MONEY = r"^[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def is_digits(c: str | Column) -> Column:

@@ -44,6 +44,7 @@ def grouped_json_landing(spark: SparkSession, source_dir: str, root: str | None
         back = spark.read.schema(out.schema).option("basePath", folder).json(folder)
         g = files.group_counts(back, "group_name")
         counted = g if counted is None else counted.unionByName(g)
+    files.publish(counted, version)
     return counted
 
 

@@ -25,7 +25,7 @@ def batch_replay_idempotence(spark: SparkSession, source_dir: str) -> DataFrame:
     crash before the runs were recorded), and compare each warehouse table."""
     ws = workspace(spark, source_dir)
     once = ws.state
-    replayed, _ = apply_and_commit(once, ws.batch_input(), f"{ws.folder}/replay")
+    replayed, _ = apply_and_commit(once, ws.batch_input(), ws.fresh("replay"))
     diff = compare_states(once, replayed).select(
         "table_name", F.col("rows_before").alias("rows_after_once"),
         F.col("rows_after").alias("rows_after_replay"), "changed_rows")
@@ -39,7 +39,7 @@ def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     equals loading every batch at once."""
     ws = workspace(spark, source_dir)
     earlier, latest = ws.split_input()
-    store = WarehouseStore(spark, f"{ws.folder}/refresh-store")
+    store = WarehouseStore(spark, ws.fresh("refresh-store"))
     before = store.apply(earlier)
     after = store.apply(latest)
     return compare_states(before, after)
@@ -58,8 +58,8 @@ def latest_nightly(spark: SparkSession, source_dir: str) -> tuple["nightly.Snaps
     ws = workspace(spark, source_dir)
     last = ws.last_batch()
     earlier, _ = ws.split_input()
-    store = SnapshotStore(spark, f"{ws.folder}/nightly")
-    star = WarehouseStore(spark, f"{ws.folder}/nightly-warehouse")
+    store = SnapshotStore(spark, ws.fresh("nightly"))
+    star = WarehouseStore(spark, ws.fresh("nightly-warehouse"))
     as_of = earlier.runs.agg(F.max("started_at")).first()[0]
     staging = {e: nightly.retain(nightly.with_audit(getattr(earlier, e), e, 0, typed=True),
                                  earlier.runs.select("batch_id"), as_of)
@@ -67,7 +67,7 @@ def latest_nightly(spark: SparkSession, source_dir: str) -> tuple["nightly.Snaps
     records = api_plan.api_records(ws.landing.api_responses().filter(F.col("batch_id") < F.lit(last)))
     comments = api_plan.staged_comments(records, api_plan.posts_latest(records)).drop("has_post")
     model = normalize(earlier.customers, earlier.products, earlier.orders, earlier.order_lines,
-                      keep=nightly.writer(f"{ws.folder}/nightly-bootstrap/operational"))
+                      keep=nightly.writer(ws.fresh("nightly-bootstrap")))
     store.record(nightly.Snapshot(staging, comments, model, star.apply(earlier),
                                   earlier.runs.select("batch_id")), with_warehouse=False)
     return store.run(ws.landing, last, warehouse=star)

@@ -12,15 +12,16 @@ from ledgerstar.streaming import daily_revenue, order_lines, order_status
 def order_lines_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines validated as a file stream; the valid lines it staged."""
     folder = run_folder(spark, "order_lines_stream")
-    order_lines.run_order_lines_ingest(spark, source_dir, f"{folder}/out", f"{folder}/checkpoint")
-    return order_lines.staged_order_lines(spark, f"{folder}/out")
+    order_lines.run_line_ingest(spark, source_dir, "order_lines", f"{folder}/out", f"{folder}/checkpoint")
+    return order_lines.staged_from_stream(spark, source_dir, "order_lines", f"{folder}/out").select(
+        "batch_id", "file_name", "line_no", "order_id", "product_id", "quantity", "total_price")
 
 
 def order_status_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Latest status per order kept as stream state."""
+    """Latest status per order from the order lines a stream has stored."""
     folder = run_folder(spark, "order_status_stream")
-    order_status.run_order_status(spark, source_dir, f"{folder}/out", f"{folder}/checkpoint")
-    return order_status.current_status(spark, f"{folder}/out")
+    order_lines.run_line_ingest(spark, source_dir, "orders", f"{folder}/out", f"{folder}/checkpoint")
+    return order_status.order_status(order_lines.staged_from_stream(spark, source_dir, "orders", f"{folder}/out"))
 
 
 def streaming_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:

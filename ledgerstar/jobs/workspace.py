@@ -1,5 +1,9 @@
 """Per-session workspace: the staged lines and the warehouse built from a landing folder.
 
+A workspace belongs to the completed runs that its folder held when it was made; once
+another run completes, the next job builds a new one. Each build writes to a new
+folder, so one that failed half way is never in the way of the next.
+
 Staging and the warehouse are built once per session and landing folder and
 written below the session's checkpoint folder; later jobs of the same session
 read the written tables, as dashboards read a warehouse built overnight.
@@ -8,10 +12,13 @@ read the written tables, as dashboards read a warehouse built overnight.
 from __future__ import annotations
 
 import threading
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerstar.plans.batches import completed_runs
 from ledgerstar.plans.ingest import ENTITIES, Ingest
 from ledgerstar.plans.materialize import write_table
 from ledgerstar.plans.warehouse import ApplyReport, BatchInput, WarehouseState, apply_and_commit
@@ -19,7 +26,7 @@ from ledgerstar.session import run_folder
 from ledgerstar.sources.landing import Landing
 
 _LOCK = threading.Lock()
-_CACHE: dict[tuple[str, str], "Workspace"] = {}
+_CACHE: dict[tuple[str, str], tuple[tuple, "Workspace"]] = {}
 
 
 @dataclass
@@ -39,6 +46,10 @@ class Workspace:
         self._folder: str | None = None
         self._before_last: WarehouseState | None = None
 
+    def fresh(self, name: str) -> str:
+        """A new folder of this workspace."""
+        return f"{self.folder}/{name}-{uuid.uuid4().hex[:8]}"
+
     @property
     def folder(self) -> str:
         if self._folder is None:
@@ -48,7 +59,8 @@ class Workspace:
     def staged(self, entity: str) -> DataFrame:
         """Staged valid lines of every completed batch (written once)."""
         if self._staged is None:
-            self._staged = {e: write_table(self.ingest.staged(e), f"{self.folder}/staging/{e}")
+            folder = self.fresh("staging")
+            self._staged = {e: write_table(self.ingest.staged(e), f"{folder}/{e}")
                             for e in ENTITIES}
         return self._staged[entity]
 
@@ -62,7 +74,7 @@ class Workspace:
         """Every completed batch applied to an empty warehouse (written once)."""
         if self._built is None:
             state, report = apply_and_commit(WarehouseState.empty(self.spark), self.batch_input(),
-                                             f"{self.folder}/warehouse")
+                                             self.fresh("warehouse"))
             self._built = Built(state, report)
         return self._built
 
@@ -71,13 +83,10 @@ class Workspace:
         return self.built().state
 
     def last_batch(self) -> int:
-        from pyspark.sql import functions as F
-        from ledgerstar.plans.batches import completed_runs
         return completed_runs(self.landing.runs()).agg(F.max("batch_id")).first()[0]
 
     def split_input(self) -> tuple[BatchInput, BatchInput]:
         """Staged input of the batches before the latest completed one, and of the latest."""
-        from pyspark.sql import functions as F
         full, last = self.batch_input(), self.last_batch()
 
         def part(keep):
@@ -91,13 +100,15 @@ class Workspace:
         if self._before_last is None:
             earlier, _ = self.split_input()
             self._before_last, _ = apply_and_commit(WarehouseState.empty(self.spark), earlier,
-                                                    f"{self.folder}/before-last")
+                                                    self.fresh("before-last"))
         return self._before_last
 
 
 def workspace(spark: SparkSession, source_dir: str) -> Workspace:
     key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
+    done = completed_runs(Landing(spark, source_dir).runs()).agg(F.count("*"), F.max("batch_id"))
     with _LOCK:
-        if key not in _CACHE:
-            _CACHE[key] = Workspace(spark, source_dir)
-        return _CACHE[key]
+        seen = tuple(done.first())
+        if key not in _CACHE or _CACHE[key][0] != seen:
+            _CACHE[key] = seen, Workspace(spark, source_dir)
+        return _CACHE[key][1]

@@ -1,8 +1,8 @@
 """Stable surrogate keys: consecutive integers in a given order, computed in parallel.
 
 A global ``row_number()`` window moves every row into one task. Instead the rows
-are range-partitioned on the order columns and sorted within each partition; a
-tiny table of per-partition counts (one row per partition) gives each partition
+are range-partitioned on the order columns, sorted within each partition and
+checkpointed: planned twice, a range exchange may cut its ranges differently. A tiny table of per-partition counts (one row per partition) gives each partition
 its starting offset, and the position inside the partition comes from
 ``monotonically_increasing_id``, which numbers rows in partition order.
 """
@@ -27,7 +27,8 @@ def ordered_index(df: DataFrame, order_cols: Sequence[str], name: str, start: in
                 .sortWithinPartitions(*order_cols)
                 .withColumn("_pid", F.spark_partition_id())
                 .withColumn("_pos", F.monotonically_increasing_id()
-                            - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
+                            - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))
+                .checkpoint())
     # One row per partition: a bounded table, so the offsets window may be global.
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

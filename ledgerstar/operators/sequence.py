@@ -58,7 +58,7 @@ def chunked_lag(df: DataFrame, key: str, order_cols: Sequence[str], value: str,
     table with one row per (key, chunk), joined on (key, chunk).
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, key, *order_cols).withColumn("_chunk", F.spark_partition_id())
+    ranged = df.repartitionByRange(n, key, *order_cols).withColumn("_chunk", F.spark_partition_id()).checkpoint()
     w = Window.partitionBy(key, "_chunk").orderBy(*order_cols)
     local = (ranged.withColumn(name, F.lag(value).over(w))
                    .withColumn("_first", F.row_number().over(w) == 1))

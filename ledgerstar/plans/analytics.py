@@ -20,7 +20,7 @@ from ledgerstar.operators.ranking import ntile
 from ledgerstar.operators.sequence import chunked_lag
 from ledgerstar.sources.landing import ARRIVAL_ORDER
 
-DISTINCT_RSD = 0.02          # HyperLogLog++ relative standard deviation
+DISTINCT_RSD = 0.01          # HyperLogLog++ relative standard deviation
 QUANTILE_ACCURACY = 10_000   # rank error at most n / accuracy
 RFM_AS_OF = dt.date(2027, 1, 1)
 MIN_PAIR_ORDERS = 20

@@ -1,12 +1,10 @@
-"""Continuous ingest of order lines: validate as files arrive, keep valid lines.
-
-Lines of failed or stopped attempts are dropped by a stream-static join with
-the completed runs. A line read twice by one run has the same extracted_at,
-so deduplication on (batch, file, line, extracted_at) under a watermark on
-extracted_at removes copies across micro-batches and restarts while keeping
-the deduplication state bounded. All validated lines go to one exactly-once
-parquet file sink partitioned by ``valid``: staging is ``valid=true`` and the
-quarantine, with reasons, is ``valid=false``.
+"""Continuous ingest of order lines: validate as files arrive, publish the lines of completed runs.
+
+The stream validates every line it reads and appends it to one exactly-once
+parquet sink partitioned by ``valid``; it holds no state and drops nothing, so
+files may arrive in any order, and lines before their run has completed. Copies
+read twice and lines of failed or stopped attempts are removed when the stored
+lines are read: staging is ``valid=true``, the quarantine, with reasons, ``valid=false``.
 """
 
 from __future__ import annotations
@@ -14,28 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstar.plans.batches import completed_runs
-from ledgerstar.plans.ingest import staged_lines, validate_lines
-from ledgerstar.sources.landing import ARRIVAL_ORDER, ENTITY_TABLES, LINEAGE_COLUMNS, PAYLOAD_COLUMNS, Landing
+from ledgerstar.plans.ingest import read_lines, staged_lines, validate_lines
+from ledgerstar.sources.landing import ENTITY_TABLES, LINEAGE_COLUMNS, PAYLOAD_COLUMNS, Landing
 from ledgerstar.streaming.sources import stream_table
 
-COPY_WATERMARK = "7 days"
-
-
-def validated_stream(spark: SparkSession, source_dir: str, entity: str) -> DataFrame:
-    rows = stream_table(spark, source_dir, ENTITY_TABLES[entity]).select(*LINEAGE_COLUMNS, *PAYLOAD_COLUMNS[entity])
-    done = completed_runs(Landing(spark, source_dir).runs()).select("batch_id")
-    read = (rows.join(F.broadcast(done), "batch_id", "left_semi")
-                .withColumn("_event_time", F.col("extracted_at").cast("timestamp"))
-                .withWatermark("_event_time", COPY_WATERMARK)
-                .dropDuplicates([*ARRIVAL_ORDER, "_event_time"])
-                .drop("_event_time"))
-    return validate_lines(read, entity)
-
 
-def run_order_lines_ingest(spark: SparkSession, source_dir: str, output: str, checkpoint: str) -> None:
+def run_line_ingest(spark: SparkSession, source_dir: str, entity: str, output: str, checkpoint: str) -> None:
     """Process every line available now, then stop; rerunning resumes from the checkpoint."""
-    query = (validated_stream(spark, source_dir, "order_lines")
+    rows = stream_table(spark, source_dir, ENTITY_TABLES[entity]).select(*LINEAGE_COLUMNS, *PAYLOAD_COLUMNS[entity])
+    query = (validate_lines(rows, entity)
              .writeStream.format("parquet").option("path", output)
              .option("checkpointLocation", checkpoint)
              .partitionBy("valid").outputMode("append")
@@ -43,15 +28,15 @@ def run_order_lines_ingest(spark: SparkSession, source_dir: str, output: str, ch
     query.awaitTermination()
 
 
-def staged_order_lines(spark: SparkSession, output: str) -> DataFrame:
-    """Valid lines written by the stream, typed as staging holds them."""
-    written = _written(spark, output).filter(F.col("valid")).drop("valid", "reasons")
-    return staged_lines(written, "order_lines").select(
-        "batch_id", "file_name", "line_no", "order_id", "product_id", "quantity", "total_price")
+def staged_from_stream(spark: SparkSession, source_dir: str, entity: str, output: str) -> DataFrame:
+    """Valid lines of the runs completed by now, typed as staging holds them."""
+    valid = _written(spark, output).filter(F.col("valid")).drop("valid", "reasons")
+    return staged_lines(read_lines(valid, Landing(spark, source_dir).runs()), entity)
 
 
-def quarantined_order_lines(spark: SparkSession, output: str) -> DataFrame:
-    return _written(spark, output).filter(~F.col("valid"))
+def quarantined_from_stream(spark: SparkSession, source_dir: str, output: str) -> DataFrame:
+    """Rejected lines of the runs completed by now, with the columns that broke a rule."""
+    return read_lines(_written(spark, output).filter(~F.col("valid")), Landing(spark, source_dir).runs())
 
 
 def _written(spark: SparkSession, output: str) -> DataFrame:

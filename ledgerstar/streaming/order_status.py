@@ -1,61 +1,20 @@
 """Latest status per order while order deliveries stream in.
 
-The stream keeps, per order, the set of its valid lines as (batch, file,
-line, mapped status) in a streaming aggregate's state; a set collapses lines
-read twice, and sorting it by arrival puts a late or replayed line in its
-place, so it never overrides a later one. From the sorted set, higher-order
-array functions give the latest status, its batch and the number of status
-changes, all on the JVM. Updated orders are appended per epoch and readers
-take each order's newest epoch. The state holds a handful of lines per order
-(one per delivery).
+The stream stores validated order lines; the status of an order, the batch that
+brought it and the number of changes follow from its stored lines in arrival
+order, so a late or replayed line never overrides a later one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.status import status_id
-from ledgerstar.streaming.order_lines import validated_stream
 
 
-def status_summary(seq: Column) -> list[Column]:
-    """latest status id, its batch and the number of changes of a line set."""
-    ordered = F.array_sort(seq)
-    statuses = F.transform(ordered, lambda x: x["status_id"])
-    n = F.size(statuses)
-    moves = F.zip_with(F.slice(statuses, 1, n - 1), F.slice(statuses, 2, n - 1), lambda a, b: a != b)
-    last = F.element_at(ordered, -1)
-    return [last["status_id"].alias("status_id"), last["batch_id"].alias("status_batch_id"),
-            F.size(F.filter(moves, lambda m: m)).cast("bigint").alias("changes")]
-
-
-def run_order_status(spark: SparkSession, source_dir: str, output: str, checkpoint: str) -> None:
-    lines = (validated_stream(spark, source_dir, "orders").filter("valid")
-             .select(F.col("order_id").cast("long").alias("order_id"),
-                     F.struct("batch_id", "file_name", "line_no", status_id("status").alias("status_id"))
-                      .alias("line")))
-    updates = (lines.groupBy("order_id").agg(F.collect_set("line").alias("seq"))
-                    .select("order_id", *status_summary(F.col("seq"))))
-
-    def append_epoch(df: DataFrame, epoch: int) -> None:
-        df.withColumn("epoch", F.lit(epoch)).write.mode("append").parquet(output)
-
-    query = (updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-             .foreachBatch(append_epoch).trigger(availableNow=True).start())
-    query.awaitTermination()
-
-
-def current_status(spark: SparkSession, output: str) -> DataFrame:
-    """Each order's row from its newest epoch."""
-    written = spark.read.parquet(output)
-    return (written.groupBy("order_id")
-                   .agg(F.max_by(F.struct("status_id", "status_batch_id", "changes"), "epoch").alias("_v"))
-                   .select("order_id", "_v.status_id", "_v.status_batch_id", "_v.changes"))
-
-
-def order_status_batch(orders: DataFrame) -> DataFrame:
-    """The same result computed in one batch from staged order lines."""
+def order_status(orders: DataFrame) -> DataFrame:
+    """Latest status of every order among staged order lines, copies removed."""
     seq = orders.select("order_id", "batch_id", "file_name", "line_no", status_id("status").alias("status_id"))
     w = Window.partitionBy("order_id").orderBy("batch_id", "file_name", "line_no")
     moved = seq.withColumn("_chg", (F.lag("status_id").over(w) != F.col("status_id")).cast("int"))

@@ -71,6 +71,6 @@ def test_risk_model_beats_the_base_rate_on_held_out_orders(spark, sf001):
                  + (1 - F.col("label")) * F.log(F.greatest(1 - F.col("cancel_risk"), F.lit(eps)))))
     model_loss = scored.agg(ll).first()[0]
     base_loss = test.agg(F.avg(-(F.col("label") * math.log(base) + (1 - F.col("label")) * math.log(1 - base)))).first()[0]
-    assert model_loss <= base_loss + 0.01
+    assert model_loss < 0.995 * base_loss
     open_scores = analytics.cancellation_risk_scores(spark, sf001)
     assert open_scores.filter((F.col("cancel_risk") < 0) | (F.col("cancel_risk") > 1)).count() == 0

@@ -86,3 +86,8 @@ def test_run_store_appends_only_new_rows_and_ignores_unrecorded_runs(spark, sf00
     last = runs[-1]
     written = spark.read.parquet(str(tmp_path / "store" / "fact_sales")).filter(F.col("run") > F.lit(last))
     assert written.filter(F.col("run") != "run-00000000-crashed").count() == 0
+
+
+def test_refresh_gives_the_same_rows_when_called_again(spark, sf0001):
+    first, again = (sorted(map(tuple, runs.warehouse_refresh(spark, sf0001).collect()), key=str) for _ in range(2))
+    assert first == again

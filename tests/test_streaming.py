@@ -34,19 +34,19 @@ def test_order_lines_stream_resumes_without_loss_or_repeats(spark, sf001):
     early.coalesce(1).write.mode("append").parquet(os.path.join(src, "order_line_rows.parquet"))
     work = tempfile.mkdtemp(prefix="stream-run-")
     out, cp = os.path.join(work, "out"), os.path.join(work, "cp")
-    order_lines.run_order_lines_ingest(spark, src, out, cp)
+    order_lines.run_line_ingest(spark, src, "order_lines", out, cp)
     late.coalesce(1).write.mode("append").parquet(os.path.join(src, "order_line_rows.parquet"))
     early.filter(F.col("batch_id") > 2024120000).coalesce(1).write.mode("append").parquet(
         os.path.join(src, "order_line_rows.parquet"))
-    order_lines.run_order_lines_ingest(spark, src, out, cp)
-    got = order_lines.staged_order_lines(spark, out)
+    order_lines.run_line_ingest(spark, src, "order_lines", out, cp)
+    got = order_lines.staged_from_stream(spark, src, "order_lines", out)
     want = workspace(spark, sf001).staged("order_lines").select(*got.columns)
     _same(got, want)
 
 
 def test_order_status_stream_matches_batch_sequence(spark, sf001):
     got = streams.order_status_stream(spark, sf001)
-    want = order_status.order_status_batch(workspace(spark, sf001).staged("orders"))
+    want = order_status.order_status(workspace(spark, sf001).staged("orders"))
     _same(got, want.select(*got.columns))
 
 
@@ -59,3 +59,19 @@ def test_completed_runs_are_the_only_batches_streamed(spark, sf001):
     got = streams.order_lines_stream_ingest(spark, sf001).select("batch_id").distinct()
     done = completed_runs(workspace(spark, sf001).landing.runs()).select("batch_id")
     assert got.join(done, "batch_id", "left_anti").count() == 0
+
+
+def _in_files(spark, source_dir, target, n=4):
+    """The landing tables with their rows dealt over several files, in no order."""
+    for name in ("load_runs", "customer_rows", "product_rows", "order_rows", "order_line_rows", "api_responses"):
+        spark.read.parquet(f"{source_dir}/{name}.parquet").repartition(n, F.rand(3)).write.parquet(f"{target}/{name}.parquet")
+    return str(target)
+
+
+def test_streams_over_shuffled_files_equal_the_batch_result(spark, sf0001, tmp_path):
+    src = _in_files(spark, sf0001, tmp_path)
+    got = streams.order_lines_stream_ingest(spark, src)
+    _same(got, workspace(spark, sf0001).staged("order_lines").select(*got.columns))
+    got = streams.order_status_stream(spark, src)
+    _same(got, order_status.order_status(workspace(spark, sf0001).staged("orders")).select(*got.columns))
+    _same(streams.streaming_daily_revenue(spark, src), kpis.kpi_daily_trend(spark, sf0001))
