@@ -142,6 +142,8 @@ def _parse(record: bytes, whole: bool) -> tuple[dict, bytes, int]:
     fields = {k.lower(): v for k, v in fields.items()}
     if not fields.get("content-length", "").isdigit():
         raise ValueError("no length")
+    if "warc-type" not in fields or "warc-record-id" not in fields:
+        raise ValueError("no type or id")
     size = int(fields["content-length"])
     if len(rest) < size + 4 or rest[size:size + 4] != b"\r\n\r\n" or whole and len(rest) != size + 4:
         raise ValueError("wrong length")
