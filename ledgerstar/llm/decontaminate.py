@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerstar.llm.shared_files import prepare
 from ledgerstar.llm.text_arrays import LOWER, SPACE, mix, text_slices
-from ledgerstar.session import ship_package
 
 BLOCK_BYTES = 8 << 20
 FOUND = "doc_id long, item_id long, start long, end long, edits long"
@@ -145,7 +145,7 @@ def find_items(docs: DataFrame, items: DataFrame, q: int = 9, rate: float = 0.08
     """``docs``: (doc_id, text); ``items``: (item_id, text). Returns doc_id, item_id, start and end
     (bytes) of each stretch that equals an item but for ``rate`` times its length in edits."""
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     items = items.select(F.col("item_id").cast("long"), "text").filter("item_id is not null and text is not null")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -28,9 +28,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerstar.llm.shared_files import prepare
 from ledgerstar.llm.text_arrays import Texts, mix, ngrams, owners, span_hashes, text_slices
 from ledgerstar.operators.graph import edge_components
-from ledgerstar.session import run_folder, ship_package
+from ledgerstar.session import run_folder
 
 #: N-grams held as frequent at most (8 bytes each, sent to every task), and the count in one batch that puts one up for it.
 FREQUENT, NOTABLE = 100_000, 4
@@ -189,7 +190,7 @@ def ngram_join(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``docs``: (doc_id, text). Returns per document doc_id, n_shingles (size of its set),
     component_id (smallest doc id reachable by links, itself included)."""
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
     folder = run_folder(spark, "ngram-join")
     docs = docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id is not null")
     docs.mapInArrow(_doc_sums(n), SUMS).write.parquet(f"{folder}/sums")

@@ -26,16 +26,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerstar.llm.shared_files import map_array, write_array
+from ledgerstar.llm.shared_files import map_array, prepare, write_array
 from ledgerstar.llm.text_arrays import Texts, mix, text_slices
-from ledgerstar.session import run_folder, ship_package
+from ledgerstar.session import run_folder
 
 BEGIN, END = np.uint64(0x1B873593CC9E2D51), np.uint64(0x2545F4914F6CDD1D)
 HIGH = np.uint64(0xFFFFFF0000000000)
 SHIFT = np.uint64(24)
-#: Text handled at a time: in counting, larger slices find more repeated pairs before they are shuffled.
-SLICE = 8 << 20
-SCORED = 3 << 20
+#: Tokens counted together; more of them find more repeated pairs before these are shuffled.
+COUNTED = 1_500_000
 WORD = np.dtype([("count", "<u4"), ("follows", "<f4"), ("total", "<f4"), ("spare", "<f4")])
 FILES = "shard long, keys string, values string"
 
@@ -46,6 +45,19 @@ def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, firsts[1:], END), firsts + np.arange(len(firsts))
 
 
+def token_blocks(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The tokens of many texts at a time."""
+    held, count = [], 0
+    for _, end, texts in text_slices(column):
+        words, firsts = tokens(texts)
+        held.append((words, firsts[:-1] + count))
+        count += len(words)
+        if count >= COUNTED or end == len(column):
+            words, firsts = (np.concatenate(x) for x in zip(*held))
+            yield words, np.append(firsts, count)
+            held, count = [], 0
+
+
 def before(words: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     """The token before each token, or a mark at the beginning of a text."""
     out = np.empty_like(words)
@@ -72,8 +84,8 @@ def _runs(sorted_values: np.ndarray) -> np.ndarray:
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for _, _, texts in text_slices(batch.column(0), SLICE):
-            found, count = np.unique(tokens(texts)[0], return_counts=True)
+        for words, _ in token_blocks(batch.column(0)):
+            found, count = np.unique(words, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(count)], names=["word", "count"])
 
 
@@ -81,8 +93,7 @@ def _count_pairs(shards: int):
     """Pairs of each slice by shard: first words with their numbers of pairs, then second words and counts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, texts in text_slices(batch.column(0), SLICE):
-                words, firsts = tokens(texts)
+            for words, firsts in token_blocks(batch.column(0)):
                 first = before(words, firsts)
                 keys = pair_keys(first, words)
                 order = np.argsort(keys)
@@ -185,7 +196,7 @@ def _write_words(folder: str):
 def train(texts: DataFrame, shards: int | None = None) -> Model:
     """Fit a model to all rows of ``texts`` (text)."""
     spark = texts.sparkSession
-    ship_package(spark)
+    prepare(spark)
     folder = run_folder(spark, "ngram-model")
     shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = texts.select("text")
@@ -251,7 +262,7 @@ def _score(model: Model, kept: list[str]):
         taken = np.array([0.0, *model.taken])
         floor = model.tokens + 0.1 * (model.distinct + 1)
         for batch in batches:
-            for row, end, texts in text_slices(batch.column(batch.num_columns - 1), SCORED):
+            for row, end, texts in text_slices(batch.column(batch.num_columns - 1)):
                 words, firsts = tokens(texts)
                 distinct, which = np.unique(words, return_inverse=True)
                 known = words_of.get(distinct)
@@ -279,7 +290,7 @@ def _score(model: Model, kept: list[str]):
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """``docs``: any columns and, last, ``text``. Returns the others and n_tokens, n_known (seen in training), n_repeats (same as the one before),
     base_score (log10 chance by smoothed token counts alone) and score (log10 chance by the model)."""
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     kept = docs.columns[:-1]
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields[:-1]), SCORES])
     return docs.mapInArrow(_score(model, kept), schema)

@@ -26,12 +26,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar.llm.ngram_model import shard_of
-from ledgerstar.llm.shared_files import map_array, write_array
+from ledgerstar.llm.shared_files import map_array, prepare, write_array
 from ledgerstar.llm.text_arrays import BYTE_VALUES, Texts, span_hashes, text_slices
-from ledgerstar.session import run_folder, ship_package
+from ledgerstar.session import run_folder
 
 LONGEST = 2000
-SLICE = 1 << 20
 FRAGMENT = np.dtype([("first", "<u4"), ("size", "<u4")])
 FILES = "shard long, keys string, places string, ids string"
 
@@ -91,7 +90,7 @@ def _distinct(cut: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen = np.zeros(0, np.uint64)
-            for _, _, texts in text_slices(_plain(batch.column(0)), SLICE):
+            for _, _, texts in text_slices(_plain(batch.column(0))):
                 data, starts, ends, hashes, _ = _fragments(texts, cut)
                 found, at = np.unique(hashes, return_index=True)
                 new = ~np.isin(found, seen, assume_unique=True)
@@ -154,7 +153,7 @@ def _apply(files: tuple, held, kept: list[str]):
         letters = np.frombuffer(b"".join(spelling), np.uint8)
         maps = {}
         for batch in batches:
-            for row, end, texts in text_slices(_plain(batch.column(batch.num_columns - 1)), SLICE):
+            for row, end, texts in text_slices(_plain(batch.column(batch.num_columns - 1))):
                 data, _, _, hashes, firsts = _fragments(texts, cut)
                 distinct, which = np.unique(hashes, return_inverse=True)
                 sizes, found = np.zeros(len(distinct), np.int64), []
@@ -196,7 +195,7 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
     """``docs``: any columns and, last, ``text``. Returns the others, ``ids``, and ``decodes``: whether
     decoding the ids gives the text back."""
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
     folder, pieces = run_folder(spark, "sentencepiece"), Pieces(model_path)
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shard = F.shiftrightunsigned(F.shiftrightunsigned("hash", 40) * shards, 24)

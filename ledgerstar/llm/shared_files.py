@@ -14,6 +14,11 @@ from urllib.parse import urlsplit
 
 import numpy as np
 from pyarrow import fs
+from pyspark.sql import SparkSession
+
+from ledgerstar.session import ship_package
+
+BATCH_ROWS = 2000
 
 
 def _located(uri: str) -> tuple[fs.FileSystem, str]:
@@ -62,3 +67,15 @@ def map_array(uri: str, dtype) -> np.ndarray:
             local.write(block)
         local.flush()
         return np.frombuffer(mmap.mmap(local.fileno(), 0, access=mmap.ACCESS_READ), dtype=dtype)
+
+
+def prepare(spark: SparkSession) -> None:
+    """Make this package importable on the executors, and keep Arrow batches small.
+
+    Batches are cut by rows, whatever their texts weigh, and both the JVM and the
+    Python worker hold a whole one; a smaller setting of the session stays.
+    """
+    ship_package(spark)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, str(BATCH_ROWS))

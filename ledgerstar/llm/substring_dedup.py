@@ -28,8 +28,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerstar.llm.shared_files import prepare
 from ledgerstar.llm.text_arrays import Texts, mix, ngrams, owners, span_hashes, text_slices
-from ledgerstar.session import run_folder, ship_package
+from ledgerstar.session import run_folder
 
 #: Longest symbols (in words) that a round still pairs. A boundary then depends on 8 words to either side at most.
 ROUNDS = (1, 2, 4)
@@ -157,7 +158,7 @@ def remove_repeats(docs: DataFrame, size: int = 50, with_text: bool = False) ->
     """``docs``: (doc_id, text). Returns per document doc_id, n_words, n_removed, kept_sha256 (of the
     kept words joined by blanks) and, if asked for, kept_text (null text: empty)."""
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
     folder = run_folder(spark, "substring-dedup")
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     known = docs.filter("doc_id is not null")

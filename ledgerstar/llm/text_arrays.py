@@ -43,7 +43,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """``BASE**i`` and its inverse modulo 2**64 for i in 0..n, grown by doubling and kept."""
     if len(_POWERS.get("up", ())) <= n:
         for name, base in (("up", BASE), ("down", pow(BASE, -1, 1 << 64))):
-            size = 1 << max(16, (n + 1).bit_length())
+            size = 1 << max(16, n.bit_length())
             out = np.ones(size, dtype=np.uint64)
             done = 1
             while done < size:

@@ -31,9 +31,9 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerstar.llm.shared_files import new_file, open_input, open_output
+from ledgerstar.llm.shared_files import new_file, open_input, open_output, prepare
 from ledgerstar.llm.text_arrays import BYTE_VALUES, SPACE, Texts, span_hashes, text_slices
-from ledgerstar.session import run_folder, ship_package
+from ledgerstar.session import run_folder
 
 MAGIC = b"IDPLANE1"
 BLOCK_IDS = 1 << 18
@@ -209,7 +209,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int = 0, lev
     """``docs``: (doc_id, text). Writes id files below the shared folder, ascending by doc id over
     all files, and returns one row per file with ``start``, the number of ids in the files before it."""
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
     folder = run_folder(spark, "token-ids")
     with open(tokenizer_path, encoding="utf-8") as f:
         tokenizer_json = f.read()

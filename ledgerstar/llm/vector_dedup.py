@@ -27,8 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerstar.llm.shared_files import prepare
 from ledgerstar.operators.graph import edge_components
-from ledgerstar.session import ship_package
 
 TILE = 1024
 #: Standard errors of the estimate that a pair may be off before it is dropped unseen.
@@ -134,7 +134,7 @@ def vector_groups(vectors: DataFrame, threshold: float = 0.95, miss: float = 1e-
     """``vectors``: (vec_id, embedding). Returns per vector vec_id, n_links (other vectors with at least
     that cosine), component_id (smallest id reachable by links) and kept (whether it is that one)."""
     spark = vectors.sparkSession
-    ship_package(spark)
+    prepare(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).filter("vec_id is not null").distinct()
     usual = vectors.groupBy(F.size("embedding").alias("n")).count().filter("n > 0").orderBy(F.desc("count"), "n").first()

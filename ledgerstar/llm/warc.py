@@ -27,8 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerstar.llm.shared_files import new_file, open_input, open_output
-from ledgerstar.session import run_folder, ship_package
+from ledgerstar.llm.shared_files import new_file, open_input, open_output, prepare
+from ledgerstar.session import run_folder
 
 VERSION = b"WARC/1.1\r\n"
 MEMBER = b"\x1f\x8b\x08"
@@ -85,7 +85,7 @@ def write_archives(pages: DataFrame, min_revisit_bytes: int = 0, level: int = 1)
     """``pages``: (page_id, url, html). Writes archives below the shared folder and returns one
     row per file: path, bytes, records. Equal payloads shorter than ``min_revisit_bytes`` are all stored."""
     spark = pages.sparkSession
-    ship_package(spark)
+    prepare(spark)
     folder = run_folder(spark, "warc")
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     seen = pages.select("page_id", F.sha1(F.col("html").cast("binary")).alias("sha"),
@@ -252,5 +252,5 @@ def archive_gaps(files: DataFrame) -> DataFrame:
 
 
 def _spread(files: DataFrame) -> DataFrame:
-    ship_package(files.sparkSession)
+    prepare(files.sparkSession)
     return files.select("path").repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), "path")
