@@ -24,6 +24,7 @@ import json
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -60,9 +61,9 @@ class PieceEncoder:
         size = np.fromiter(map(len, found), np.int64, len(found))
         first = len(self.ids) + np.cumsum(size) - size
         self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32, int(size.sum()))])
-        keys, first, size = (np.concatenate(x) for x in ((self.keys, hashes), (self.first, first), (self.size, size)))
-        order = np.argsort(keys)
-        self.keys, self.first, self.size = keys[order], first[order], size[order]
+        place = np.searchsorted(self.keys, hashes)
+        self.keys, self.first, self.size = (np.insert(a, place, b) for a, b in (
+            (self.keys, hashes), (self.first, first), (self.size, size)))
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after the other, and the number of ids of each text."""
@@ -79,7 +80,9 @@ class PieceEncoder:
         distinct, sample, which = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.keys) > KEPT_PIECES:
             self.clear()
-        new = ~np.isin(distinct, self.keys, assume_unique=True)
+        place = np.searchsorted(self.keys, distinct)
+        new = place == len(self.keys)
+        new[~new] = self.keys[place[~new]] != distinct[~new]
         if new.any():
             raw = data.tobytes()
             at = sample[new]
@@ -109,6 +112,12 @@ class PieceEncoder:
                     yield self.encode(one)
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> PieceEncoder:
+    """One encoder for a worker's tasks, so that pieces learned in one serve the next."""
+    return PieceEncoder(tokenizer_json)
+
+
 class PlaneWriter:
     """Writes one file of ids block by block."""
 
@@ -190,7 +199,7 @@ def _write_part(folder: str, tokenizer_json: str, end_id: int, level: int):
             if not batch.num_rows:
                 continue
             if writer is None:
-                encoder, uri = PieceEncoder(tokenizer_json), new_file(folder, ".ids")
+                encoder, uri = _encoder(tokenizer_json), new_file(folder, ".ids")
                 writer = PlaneWriter(uri, level)
             docs.append(batch.column(0).fill_null(-1 << 63).to_numpy(zero_copy_only=False))
             for ids, counts in encoder.encode_rows(batch.column(1)):
