@@ -25,6 +25,12 @@ def kpi_monthly(spark: SparkSession, source_dir: str, year: int | None = None,
     return kpis.kpi_monthly(_sales(spark, source_dir), year, category)
 
 
+def kpi_monthly_filtered(spark: SparkSession, source_dir: str, year: str | None = None,
+                         category: str | None = None) -> DataFrame:
+    """Monthly sales for every choice of the dashboard's year and category filters."""
+    return kpis.kpi_monthly_filtered(_sales(spark, source_dir), year, category)
+
+
 def kpi_category(spark: SparkSession, source_dir: str, year: int | None = None,
                  category: str | None = None) -> DataFrame:
     """Sales by category, largest revenue first."""

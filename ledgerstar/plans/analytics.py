@@ -24,6 +24,7 @@ DISTINCT_RSD = 0.01          # HyperLogLog++ relative standard deviation
 QUANTILE_ACCURACY = 10_000   # rank error at most n / accuracy
 RFM_AS_OF = dt.date(2027, 1, 1)
 MIN_PAIR_ORDERS = 20
+PART = 256
 MIN_PHONE_DIGITS = 9
 
 
@@ -105,9 +106,14 @@ def product_pair_counts(sales: DataFrame, min_orders: int = MIN_PAIR_ORDERS) ->
     per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_with"))
     frequent = per_product.filter(F.col("_with") >= min_orders)
     items = baskets.join(frequent.select("product_id"), "product_id", "left_semi")
-    a = items.select("order_id", F.col("product_id").alias("product_a"))
-    b = items.select("order_id", F.col("product_id").alias("product_b"))
-    pairs = (a.join(b, "order_id").filter(F.col("product_a") < F.col("product_b"))
+    # A large order's pairs are spread over parts by their first product, PART products to each.
+    parts = items.groupBy("order_id").agg(F.ceil(F.count("*") / PART).alias("_parts"))
+    items = items.join(parts, "order_id")
+    a = items.select("order_id", F.col("product_id").alias("product_a"),
+                     F.pmod(F.xxhash64("product_id"), "_parts").alias("_part"))
+    b = items.select("order_id", F.col("product_id").alias("product_b"),
+                     F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1)).alias("_part"))
+    pairs = (a.join(b, ["order_id", "_part"]).filter(F.col("product_a") < F.col("product_b"))
               .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
               .filter(F.col("orders") >= min_orders))
     with_a = frequent.select(F.col("product_id").alias("product_a"), F.col("_with"))

@@ -17,6 +17,9 @@ from ledgerstar.functions.dates import is_weekend, month_name
 WEEKEND_LABEL = "Fin de Semana"
 WORKDAY_LABEL = "Día Laboral"
 TOP_K = 10
+# The filters' entries for "no filter".
+ALL_YEARS = "Todos"
+ALL_CATEGORIES = "Todas"
 
 
 def sales_slice(sales: DataFrame, year: int | None = None, category: str | None = None) -> DataFrame:
@@ -68,6 +71,30 @@ def kpi_monthly(sales: DataFrame, year: int | None = None, category: str | None
                .orderBy("year", "month"))
 
 
+def kpi_monthly_filtered(sales: DataFrame, year: str | None = None, category: str | None = None) -> DataFrame:
+    """Monthly sales for every choice of the year and category filters, "all" included.
+
+    ``year`` and ``category`` keep one choice each. Lines are summed once per month and
+    category; every sum then counts towards the four choices that let it pass.
+    """
+    chosen = sales_slice(sales, None if year in (None, ALL_YEARS) else int(year),
+                         None if category in (None, ALL_CATEGORIES) else category)
+    sums = (chosen.groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month"), "category")
+                  .agg(F.count("*").alias("_n"), F.sum("total_price").alias("_revenue"), F.sum("quantity").alias("_units"),
+                       F.first(month_name("order_date")).alias("month_name")))
+    seen = (sums.withColumn("year_filter", F.explode(F.array(F.lit(ALL_YEARS), F.col("year").cast("string"))))
+                .withColumn("category_filter", F.explode(F.array(F.lit(ALL_CATEGORIES), F.col("category")))))
+    for column, choice in (("year_filter", year), ("category_filter", category)):
+        if choice is not None:
+            seen = seen.filter(F.col(column) == F.lit(choice))
+    revenue = F.sum("_revenue").cast("decimal(22,2)")
+    return (seen.groupBy("year_filter", "category_filter", "year", "month", "month_name")
+                .agg(F.sum("_n").cast("bigint").alias("lines"), revenue.alias("revenue"),
+                     (revenue / F.sum("_n").cast("decimal(14,0)")).cast("decimal(16,6)").alias("avg_line_total"),
+                     F.sum("_units").cast("bigint").alias("units"))
+                .withColumn("label", F.concat_ws(" ", "month_name", F.col("year").cast("string"))))
+
+
 def kpi_category(sales: DataFrame, year: int | None = None, category: str | None = None) -> DataFrame:
     s = sales_slice(sales, year, category)
     return (s.groupBy("category")

@@ -22,6 +22,18 @@ SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTE
        strftime(min(order_date), '%B') || ' ' || CAST(year(min(order_date)) AS VARCHAR) AS label
 FROM fact_sales GROUP BY 1, 2 ORDER BY 1, 2""")
 
+KPI_MONTHLY_FILTERED_SQL = _select("""
+SELECT y.choice AS year_filter, c.choice AS category_filter, CAST(year(order_date) AS INTEGER) AS year,
+       CAST(month(order_date) AS INTEGER) AS month, strftime(min(order_date), '%B') AS month_name, count(*) AS lines,
+       CAST(sum(total_price) AS DECIMAL(22,2)) AS revenue, CAST(avg(total_price) AS DECIMAL(16,6)) AS avg_line_total,
+       CAST(sum(quantity) AS BIGINT) AS units, strftime(min(order_date), '%B %Y') AS label
+FROM fact_sales
+JOIN (SELECT 'Todos' AS choice UNION ALL SELECT CAST(range AS VARCHAR) FROM range(2023, 2027)) y
+  ON y.choice IN ('Todos', CAST(year(order_date) AS VARCHAR))
+JOIN (SELECT 'Todas' AS choice UNION ALL SELECT category_name FROM dim_category) c ON c.choice IN ('Todas', category)
+WHERE (y.choice = 'Todos' OR y.choice = CAST(year(order_date) AS VARCHAR)) AND (c.choice = 'Todas' OR c.choice = category)
+GROUP BY 1, 2, 3, 4""")
+
 KPI_CATEGORY_SQL = _select("""
 SELECT category, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units,
        CAST(sum(total_price) AS DECIMAL(22,2)) AS revenue, CAST(avg(unit_price) AS DECIMAL(16,6)) AS avg_unit_price
