@@ -53,4 +53,4 @@ def price_change_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def cancellation_risk_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Open orders scored by their modelled chance of cancellation."""
     state = workspace(spark, source_dir).state
-    return risk.cancellation_risk_scores(state.fact_orders, state.fact_order_lines)
+    return risk.cancellation_risk_scores(state.fact_orders, state.fact_order_lines, state.order_status_log)

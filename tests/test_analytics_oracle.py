@@ -61,8 +61,11 @@ def test_risk_model_beats_the_base_rate_on_held_out_orders(spark, sf001):
     from ledgerstar.jobs.workspace import workspace
     from ledgerstar.plans import risk
     state = workspace(spark, sf001).state
-    feats = risk.order_features(state.fact_orders, state.fact_order_lines).filter(F.col("label").isNotNull())
-    train, test = feats.randomSplit([0.8, 0.2], seed=7)
+    feats = risk.order_features(state.fact_orders, state.fact_order_lines, state.order_status_log).filter(
+        F.col("label").isNotNull())
+    # Whole orders are held out, with every status they were seen in.
+    held_out = F.pmod(F.xxhash64("order_id"), F.lit(5)) == 0
+    train, test = feats.filter(~held_out), feats.filter(held_out)
     model = risk.train(train)
     base = train.agg(F.avg("label")).first()[0]
     scored = risk.predict(model, test)
@@ -71,6 +74,7 @@ def test_risk_model_beats_the_base_rate_on_held_out_orders(spark, sf001):
                  + (1 - F.col("label")) * F.log(F.greatest(1 - F.col("cancel_risk"), F.lit(eps)))))
     model_loss = scored.agg(ll).first()[0]
     base_loss = test.agg(F.avg(-(F.col("label") * math.log(base) + (1 - F.col("label")) * math.log(1 - base)))).first()[0]
-    assert model_loss < 0.995 * base_loss
+    assert model_loss < 0.95 * base_loss
     open_scores = analytics.cancellation_risk_scores(spark, sf001)
+    assert open_scores.count() == state.fact_orders.filter(~F.col("status_id").isin(risk.CANCELLED, risk.DELIVERED)).count()
     assert open_scores.filter((F.col("cancel_risk") < 0) | (F.col("cancel_risk") > 1)).count() == 0
