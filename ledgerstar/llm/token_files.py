@@ -1,8 +1,8 @@
 """Token ids in compressed binary files: byte-plane shuffled, zstandard-compressed, indexed by block.
 
 Texts are encoded with a tokenizer file. A text is first cut where the
-tokenizer's own splitting always cuts (before the last blank ahead of a word),
-equal pieces are found by hash, each distinct piece is encoded once by the
+tokenizer's own splitting always cuts (before the last blank ahead of a word, and
+between an ASCII letter and the digit or sign after it), equal pieces are found by hash, each distinct piece is encoded once by the
 tokenizers library, and the ids are put together again with numpy.
 
 A file holds the documents of one range of ids in ascending order. Ids are
@@ -25,6 +25,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +41,9 @@ MAGIC = b"IDPLANE1"
 BLOCK_IDS = 1 << 18
 KEPT_PIECES = 1_000_000
 #: White space beyond ASCII, and separators that some engines count as white space: such texts are encoded whole.
-RARE_SPACE = re.compile(b"[\x1c-\x1f]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
+RARE_SPACE = re.compile(b"\x1c|\x1d|\x1e|\x1f|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
+LETTER = np.array([chr(i).isascii() and chr(i).isalpha() for i in range(256)])
+SIGN = np.array([0x20 < i < 0x7F and not chr(i).isalpha() for i in range(256)])
 
 
 class PieceEncoder:
@@ -60,7 +63,7 @@ class PieceEncoder:
         found = [x.ids for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
         size = np.fromiter(map(len, found), np.int64, len(found))
         first = len(self.ids) + np.cumsum(size) - size
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32, int(size.sum()))])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(size.sum()))])
         place = np.searchsorted(self.keys, hashes)
         self.keys, self.first, self.size = (np.insert(a, place, b) for a, b in (
             (self.keys, hashes), (self.first, first), (self.size, size)))
@@ -72,7 +75,7 @@ class PieceEncoder:
         ahead = np.zeros(len(data), dtype=bool)
         ahead[:-1] = blank[:-1] & ~blank[1:]
         cut = ahead.copy()
-        cut[1:] |= ahead[:-1] & (data[:-1] != 0x20)
+        cut[1:] |= (ahead[:-1] & (data[:-1] != 0x20)) | (LETTER[data[:-1]] & SIGN[data[1:]])
         cut[offsets[:-1][offsets[:-1] < len(data)]] = True
         starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], len(data))
