@@ -13,6 +13,10 @@ boundary in its interior; equal windows have equal keys. Keys shared by several
 reveal candidates, and only their windows are compared exactly, by a hash of the
 whole window. A window inside one long run has no boundary and is its own key.
 
+A passage that very many documents share gives keys with a large part of all rows. A
+sketch over all keys finds these few; their rows are summed up before they are
+exchanged, and their windows are compared in parts, then among the first of each part.
+
 Null or blank texts have no words. Repeated rows of one document id are treated
 as that document; where their texts differ, a word goes if its place is covered in either.
 An empty table gives an empty result. Rows with a null doc id are kept whole.
@@ -36,6 +40,8 @@ from ledgerstar.session import run_folder
 ROUNDS = (1, 2, 4)
 REACH = 1 + sum(ROUNDS)
 LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
+#: Keys with more than one row in so many are frequent, so there are fewer of them than this.
+FREQUENT = 1000
 
 
 def symbol_boundaries(words: np.ndarray, owner: np.ndarray) -> np.ndarray:
@@ -97,7 +103,17 @@ def _key_rows(size: int):
     return run
 
 
-def _window_rows(size: int):
+def frequent_keys(rows: DataFrame) -> list[int]:
+    """Keys with more than one in ``FREQUENT`` of all rows, by a sketch; a missed or added one changes no result."""
+    top, total = rows.agg(F.expr(f"approx_top_k(key, {FREQUENT}, {50 * FREQUENT})"), F.count("*")).first()
+    return [r["item"] for r in top or () if r["count"] * FREQUENT > total]
+
+
+def _window_rows(size: int, frequent: list[int]):
+    """One row for each different window of a document: where it starts first, as ``-1 - place`` if
+    its key is frequent, and where it starts again."""
+    frequent = np.array(frequent, np.int64).view(np.uint64)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, wanted = batch.column(0).to_numpy(zero_copy_only=False), batch.column(2)
@@ -111,10 +127,19 @@ def _window_rows(size: int):
                 shared = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64) ^ np.repeat(
                     salt, lists.value_lengths().to_numpy(zero_copy_only=False))
                 hit = np.isin(keys ^ salt[owner], shared)
-                at, owner = at[hit], owner[hit]
+                at, owner, hashes, keys = at[hit], owner[hit], hashes[hit], keys[hit]
+                at = (at - firsts[owner]).astype(np.int32)
+                own = hashes ^ salt[owner]
+                order = np.argsort(own, kind="stable")
+                new = np.ones(len(order), dtype=bool)
+                new[1:] = own[order[1:]] != own[order[:-1]]
+                one, times = order[new], np.diff(np.append(np.flatnonzero(new), len(order)))
+                again = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(times - 1)), pa.int32()), pa.array(at[order[~new]]),
+                                                 mask=pa.array(times == 1))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[hit].view(np.int64)), pa.array(ids[row:end][owner]),
-                     pa.array((at - firsts[owner]).astype(np.int32))], names=["hash", "doc_id", "at"])
+                    [pa.array(hashes[one].view(np.int64)), pa.array(ids[row:end][owner[one]]),
+                     pa.array(np.where(np.isin(keys[one], frequent), -1 - at[one], at[one])), again],
+                    names=["hash", "doc_id", "at", "again"])
     return run
 
 
@@ -162,17 +187,30 @@ def remove_repeats(docs: DataFrame, size: int = 50, with_text: bool = False) ->
     folder = run_folder(spark, "substring-dedup")
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     known = docs.filter("doc_id is not null")
-    by_key, by_hash = Window.partitionBy("key"), Window.partitionBy("hash")
-    shared = (known.mapInArrow(_key_rows(size), "key long, doc_id long")
-                   .withColumn("low", F.min("doc_id").over(by_key)).withColumn("high", F.max("doc_id").over(by_key))
-                   .filter("low <> high").groupBy("doc_id").agg(F.collect_set("key").alias("keys")))
-    shared.write.parquet(f"{folder}/shared")
+    known.mapInArrow(_key_rows(size), "key long, doc_id long").write.parquet(f"{folder}/keys")
+    keys = spark.read.schema("key long, doc_id long").parquet(f"{folder}/keys")
+    by_key = Window.partitionBy("key")
+    low, high = F.min("doc_id"), F.max("doc_id")
+    frequent = frequent_keys(keys)
+    often = keys.filter(F.col("key").isin(frequent))
+    often_shared = often.groupBy("key").agg(low.alias("low"), high.alias("high")).filter("low <> high").select("key")
+    shared = (keys.filter(~F.col("key").isin(frequent)).withColumn("low", low.over(by_key)).withColumn("high", high.over(by_key))
+                  .filter("low <> high").select("key", "doc_id")
+                  # Fewer rows than FREQUENT.
+                  .unionByName(often.join(F.broadcast(often_shared), "key")))
+    shared.groupBy("doc_id").agg(F.collect_set("key").alias("keys")).write.parquet(f"{folder}/shared")
     shared = spark.read.schema("doc_id long, keys array<long>").parquet(f"{folder}/shared")
     # Both joins read one exchange of the texts.
-    repeats = (docs.join(shared.hint("merge"), "doc_id").select("doc_id", "text", "keys")
-                   .mapInArrow(_window_rows(size), "hash long, doc_id long, at int")
-                   .withColumn("low", F.min("doc_id").over(by_hash)).filter("low < doc_id")
-                   .groupBy("doc_id").agg(F.collect_list("at").alias("starts")))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    part = F.when(F.col("at") < 0, F.pmod(F.xxhash64("doc_id"), F.lit(parts))).otherwise(0)
+    windows = (docs.join(shared.hint("merge"), "doc_id").select("doc_id", "text", "keys")
+                   .mapInArrow(_window_rows(size, frequent), "hash long, doc_id long, at int, again array<int>")
+                   .withColumn("low", low.over(Window.partitionBy("hash", part))))
+    # The first document of each part is left to compare with those of the other parts.
+    firsts = windows.filter("at < 0 and low = doc_id").withColumn("low", low.over(Window.partitionBy("hash")))
+    repeats = (windows.unionByName(firsts).filter("low < doc_id").groupBy("doc_id")
+                      .agg(F.concat(F.collect_list(F.when(F.col("at") < 0, -1 - F.col("at")).otherwise(F.col("at"))),
+                                    F.flatten(F.collect_list("again"))).alias("starts")))
     schema = "doc_id long, n_words long, n_removed long, kept_sha256 string" + (", kept_text string" if with_text else "")
     return (docs.join(repeats.hint("merge"), "doc_id", "left").select("doc_id", "text", "starts")
                 .mapInArrow(_result_rows(size, with_text), schema))

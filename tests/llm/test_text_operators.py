@@ -62,7 +62,12 @@ def test_ngram_join(spark, docs, monkeypatch, notable):
     assert got == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
-def test_substring_dedup(docs):
+@pytest.mark.parametrize("frequent", [1000, 1])
+def test_substring_dedup(spark, docs, monkeypatch, frequent):
+    monkeypatch.setattr(substring_dedup, "FREQUENT", frequent)  # at 1 no key counts as frequent
+    passage = " ".join(f"p{i}" for i in range(55))
+    common = [(500 + i, f"before{i} {passage} after{i} " + "left right " * (40 * (i % 3)), "", 0) for i in range(60)]
+    docs = docs.union(spark.createDataFrame(common, DOCS))
     words = {i: t.encode().split() for i, t in texts_of(docs).items()}
     first = {}
     for i in sorted(words):
