@@ -69,6 +69,25 @@ def test_nightly_run_ends_where_the_full_load_ends(spark, sf001):
         assert steps[("read", e)] == steps[("valid", e)] + steps[("quarantined", e)]
 
 
+def test_nightly_runs_keep_rejected_lines_with_their_reasons(spark, sf0001, tmp_path):
+    from ledgerstar.plans.nightly import SnapshotStore
+    ws = workspace(spark, sf0001)
+    store = SnapshotStore(spark, str(tmp_path / "nights"))
+    assert store.quarantined("order_lines") is None
+    lines = ws.landing.entity_rows("order_lines").filter("quantity in ('', '0')")
+    night = lines.join(ws.batch_input().runs, "batch_id").agg(F.min("batch_id")).first()[0]
+    counts = {r["entity"]: r["rows"] for r in store.run(ws.landing, night)[1].filter("step = 'quarantined'").collect()}
+    for entity in ("orders", "order_lines"):
+        assert store.quarantined(entity).count() == counts[entity]
+    kept = store.quarantined("order_lines")
+    assert counts["order_lines"] > 0 and kept.filter("size(reasons) = 0").count() == 0
+    # Another run's lines count once that run is recorded.
+    kept.write.parquet(str(tmp_path / "nights/run-0/quarantine/order_lines"))
+    assert store.quarantined("order_lines").count() == counts["order_lines"]
+    kept.write.json(str(tmp_path / "nights/run-0/_COMMITTED"))
+    assert store.quarantined("order_lines").count() == 2 * counts["order_lines"]
+
+
 def test_run_store_appends_only_new_rows_and_ignores_unrecorded_runs(spark, sf001, tmp_path):
     from ledgerstar.plans.warehouse import WarehouseStore
     ws = workspace(spark, sf001)
