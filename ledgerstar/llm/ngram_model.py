@@ -253,47 +253,76 @@ class Arrays:
         return out
 
 
+class TokenPairs:
+    """Tokens of some texts with their pairs' keys, sorted once for all models that are asked."""
+
+    def __init__(self, words: np.ndarray, firsts: np.ndarray):
+        self.heads = firsts[:-1]
+        self.distinct, self.which = np.unique(words, return_inverse=True)
+        self.first = before(words, firsts)
+        self.keys = pair_keys(self.first, words)
+        self.order = np.argsort(self.keys)
+
+
+class Chances:
+    """Looks up how likely a model takes tokens to be."""
+
+    def __init__(self, model: Model):
+        self.model, self.words, self.pairs = model, Arrays(model.words, WORD), Arrays(model.pairs, "<u4")
+        self.taken = np.array([0.0, *model.taken])
+
+    def get(self, tokens: TokenPairs) -> tuple[np.ndarray, np.ndarray]:
+        """How often training saw each token, and the log10 chance of each after the one before it."""
+        known = self.words.get(tokens.distinct)
+        count = np.empty(len(tokens.keys))
+        count[tokens.order] = self.pairs.get(tokens.keys[tokens.order])
+        total, spare = known["total"][tokens.which], known["spare"][tokens.which]
+        total, spare = np.append(0, total[:-1]).astype(float), np.append(0, spare[:-1]).astype(float)
+        total[tokens.heads], spare[tokens.heads] = self.model.begin
+        spare[total == 0] = 1.0
+        seen = count - self.taken[np.minimum(count, 3).astype(np.int64)]
+        lower = np.where(known["count"] > 0, known["follows"], self.model.unseen).astype(float)
+        chance = np.log10(np.where(total > 0, seen / np.maximum(total, 1), 0) + spare * lower[tokens.which])
+        return known["count"][tokens.which], chance
+
+    def alone(self, distinct: np.ndarray, unseen: float) -> np.ndarray:
+        """The chance of sorted tokens after any other, by how many different ones they follow; ``unseen`` is what a new token gets."""
+        known = self.words.get(distinct)
+        return np.where(known["count"] > 0, known["follows"] - self.model.unseen + unseen, unseen).astype(float)
+
+
 SCORES = "n_tokens long, n_known long, n_repeats long, base_score double, score double"
 
 
-def _score(model: Model, kept: list[str]):
+def _score(model: Model, kept: list[str], other: Model | None, share: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words_of, pairs_of = Arrays(model.words, WORD), Arrays(model.pairs, "<u4")
-        taken = np.array([0.0, *model.taken])
+        chances, others = Chances(model), other and Chances(other)
         floor = model.tokens + 0.1 * (model.distinct + 1)
         for batch in batches:
             for row, end, texts in text_slices(batch.column(batch.num_columns - 1)):
                 words, firsts = tokens(texts)
-                distinct, which = np.unique(words, return_inverse=True)
-                known = words_of.get(distinct)
-                first = before(words, firsts)
-                keys = pair_keys(first, words)
-                order = np.argsort(keys)
-                count = np.empty(len(keys))
-                count[order] = pairs_of.get(keys[order])
-                total, spare = known["total"][which], known["spare"][which]
-                total, spare = np.append(0, total[:-1]).astype(float), np.append(0, spare[:-1]).astype(float)
-                total[firsts[:-1]], spare[firsts[:-1]] = model.begin
-                spare[total == 0] = 1.0
-                seen = count - taken[np.minimum(count, 3).astype(np.int64)]
-                lower = np.where(known["count"] > 0, known["follows"], model.unseen).astype(float)
-                chance = np.log10(np.where(total > 0, seen / np.maximum(total, 1), 0) + spare * lower[which])
-                base = np.log10((known["count"] + 0.1) / floor)[which]
-                sums = [np.add.reduceat(x, firsts[:-1]) for x in (
-                    (known["count"] > 0)[which].astype(np.int64), (words == first).astype(np.int64), base, chance)]
+                pairs = TokenPairs(words, firsts)
+                count, chance = chances.get(pairs)
+                columns = [(count > 0).astype(np.int64), (words == pairs.first).astype(np.int64), np.log10((count + 0.1) / floor), chance]
+                if others:
+                    gain = others.alone(pairs.distinct, 0.0) / chances.alone(pairs.distinct, model.unseen)
+                    columns.append(np.log10(1 - share + share * gain)[pairs.which])
+                sums = [np.add.reduceat(x, firsts[:-1]) for x in columns]
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(i).slice(row, end - row) for i in range(len(kept))), pa.array(np.diff(firsts)), *map(pa.array, sums)],
-                    names=[*kept, "n_tokens", "n_known", "n_repeats", "base_score", "score"])
+                    names=[*kept, "n_tokens", "n_known", "n_repeats", "base_score", "score", *["leaning"] * bool(others)])
     return run
 
 
-def score(docs: DataFrame, model: Model) -> DataFrame:
+def score(docs: DataFrame, model: Model, other: Model | None = None, share: float = 0.005) -> DataFrame:
     """``docs``: any columns and, last, ``text``. Returns the others and n_tokens, n_known (seen in training), n_repeats (same as the one before),
-    base_score (log10 chance by smoothed token counts alone) and score (log10 chance by the model)."""
+    base_score (log10 chance by smoothed token counts alone) and score (log10 chance by the model). With ``other``, also leaning:
+    how much likelier (log10) the text is if ``share`` of its tokens come from the other model. It compares words alone, by how many
+    different ones they follow, so a copy of one training text doesn't count as alike; tokens new to the other model speak against it."""
     prepare(docs.sparkSession)
     kept = docs.columns[:-1]
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields[:-1]), SCORES])
-    return docs.mapInArrow(_score(model, kept), schema)
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields[:-1]), SCORES, *["leaning double"] * bool(other)])
+    return docs.mapInArrow(_score(model, kept, other, share), schema)
 
 
 def held_out_scores(docs: DataFrame) -> DataFrame:

@@ -8,6 +8,10 @@ beyond its language's outer quantiles on either side is rejected: junk and
 foreign matter are too surprising, copied text is too predictable. Words said over and
 over are odd to the model only once, so their share has a limit of the same kind.
 
+Toxic documents are mostly ordinary prose, which perplexity doesn't tell apart. A second
+model is trained on documents labelled toxic, and a document is rejected if a few
+of its words coming from there explain it better than they do nearly all clean texts.
+
 Null and blank texts have one token, the end, and are judged like others. A
 language without enough trusted documents takes the limits of all of them. Repeated rows
 are judged alike. With no trusted documents at all, nothing is rejected.
@@ -29,17 +33,20 @@ SETTLED = 150
 def judge(docs: DataFrame, labels: DataFrame, outside: float = 0.001, sample: int = SAMPLE) -> DataFrame:
     """``docs``: (doc_id, text, lang); ``labels``: (doc_id, quality, toxic). Returns per document doc_id, lang,
     n_tokens, perplexity and keep; ``outside`` is the share of clean texts beyond each limit."""
-    trusted = (labels.filter("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id").distinct()
-                     .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-                     .withColumn("fit", F.xxhash64("doc_id", F.lit(1)) % 2 == 0))
-    # At most ``sample`` ids, so they can go to every task.
-    docs = docs.select("doc_id", "lang", "text").join(F.broadcast(trusted), "doc_id", "left")
-    model = train(docs.filter("fit").select("text"))
+    marked = labels.groupBy("doc_id").agg(F.max(F.coalesce("toxic", F.lit(0)) == 1).alias("toxic"), F.max(F.col("quality") == 1).alias("good"))
+    some = lambda rows: rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select("doc_id", "toxic")
+    used = some(marked.filter("good and not toxic")).union(some(marked.filter("toxic")))
+    # At most twice ``sample`` ids, so they can go to every task.
+    docs = docs.select("doc_id", "lang", "text").join(F.broadcast(used), "doc_id", "left").withColumn(
+        "fit", ~F.col("toxic") & (F.xxhash64("doc_id", F.lit(1)) % 2 == 0))
+    model, foul = train(docs.filter("fit").select("text")), train(docs.filter("toxic").select("text"))
     surprise = -F.col("score") / F.col("n_tokens")
     again = F.col("n_repeats") / F.col("n_tokens")
-    clean = score(docs.filter("not fit").select("lang", "text"), model).select(
-        "lang", "n_tokens", surprise.alias("surprise"), again.alias("again"))
+    clean = score(docs.filter("not toxic and not fit").select("lang", "text"), model, foul).select(
+        "lang", "n_tokens", surprise.alias("surprise"), again.alias("again"), "leaning")
     clean = clean.checkpoint()
+    # A text that is no likelier with words of toxic ones is never taken for toxic.
+    foulest = max(0.0, clean.agg(F.percentile("leaning", F.lit(1 - outside))).first()[0] or 0.0)
     everyone = clean.withColumn("lang", F.lit(None).cast("string")).unionByName(clean.filter("lang is not null"))
     middles = everyone.groupBy("lang").agg(F.percentile("surprise", F.lit(0.5)).alias("middle"), F.count("*").alias("n"))
     middles = middles.filter((F.col("n") >= ENOUGH) | F.col("lang").isNull())
@@ -50,14 +57,16 @@ def judge(docs: DataFrame, labels: DataFrame, outside: float = 0.001, sample: in
                                                 F.percentile(repeats, F.lit(1 - outside)).alias("most")))
     # One row per language that has enough trusted documents.
     by_language = {r["of"]: (r["middle"], *r["range"], r["most"]) for r in limits.collect()}
-    scored = score(docs.select("doc_id", "lang", "text"), model).withColumn("surprise", surprise).withColumn("again", again)
+    scored = score(docs.select("doc_id", "lang", "text"), model, foul).withColumn("surprise", surprise).withColumn("again", again)
     if not by_language:
-        return scored.select("doc_id", "lang", "n_tokens", F.pow(F.lit(10.0), "surprise").alias("perplexity"), F.lit(True).alias("keep"))
+        return scored.select("doc_id", "lang", "n_tokens", F.pow(F.lit(10.0), "surprise").alias("perplexity"),
+                             (F.col("leaning") <= foulest).alias("keep"))
     rows = [(k, *map(float, v)) for k, v in by_language.items()]
     table = docs.sparkSession.createDataFrame(rows, "of string, middle double, low double, high double, most double")
     fallback = by_language.get(None, (0.0, float("-inf"), float("inf"), float("inf")))
     own = [F.coalesce(c, F.lit(float(v))).alias(c) for c, v in zip(("middle", "low", "high", "most"), fallback)]
     return (scored.join(F.broadcast(table.filter("of is not null")), F.col("lang") == F.col("of"), "left")
-                  .select("doc_id", "lang", "n_tokens", "surprise", "again", *own)
+                  .select("doc_id", "lang", "n_tokens", "surprise", "again", "leaning", *own)
                   .select("doc_id", "lang", "n_tokens", F.pow(F.lit(10.0), "surprise").alias("perplexity"),
-                          (strays.between(F.col("low"), F.col("high")) & (repeats <= F.col("most"))).alias("keep")))
+                          (strays.between(F.col("low"), F.col("high")) & (repeats <= F.col("most"))
+                           & (F.col("leaning") <= foulest)).alias("keep")))

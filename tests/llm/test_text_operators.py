@@ -158,6 +158,21 @@ def test_quality_rejects_junk_and_keeps_clean_text(spark):
     assert not any(keep[i] for i, *_ in junk) and sum(keep[i] for i, *_ in clean) > 880
 
 
+def test_quality_rejects_toxic_prose(spark):
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(400)]
+    texts = [rng.choices(words, k=150) for _ in range(1200)]
+    # Invented stand-ins for insults: three in each toxic text, which is ordinary prose otherwise.
+    for text in texts[800:]:
+        for k in rng.sample(range(150), 3):
+            text[k] = f"insult{rng.randrange(8)}"
+    docs = spark.createDataFrame([(i, " ".join(t), "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1, int(i >= 800)) for i in range(1200) if i % 4], "doc_id long, quality int, toxic int")
+    keep = {r["doc_id"]: r["keep"] for r in quality.judge(docs, labels).collect()}
+    unlabelled = range(0, 1200, 4)
+    assert sum(keep[i] for i in unlabelled if i >= 800) <= 2 and sum(keep[i] for i in unlabelled if i < 800) >= 195
+
+
 def test_empty_tables(spark, docs):
     none = docs.filter("false")
     path = os.environ["TOKENIZER_DIR"]
