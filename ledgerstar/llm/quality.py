@@ -1,9 +1,9 @@
 """Quality classifier: perplexity under a language model of trusted text, with limits for each language.
 
-Trusted documents are those labelled good and not toxic. A bounded sample of
-them is halved: one half trains an interpolated modified Kneser-Ney model, whose
-sorted count shards are joined with every document's n-grams; the other half
-shows how far clean texts stray from their language's middle. A document
+Trusted documents are those labelled good and not toxic. At most half of each
+language's, and a bounded number, train an interpolated modified Kneser-Ney model, whose
+sorted count shards are joined with every document's n-grams; all the others
+show how far clean texts stray from their language's middle. A document
 beyond its language's outer quantiles on either side is rejected: junk and
 foreign matter are too surprising, copied text is too predictable. Words said over and
 over are odd to the model only once, so their share has a limit of the same kind.
@@ -12,9 +12,11 @@ Toxic documents are mostly ordinary prose, which perplexity doesn't tell apart.
 model is trained on documents labelled toxic, and a document is rejected if a few
 of its words coming from there explain it better than they do nearly all clean texts.
 
-Null and blank texts have one token, the end, and are judged like others. A
-language without enough trusted documents takes the limits of all of them. Repeated rows
-are judged alike. With no trusted documents at all, nothing is rejected.
+Outer quantiles can't be read from few texts, so a language with few keeps its own middle,
+but takes all languages' range around their middles where that is wider. Null and
+blank texts have one token, the end, and are judged like others. Documents without a language
+are held against the trusted documents of all. Repeated rows are judged alike. Where
+no trusted text of a language is left to compare with, its documents are kept.
 """
 
 from __future__ import annotations
@@ -23,50 +25,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar.llm.ngram_model import score, train
+from ledgerstar.session import run_folder
 
-#: Trusted documents used at most, and the fewest from which a language gets limits of its own.
-SAMPLE, ENOUGH = 20_000, 200
+#: Documents of each language that either model is trained on at most, more or less.
+SAMPLE = 10_000
 #: Tokens beyond which a longer text does not stray less.
 SETTLED = 150
+#: Quantiles are found to one in so many rows.
+FINE = 100_000
 
 
 def judge(docs: DataFrame, labels: DataFrame, outside: float = 0.001, sample: int = SAMPLE) -> DataFrame:
     """``docs``: (doc_id, text, lang); ``labels``: (doc_id, quality, toxic). Returns per document doc_id, lang,
     n_tokens, perplexity and keep; ``outside`` is the share of clean texts beyond each limit."""
+    spark = docs.sparkSession
     marked = labels.groupBy("doc_id").agg(F.max(F.coalesce("toxic", F.lit(0)) == 1).alias("toxic"), F.max(F.col("quality") == 1).alias("good"))
-    some = lambda rows: rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select("doc_id", "toxic")
-    used = some(marked.filter("good and not toxic")).union(some(marked.filter("toxic")))
-    # At most twice ``sample`` ids, so they can go to every task.
-    docs = docs.select("doc_id", "lang", "text").join(F.broadcast(used), "doc_id", "left").withColumn(
-        "fit", ~F.col("toxic") & (F.xxhash64("doc_id", F.lit(1)) % 2 == 0))
-    model, foul = train(docs.filter("fit").select("text")), train(docs.filter("toxic").select("text"))
-    surprise = -F.col("score") / F.col("n_tokens")
-    again = F.col("n_repeats") / F.col("n_tokens")
-    clean = score(docs.filter("not toxic and not fit").select("lang", "text"), model, foul).select(
-        "lang", "n_tokens", surprise.alias("surprise"), again.alias("again"), "leaning")
-    clean = clean.checkpoint()
-    # A text that is no likelier with words of toxic ones is never taken for toxic.
-    foulest = max(0.0, clean.agg(F.percentile("leaning", F.lit(1 - outside))).first()[0] or 0.0)
-    everyone = clean.withColumn("lang", F.lit(None).cast("string")).unionByName(clean.filter("lang is not null"))
-    middles = everyone.groupBy("lang").agg(F.percentile("surprise", F.lit(0.5)).alias("middle"), F.count("*").alias("n"))
-    middles = middles.filter((F.col("n") >= ENOUGH) | F.col("lang").isNull())
+    marked = docs.select("doc_id", "lang").join(marked.filter("good or toxic"), "doc_id").groupBy("doc_id", "toxic").agg(F.min("lang").alias("lang")).checkpoint()
+    # One row per language and label.
+    sizes = marked.groupBy(F.col("lang").alias("of"), F.col("toxic").alias("foul")).count()
+    share = F.least(F.when(F.col("toxic"), 1.0).otherwise(0.5), sample / F.col("count"))
+    marked = marked.join(F.broadcast(sizes), F.col("lang").eqNullSafe(F.col("of")) & (F.col("toxic") == F.col("foul"))).select(
+        "doc_id", "toxic", (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 20)) < share * (1 << 20)).alias("fit"))
+    # Some ``sample`` ids of each language and label, so they can go to every task.
+    docs = docs.select("doc_id", "lang", "text").join(F.broadcast(marked.filter("fit").select("doc_id", "toxic")), "doc_id", "left")
+    model, foul = train(docs.filter("not toxic").select("text")), train(docs.filter("toxic").select("text"))
+
+    scored = score(docs.select("doc_id", "lang", F.coalesce(~F.col("toxic"), F.lit(False)).alias("learned"), "text"), model, foul).select(
+        "doc_id", "lang", "learned", "n_tokens", (-F.col("score") / F.col("n_tokens")).alias("surprise"),
+        (F.col("n_repeats") / F.col("n_tokens")).alias("again"), "leaning")
+    scored.write.parquet(folder := run_folder(spark, "quality-scores"))
+    scored = spark.read.schema(scored.schema).parquet(folder)
+
     weight = F.sqrt(F.least("n_tokens", F.lit(SETTLED)))
     strays, repeats = (F.col("surprise") - F.col("middle")) * weight, F.col("again") * weight
-    limits = (everyone.join(F.broadcast(middles.withColumnRenamed("lang", "of")), F.col("lang").eqNullSafe(F.col("of")))
-                      .groupBy("of", "middle").agg(F.percentile(strays, F.array(F.lit(outside), F.lit(1 - outside))).alias("range"),
-                                                F.percentile(repeats, F.lit(1 - outside)).alias("most")))
-    # One row per language that has enough trusted documents.
-    by_language = {r["of"]: (r["middle"], *r["range"], r["most"]) for r in limits.collect()}
-    scored = score(docs.select("doc_id", "lang", "text"), model, foul).withColumn("surprise", surprise).withColumn("again", again)
-    if not by_language:
-        return scored.select("doc_id", "lang", "n_tokens", F.pow(F.lit(10.0), "surprise").alias("perplexity"),
-                             (F.col("leaning") <= foulest).alias("keep"))
-    rows = [(k, *map(float, v)) for k, v in by_language.items()]
-    table = docs.sparkSession.createDataFrame(rows, "of string, middle double, low double, high double, most double")
-    fallback = by_language.get(None, (0.0, float("-inf"), float("inf"), float("inf")))
-    own = [F.coalesce(c, F.lit(float(v))).alias(c) for c, v in zip(("middle", "low", "high", "most"), fallback)]
-    return (scored.join(F.broadcast(table.filter("of is not null")), F.col("lang") == F.col("of"), "left")
-                  .select("doc_id", "lang", "n_tokens", "surprise", "again", "leaning", *own)
-                  .select("doc_id", "lang", "n_tokens", F.pow(F.lit(10.0), "surprise").alias("perplexity"),
-                          (strays.between(F.col("low"), F.col("high")) & (repeats <= F.col("most"))
-                           & (F.col("leaning") <= foulest)).alias("keep")))
+    clean = scored.join(marked.filter("not toxic and not fit").select("doc_id"), "doc_id", "left_semi").drop("doc_id")
+    everyone = clean.withColumn("lang", F.lit(None).cast("string")).unionByName(clean.filter("lang is not null"))
+    middles = everyone.groupBy(F.col("lang").alias("of")).agg(F.percentile_approx("surprise", 0.5, FINE).alias("middle"))
+    around = everyone.join(F.broadcast(middles), F.col("lang").eqNullSafe(F.col("of")))
+    ends = [F.percentile_approx(strays, outside, FINE), *(F.percentile_approx(c, 1 - outside, FINE) for c in (strays, repeats, F.col("leaning")))]
+    # One row per language that has trusted documents.
+    own = around.groupBy("of", "middle").agg(F.count("*"), *ends).collect()
+    common = around.filter("of is not null").agg(*ends).first()
+    rows = []
+    for language, middle, n, low, *high in own:
+        if n * outside < 1 and common[0] is not None:
+            # The middle of few texts is itself uncertain.
+            doubt = (1 + 2 / n) ** 0.5
+            low, high = min(low, common[0] * doubt), [max(high[0], common[1] * doubt), *map(max, high[1:], common[2:])]
+        # A text that is no likelier with words of toxic ones is never taken for toxic.
+        rows.append((language, middle, low, *high[:2], max(0.0, high[2])))
+    limits = spark.createDataFrame(rows, "of string, middle double, low double, high double, most double, foulest double")
+    # The model's own training texts are predictable for that reason alone.
+    within = (F.col("learned") | (strays >= F.col("low"))) & (strays <= F.col("high")) & (repeats <= F.col("most")) & (F.col("leaning") <= F.col("foulest"))
+    return scored.join(F.broadcast(limits), F.col("lang").eqNullSafe(F.col("of")), "left").select(
+        "doc_id", "lang", "n_tokens", F.pow(F.lit(10.0), "surprise").alias("perplexity"), F.coalesce(within, F.lit(True)).alias("keep"))

@@ -173,6 +173,19 @@ def test_quality_rejects_toxic_prose(spark):
     assert sum(keep[i] for i in unlabelled if i >= 800) <= 2 and sum(keep[i] for i in unlabelled if i < 800) >= 195
 
 
+def test_quality_keeps_clean_text_of_rare_languages(spark):
+    rng = random.Random(4)
+    said = lambda mark, kinds: " ".join(f"{mark}{min(rng.randrange(kinds), rng.randrange(kinds))}" for _ in range(80))
+    clean = [(i, said("a", 50), "common") for i in range(2000)] + [(3000 + i, said("b", 300), "rare") for i in range(60)]
+    junk = [(4000 + i, " ".join(f"#{rng.random()}" for _ in range(80)), "rare") for i in range(20)]
+    alone = [(5000 + i, said("c", 300), "unlabelled") for i in range(20)]
+    docs = spark.createDataFrame([*clean, *junk, *alone], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1, 0) for i, *_ in clean if i < 1900 or 3000 <= i < 3020], "doc_id long, quality int, toxic int")
+    keep = {r["doc_id"]: r["keep"] for r in quality.judge(docs, labels).collect()}
+    assert sum(keep[3000 + i] for i in range(60)) >= 58 and all(keep[i] for i, *_ in alone)
+    assert not any(keep[i] for i, *_ in junk)
+
+
 def test_empty_tables(spark, docs):
     none = docs.filter("false")
     path = os.environ["TOKENIZER_DIR"]
