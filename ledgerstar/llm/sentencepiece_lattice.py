@@ -12,12 +12,14 @@ to put the ids of whole texts together. Characters outside the vocabulary become
 byte pieces. Decoding joins the pieces' bytes and drops the leading blank.
 
 Null texts count as empty and have no ids. Repeated rows are encoded alike. An empty
-table gives an empty result. More than ``LONGEST`` bytes without a cut are encoded in parts.
+table gives an empty result. A fragment of more than ``LONGEST`` bytes has no lattice, whose fold takes
+time with the square of its length: the same merges are applied to it from a heap.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +47,8 @@ class Pieces:
         self.plain = {model.id_to_piece(i).replace("▁", " "): i for i in every
                       if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))}
         self.costs = {piece: -model.get_score(i) for piece, i in self.plain.items()}
+        order = {cost: rank for rank, cost in enumerate(sorted(set(self.costs.values())))}
+        self.ranks = {piece: order[cost] for piece, cost in self.costs.items()}
         self.bytes = [b""] * len(every)
         for piece, i in self.plain.items():
             self.bytes[i] = piece.encode()
@@ -71,14 +75,6 @@ def _fragments(texts: Texts, cut: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     begin[offsets[:-1][offsets[:-1] < len(data)]] = True
     starts = np.flatnonzero(begin)
     ends = np.append(starts[1:], len(data))[:len(starts)]
-    long = np.flatnonzero(ends - starts > LONGEST)
-    if len(long):
-        more = []
-        for a, b in zip(starts[long], ends[long]):
-            places = np.arange(a, b)[(data[a:b] & 0xC0) != 0x80]
-            more.append(places[LONGEST // 4::LONGEST // 4])
-        starts = np.union1d(starts, np.concatenate(more))
-        ends = np.append(starts[1:], len(data))
     return data, starts, ends, span_hashes(BYTE_VALUES[data], starts, ends), np.searchsorted(starts, offsets)
 
 
@@ -103,13 +99,56 @@ def _distinct(cut: np.ndarray):
     return run
 
 
+def merge(text: str, pieces: Pieces) -> list[int]:
+    """The ids of a text of any length: the best-scored piece that two neighbours make is joined first, the leftmost of equals."""
+    n, ranks = len(text), pieces.ranks
+    # Where the part that starts at a character ends, 0 if none does, and where the part before it starts.
+    ends, previous = list(range(1, n + 1)), list(range(-1, n - 1))
+
+    def joined(start: int) -> int | None:
+        """Rank and place of the piece that the part at ``start`` makes with the next one, as one number."""
+        middle = ends[start]
+        rank = ranks.get(text[start:ends[middle]]) if middle < n else None
+        return None if rank is None else rank * n + start
+
+    heap = [x for x in map(joined, range(n)) if x is not None]
+    heapify(heap)
+    while heap:
+        best = heappop(heap)
+        start = best % n
+        # Parts may have changed since the entry was made.
+        if not ends[start] or joined(start) != best:
+            continue
+        middle = ends[start]
+        ends[start], ends[middle] = ends[middle], 0
+        if ends[start] < n:
+            previous[ends[start]] = start
+        for place in (previous[start], start):
+            if place >= 0 and (x := joined(place)) is not None:
+                heappush(heap, x)
+    ids, start = [], 0
+    while start < n:
+        part = text[start:ends[start]]
+        if part in pieces.plain:
+            ids.append(pieces.plain[part])
+        elif pieces.first_byte is None:
+            ids.append(pieces.unknown)
+        else:
+            ids.extend(pieces.first_byte + b for b in part.encode())
+        start = ends[start]
+    return ids
+
+
 def encode_fragments(fragments: DataFrame, pieces: Pieces) -> DataFrame:
-    """``fragments``: (hash, fragment), distinct. Adds ``ids``, found on each fragment's lattice."""
+    """``fragments``: (hash, fragment), distinct. Returns hash, ``ids``, found on each fragment's lattice, and ``long``,
+    the fragments that are too long for one and have no ids yet."""
     spark = fragments.sparkSession
     table = spark.createDataFrame([(p, i, pieces.costs[p]) for p, i in pieces.plain.items()], "piece string, id int, cost double")
     longest = max(map(len, pieces.plain), default=1)
-    edges = (fragments.select("hash", "fragment", F.explode(F.expr("sequence(1, length(fragment))")).alias("start"))
-                      .select("*", F.explode(F.expr(f"sequence(start + 1, least(length(fragment) + 1, start + {longest}))")).alias("end"))
+    # A long fragment only keeps its row, with the edge of its first character.
+    long = f"octet_length(fragment) > {LONGEST}"
+    edges = (fragments.select("hash", "fragment", F.explode(F.expr(f"sequence(1, if({long}, 1, length(fragment)))")).alias("start"))
+                      .select("*", F.explode(F.expr(f"sequence(start + 1, if({long}, 2, least(length(fragment) + 1, start + {longest})))")).alias("end"))
                       .select("*", F.expr("substring(fragment, start, end - start)").alias("piece"))
                       # The vocabulary is a file's content, some tens of thousands of short strings.
                       .join(F.broadcast(table), "piece", "left").filter("id is not null or end = start + 1"))
@@ -129,11 +168,14 @@ def encode_fragments(fragments: DataFrame, pieces: Pieces) -> DataFrame:
         spelled = (f"transform(sequence(1, octet_length(substring(fragment, i + 1, 1))), k -> {pieces.first_byte} + "
                    "cast(conv(substring(hex(substring(fragment, i + 1, 1)), 2 * k - 1, 2), 16, 10) as int))")
     return folded.select("hash", F.expr(f"""flatten(transform(parts, (p, i) -> case when p.end = 0 then cast(array() as array<int>)
-        when p.id is not null then array(p.id) else {spelled} end))""").alias("ids"))
+        when p.id is not null then array(p.id) else {spelled} end))""").alias("ids"), F.expr(f"if({long}, fragment, null)").alias("long"))
 
 
-def _write_shard(folder: str):
+def _write_shard(folder: str, pieces):
     def run(table: pa.Table) -> pa.Table:
+        if table.column("long").null_count < len(table):
+            ids = [i if text is None else merge(text, pieces.value) for i, text in zip(table.column("ids").to_pylist(), table.column("long").to_pylist())]
+            table = table.set_column(table.column_names.index("ids"), "ids", pa.array(ids, pa.list_(pa.int32())))
         keys = table.column("hash").to_numpy().view(np.uint64)
         order = np.argsort(keys)
         lists = table.column("ids").combine_chunks().take(pa.array(order))
@@ -202,7 +244,7 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
     fragments = docs.select("text").mapInArrow(_distinct(pieces.cut), "hash long, fragment string").groupBy("hash").agg(
         F.first("fragment").alias("fragment"))
     encoded = encode_fragments(fragments, pieces).withColumn("shard", shard)
-    encoded.groupBy("shard").applyInArrow(_write_shard(folder), FILES).write.parquet(f"{folder}/files")
+    encoded.groupBy("shard").applyInArrow(_write_shard(folder, spark.sparkContext.broadcast(pieces)), FILES).write.parquet(f"{folder}/files")
     by_shard = {r["shard"]: (r["keys"], r["places"], r["ids"]) for r in spark.read.schema(FILES).parquet(f"{folder}/files").collect()}
     files = tuple(by_shard.get(i) for i in range(shards))
     held, kept = spark.sparkContext.broadcast((pieces.cut, pieces.bytes)), docs.columns[:-1]

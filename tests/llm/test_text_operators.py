@@ -113,8 +113,10 @@ def test_token_files_round_trip(docs):
 def test_sentencepiece_ids_equal_the_library(docs):
     from sentencepiece import SentencePieceProcessor
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    model, texts = SentencePieceProcessor(model_file=path), texts_of(docs.filter("doc_id < 119"))
-    encoded = sentencepiece_lattice.encode(docs.filter("doc_id < 119").select("doc_id", "text"), path)
+    long = ["-" * 5000, "=" * 2001 + " end", " " * 3001 + "x", "".join(random.Random(6).choices("abcdefghij", k=9000)), "é執🙂" * 900]
+    docs = docs.select("doc_id", "text").union(docs.sparkSession.createDataFrame([(900 + i, t) for i, t in enumerate(long)], "doc_id long, text string"))
+    model, texts = SentencePieceProcessor(model_file=path), texts_of(docs)
+    encoded = sentencepiece_lattice.encode(docs, path)
     got = sentencepiece_lattice.decode(encoded, path).collect()
     assert {r["doc_id"]: r["ids"] for r in got} == {i: model.encode(t) for i, t in texts.items()}
     assert {r["doc_id"]: r["text"] for r in got} == texts and all(r["decodes"] for r in got)
