@@ -87,13 +87,13 @@ def write_archives(pages: DataFrame, min_revisit_bytes: int = 0, level: int = 1)
     spark = pages.sparkSession
     prepare(spark)
     folder = run_folder(spark, "warc")
-    pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
-    seen = pages.select("page_id", F.sha1(F.col("html").cast("binary")).alias("sha"),
-                        F.octet_length("html").alias("size"))
+    pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn("sha", F.sha1(F.col("html").cast("binary")))
+    seen = pages.select("page_id", "sha", F.octet_length("html").alias("size"))
     kept = seen.filter(F.col("size") >= min_revisit_bytes).groupBy("sha").agg(
         F.max("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    again = seen.join(kept, "sha").filter(F.col("page_id") < F.col("refers_to")).select("page_id", "refers_to").distinct()
-    rows = pages.join(again, "page_id", "left").select("page_id", "url", "html", "refers_to")
+    again = seen.join(kept, "sha").filter(F.col("page_id") < F.col("refers_to")).select("page_id", "sha", "refers_to").distinct()
+    # An id may come with several payloads, of which only some have copies.
+    rows = pages.join(again, ["page_id", "sha"], "left").select("page_id", "url", "html", "refers_to")
     made = rows.mapInArrow(_write_part(folder, level), "path string, bytes long, records long")
     made.write.parquet(f"{folder}/files")
     return spark.read.schema("path string, bytes long, records long").parquet(f"{folder}/files")

@@ -58,6 +58,13 @@ def test_archives_round_trip(spark):
     assert warc.archive_gaps(files).count() == 0
 
 
+def test_every_payload_of_a_repeated_page_is_stored(spark):
+    rows = [(1, "u", "copied"), (1, "u", "only here"), (2, "v", "copied")]
+    files = warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    got = sorted((r["page_id"], r["payload_bytes"], r["record_type"]) for r in warc.read_archives(files).collect())
+    assert got == [(1, 6, "revisit"), (1, 9, "response"), (2, 6, "response")]
+
+
 def test_salvage_recovers_the_records_after_damage():
     import gzip
     records = [warc._record(i, "u", b"payload %d" % i * 50, None) for i in range(6)]
