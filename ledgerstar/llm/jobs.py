@@ -16,6 +16,7 @@ from ledgerstar.llm.ngram_model import held_out_scores
 from ledgerstar.llm.quality import judge
 from ledgerstar.llm.sentencepiece_lattice import encode
 from ledgerstar.llm.substring_dedup import remove_repeats
+from ledgerstar.llm.suffix_dedup import remove_repeated_bytes
 from ledgerstar.llm.token_files import token_file_digest, write_token_files
 from ledgerstar.llm.vector_dedup import vector_groups
 from ledgerstar.llm.warc import read_archives, write_archives
@@ -39,6 +40,11 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     return remove_repeats(table(spark, source_dir, "documents"))
 
 
+def repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each document keeps when 100-byte strings that also start earlier are removed."""
+    return remove_repeated_bytes(table(spark, source_dir, "documents"))
+
+
 def embedding_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate groups of embeddings by cosine."""
     return vector_groups(table(spark, source_dir, "embeddings"))

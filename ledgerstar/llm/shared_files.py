@@ -10,10 +10,13 @@ from __future__ import annotations
 import mmap
 import tempfile
 import uuid
+from collections.abc import Iterator
 from urllib.parse import urlsplit
 
 import numpy as np
+import pyarrow as pa
 from pyarrow import fs
+from pyarrow.parquet import ParquetFile
 from pyspark.sql import SparkSession
 
 from ledgerstar.session import ship_package
@@ -42,6 +45,14 @@ def open_input(uri: str):
     return system.open_input_file(path)
 
 
+def stream_rows(folder: str, rows: int) -> Iterator[pa.RecordBatch]:
+    """The rows of a Parquet folder that a finished job wrote, so many at a time."""
+    system, path = _located(folder)
+    for name in sorted(f.path for f in system.get_file_info(fs.FileSelector(path)) if f.path.endswith(".parquet")):
+        with system.open_input_file(name) as file:
+            yield from ParquetFile(file).iter_batches(rows)
+
+
 def write_array(folder: str, array: np.ndarray) -> str:
     """Write the array's bytes to a new file and return its name."""
     uri = new_file(folder, ".bin")

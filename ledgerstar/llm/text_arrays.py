@@ -55,9 +55,19 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hash of ``values[start:end]`` for every span."""
-    up, down = _powers(len(values))
+    return spans_of(prefix_sums(values), starts, ends)
+
+
+def prefix_sums(values: np.ndarray) -> np.ndarray:
+    """What ``spans_of`` needs of the values, for hashing spans of them many times."""
     sums = np.zeros(len(values) + 1, dtype=np.uint64)
-    np.cumsum(values * up[:len(values)], out=sums[1:])
+    np.cumsum(values * _powers(len(values))[0][:len(values)], out=sums[1:])
+    return sums
+
+
+def spans_of(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of every span, from the values' prefix sums."""
+    down = _powers(len(sums) - 1)[1]
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
