@@ -253,11 +253,13 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 100, with_text: bool = Fa
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     part = F.when(F.col("often"), F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int")).otherwise(-1).alias("part")
     wanted = judged.filter("not again").groupBy("doc_id").agg(F.collect_list(F.struct("key", "at", "n", part)).alias("pieces"))
+    # Rows without a hash are spread by document.
+    alike = Window.partitionBy("hash", F.when(F.col("hash").isNull(), F.col("doc_id")))
     compared = (docs.join(wanted.hint("merge"), "doc_id").select("doc_id", "text", "pieces")
                     .mapInArrow(_piece_texts(size), "key long, part int, doc_id long, at int, text binary")
                     .repartition("key", "part").sortWithinPartitions("key")
                     .mapInArrow(_compare(size, chunk), "doc_id long, at int, n int, hash long")
-                    .withColumn("again", F.col("hash").isNull() | (place > F.min(place).over(Window.partitionBy("hash")))))
+                    .withColumn("again", F.col("hash").isNull() | (place > F.min(place).over(alike))))
     covered = (found.filter("again").select("doc_id", "at", "n")
                     .unionByName(judged.filter("again").select("doc_id", "at", "n"))
                     .unionByName(compared.filter("again").select("doc_id", "at", "n"))
