@@ -7,7 +7,7 @@ judged on the input, may overlap, and never cross documents.
 Sorting every suffix of a corpus would ship each text a hundred times over, so suffixes first meet in pieces.
 A string's key is the least hash of the grams within it; neighbouring strings mostly share theirs and form a
 piece. Equal strings have equal keys. Of equal pieces all but the first are covered as a whole. Only pieces that
-differ but share a key are fetched as text, and their suffixes are put in order by deep-shallow sorting:
+differ but share a key, or that may repeat within themselves, are fetched as text, and their suffixes are put in order by deep-shallow sorting:
 multikey quicksort for the first bytes, then blind tries for the groups that still agree.
 
 A key with very many pieces is sorted in parts, and the first string of each part is compared by its hash.
@@ -41,7 +41,7 @@ LONGEST = 1024
 CHUNK = 4 << 20
 SLICE = 1 << 18
 LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
-PIECES = "key long, whole long, doc_id long, at int, n int, again boolean"
+PIECES = "key long, whole long, doc_id long, at int, n int, inner boolean, again boolean"
 
 
 def _runs(*columns: np.ndarray) -> np.ndarray:
@@ -103,10 +103,11 @@ def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
 
 
 def pieces(texts: Texts, size: int) -> tuple[np.ndarray, ...]:
-    """Key, hash, text, first byte and number of strings of every piece."""
+    """Of every piece its key, hash, text, first byte and number of strings, and whether its key's gram
+    occurs in it more than once, without which no string can."""
     data, offsets = texts.data, texts.offsets
     gram = max(8, size // 24 * 8)
-    low = _gram_hashes(data, gram)
+    low = grams = _gram_hashes(data, gram)
     # Least value over the grams of each string, by doubling.
     reach, have = size - gram + 1, 1
     while have < reach and len(low):
@@ -124,7 +125,10 @@ def pieces(texts: Texts, size: int) -> tuple[np.ndarray, ...]:
     number = np.diff(np.append(first, len(at)))
     begin = at[first]
     whole = span_hashes(BYTE_VALUES[data], begin, begin + number + size - 1)
-    return keys[first], whole, owner[first], begin, number
+    places = np.arange(size - gram + 1)
+    head = begin + (grams[begin[:, None] + places] == keys[first, None]).argmax(axis=1)
+    tail = begin + number - 1 + size - gram - (grams[(begin + number - 1)[:, None] + places[::-1]] == keys[first, None]).argmax(axis=1)
+    return keys[first], whole, owner[first], begin, number, head != tail
 
 
 def _piece_rows(size: int):
@@ -132,7 +136,7 @@ def _piece_rows(size: int):
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for row, end, texts in text_slices(batch.column(1), SLICE):
-                keys, whole, owner, begin, number = pieces(texts, size)
+                keys, whole, owner, begin, number, inner = pieces(texts, size)
                 doc, at = ids[row:end][owner], begin - texts.offsets[owner]
                 # Pieces that are equal to an earlier one of the same slice need no further comparison.
                 order = np.lexsort((at, doc, whole))
@@ -142,7 +146,8 @@ def _piece_rows(size: int):
                 again[order] = (doc[order] != doc[lead]) | (at[order] != at[lead])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(doc), pa.array(at.astype(np.int32)),
-                     pa.array(number.astype(np.int32)), pa.array(again)], names=["key", "whole", "doc_id", "at", "n", "again"])
+                     pa.array(number.astype(np.int32)), pa.array(inner), pa.array(again)],
+                    names=["key", "whole", "doc_id", "at", "n", "inner", "again"])
     return run
 
 
@@ -244,7 +249,7 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 100, with_text: bool = Fa
     often = F.col("key").isin(frequent_keys(found))
     place, route = F.struct("doc_id", "at"), Window.partitionBy("route")
     judged = (found.filter("not again").withColumn("often", often).withColumn("route", F.when(F.col("often"), F.col("whole")).otherwise(F.col("key")))
-                   .withColumn("varied", F.col("often") | (F.min("whole").over(route) != F.max("whole").over(route)))
+                   .withColumn("varied", F.col("often") | F.col("inner") | (F.min("whole").over(route) != F.max("whole").over(route)))
                    .withColumn("again", place > F.min(place).over(Window.partitionBy("route", "whole")))
                    .filter("again or varied").select("key", "often", "doc_id", "at", "n", "again"))
     judged.write.parquet(f"{folder}/judged")

@@ -63,6 +63,15 @@ def test_repeated_bytes_equal_a_plain_search(spark, size, chunk):
     assert {tuple(r) for r in found} == _kept_bytes(docs, size)
 
 
+def test_rare_keys_and_repeats_within_a_text(spark):
+    """Enough different text that no key is frequent, beside texts that only repeat themselves."""
+    pick = random.Random(2)
+    own = [" ".join(str(pick.random()) for _ in range(300)) for _ in range(40)]
+    docs = list(enumerate([*own, own[3][:900] + own[5][700:2000], own[8][500:640], *((own[i][:40 + i] * 8) for i in range(20))]))
+    rows = spark.createDataFrame(docs, "doc_id long, text string")
+    assert {tuple(r) for r in remove_repeated_bytes(rows).collect()} == _kept_bytes(docs, 100)
+
+
 def test_a_row_without_id_keeps_its_bytes(spark):
     rows = spark.createDataFrame([(1, "b" * 150), (None, "b" * 150), (None, None)], "doc_id long, text string")
     assert {(r.doc_id, r.n_bytes, r.n_removed) for r in remove_repeated_bytes(rows).collect()} == {(1, 150, 149), (None, 150, 0), (None, 0, 0)}
