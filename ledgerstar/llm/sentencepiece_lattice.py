@@ -33,6 +33,7 @@ from ledgerstar.llm.text_arrays import BYTE_VALUES, Texts, span_hashes, text_sli
 from ledgerstar.session import run_folder
 
 LONGEST = 2000
+SLICE = 1 << 18
 FRAGMENT = np.dtype([("first", "<u4"), ("size", "<u4")])
 FILES = "shard long, keys string, places string, ids string"
 
@@ -46,9 +47,12 @@ class Pieces:
         every = range(model.vocab_size())
         self.plain = {model.id_to_piece(i).replace("▁", " "): i for i in every
                       if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))}
-        self.costs = {piece: -model.get_score(i) for piece, i in self.plain.items()}
-        order = {cost: rank for rank, cost in enumerate(sorted(set(self.costs.values())))}
-        self.ranks = {piece: order[cost] for piece, cost in self.costs.items()}
+        costs = {piece: -model.get_score(i) for piece, i in self.plain.items()}
+        # A byte-pair vocabulary scores its pieces by their rank, a unigram one by the logarithm of their chance.
+        if any(cost % 1 for cost in costs.values()):
+            raise ValueError("only byte-pair vocabularies can be merged; this file holds another kind")
+        order = {cost: rank for rank, cost in enumerate(sorted(set(costs.values())))}
+        self.ranks = {piece: order[cost] for piece, cost in costs.items()}
         self.bytes = [b""] * len(every)
         for piece, i in self.plain.items():
             self.bytes[i] = piece.encode()
@@ -86,7 +90,7 @@ def _distinct(cut: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen = np.zeros(0, np.uint64)
-            for _, _, texts in text_slices(_plain(batch.column(0))):
+            for _, _, texts in text_slices(_plain(batch.column(0)), SLICE):
                 data, starts, ends, hashes, _ = _fragments(texts, cut)
                 found, at = np.unique(hashes, return_index=True)
                 new = ~np.isin(found, seen, assume_unique=True)
@@ -141,34 +145,45 @@ def merge(text: str, pieces: Pieces) -> list[int]:
 
 def encode_fragments(fragments: DataFrame, pieces: Pieces) -> DataFrame:
     """``fragments``: (hash, fragment), distinct. Returns hash, ``ids``, found on each fragment's lattice, and ``long``,
-    the fragments that are too long for one and have no ids yet."""
+    the fragments that are too long for one and have no ids yet.
+
+    An edge is one number, so that edges sort by rank and start and texts stay out of the lattice: its rank (19 bits),
+    start and length (11 each), and its id or, with one more bit before it, the code point of an unknown character (21).
+    """
     spark = fragments.sparkSession
-    table = spark.createDataFrame([(p, i, pieces.costs[p]) for p, i in pieces.plain.items()], "piece string, id int, cost double")
+    table = spark.createDataFrame([(p, (pieces.ranks[p] << 44) + i) for p, i in pieces.plain.items()], "piece string, code long")
     longest = max(map(len, pieces.plain), default=1)
-    # A long fragment only keeps its row, with the edge of its first character.
     long = f"octet_length(fragment) > {LONGEST}"
-    edges = (fragments.select("hash", "fragment", F.explode(F.expr(f"sequence(1, if({long}, 1, length(fragment)))")).alias("start"))
-                      .select("*", F.explode(F.expr(f"sequence(start + 1, if({long}, 2, least(length(fragment) + 1, start + {longest})))")).alias("end"))
-                      .select("*", F.expr("substring(fragment, start, end - start)").alias("piece"))
+    edges = (fragments.filter(f"not ({long})").select("hash", "fragment", F.explode(F.expr("sequence(1, length(fragment))")).alias("start"))
+                      .select("*", F.explode(F.expr(f"sequence(1, least(length(fragment) + 1 - start, {longest}))")).alias("size"))
+                      .select("hash", "start", "size", F.expr("substring(fragment, start, size)").alias("piece"))
                       # The vocabulary is a file's content, some tens of thousands of short strings.
-                      .join(F.broadcast(table), "piece", "left").filter("id is not null or end = start + 1"))
-    lattice = edges.groupBy("hash", "fragment").agg(F.sort_array(F.collect_list(F.struct("cost", "start", "end", "id"))).alias("edges"))
-    # ``parts[i]``: end and id of the piece that starts at character i, end 0 where none does. A merge joins two neighbours.
-    folded = lattice.withColumn("parts", F.expr("""
+                      .join(F.broadcast(table), "piece", "left").filter("code is not null or size = 1")
+                      .select("hash", F.expr(f"shiftleft(cast(start as long), 33) + shiftleft(cast(size as long), 22) + coalesce(code, {1 << 21} + ascii(piece))").alias("edge")))
+    lattice = edges.groupBy("hash").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+    # ``parts[i]``: end and id of the piece that starts at character i, 0 where none does. A merge joins two neighbours.
+    start, size, code = "(shiftright(e, 33) & 2047)", "(shiftright(e, 22) & 2047)", f"(e & {(1 << 22) - 1})"
+    folded = lattice.withColumn("parts", F.expr(f"""
         aggregate(
-            filter(edges, e -> e.end > e.start + 1),
-            transform(array_sort(filter(edges, e -> e.end = e.start + 1), (a, b) -> a.start - b.start), e -> struct(e.end as end, e.id as id)),
-            (parts, e) -> if(parts[e.start - 1].end > 0 and parts[e.start - 1].end < e.end and parts[parts[e.start - 1].end - 1].end = e.end,
-                transform(parts, (p, i) -> case when i = e.start - 1 then struct(e.end as end, e.id as id)
-                                                when i = parts[e.start - 1].end - 1 then struct(0 as end, p.id as id) else p end),
+            transform(filter(edges, e -> {size} > 1), e -> named_struct('first', cast({start} - 1 as int), 'end', {start} + {size}, 'code', {code})),
+            transform(sort_array(transform(filter(edges, e -> {size} = 1), e -> e & {(1 << 44) - 1})), e -> shiftleft({start} + 1, 22) + {code}),
+            (parts, e) -> if(shiftright(parts[e.first], 22) > 0 and shiftright(parts[e.first], 22) < e.end
+                             and shiftright(parts[cast(shiftright(parts[e.first], 22) - 1 as int)], 22) = e.end,
+                transform(parts, (p, i) -> case when i = e.first then shiftleft(e.end, 22) + e.code
+                                                when i = shiftright(parts[e.first], 22) - 1 then 0L else p end),
                 parts))"""))
     if pieces.first_byte is None:
         spelled = f"array({pieces.unknown})"
     else:
-        spelled = (f"transform(sequence(1, octet_length(substring(fragment, i + 1, 1))), k -> {pieces.first_byte} + "
-                   "cast(conv(substring(hex(substring(fragment, i + 1, 1)), 2 * k - 1, 2), 16, 10) as int))")
-    return folded.select("hash", F.expr(f"""flatten(transform(parts, (p, i) -> case when p.end = 0 then cast(array() as array<int>)
-        when p.id is not null then array(p.id) else {spelled} end))""").alias("ids"), F.expr(f"if({long}, fragment, null)").alias("long"))
+        def low(shift: int) -> str:
+            return f"128 + (shiftright(c, {shift}) & 63)"
+        spelled = f"""transform(transform(array(cast(p & {(1 << 21) - 1} as int)), c -> case when c < 128 then array(c)
+            when c < 2048 then array(192 + shiftright(c, 6), {low(0)})
+            when c < 65536 then array(224 + shiftright(c, 12), {low(6)}, {low(0)})
+            else array(240 + shiftright(c, 18), {low(12)}, {low(6)}, {low(0)}) end)[0], b -> {pieces.first_byte} + b)"""
+    found = folded.select("hash", F.expr(f"""flatten(transform(parts, p -> case when p = 0 then cast(array() as array<int>)
+        when p & {1 << 21} = 0 then array(cast(p & {(1 << 21) - 1} as int)) else {spelled} end))""").alias("ids"), F.lit(None).cast("string").alias("long"))
+    return found.unionByName(fragments.filter(long).select("hash", F.lit(None).cast("array<int>").alias("ids"), F.col("fragment").alias("long")))
 
 
 def _write_shard(folder: str, pieces):
@@ -195,7 +210,7 @@ def _apply(files: tuple, held, kept: list[str]):
         letters = np.frombuffer(b"".join(spelling), np.uint8)
         maps = {}
         for batch in batches:
-            for row, end, texts in text_slices(_plain(batch.column(batch.num_columns - 1))):
+            for row, end, texts in text_slices(_plain(batch.column(batch.num_columns - 1)), SLICE):
                 data, _, _, hashes, firsts = _fragments(texts, cut)
                 distinct, which = np.unique(hashes, return_inverse=True)
                 sizes, found = np.zeros(len(distinct), np.int64), []
@@ -235,8 +250,8 @@ def _ranges(first: np.ndarray, size: np.ndarray) -> np.ndarray:
 
 def encode(docs: DataFrame, model_path: str) -> DataFrame:
     """``docs``: any columns and, last, ``text``. Returns the others, ``ids``, and ``decodes``: whether
-    decoding the ids gives the text back."""
-    spark = docs.sparkSession
+    decoding the ids gives the text back. Columns of ``docs`` with these two names are replaced."""
+    spark, docs = docs.sparkSession, docs.drop("ids", "decodes")
     prepare(spark)
     folder, pieces = run_folder(spark, "sentencepiece"), Pieces(model_path)
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))

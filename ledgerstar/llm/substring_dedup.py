@@ -174,20 +174,33 @@ def _result_rows(size: int, with_text: bool):
                     n, gone, joined, text = _kept(raw[at[i]:at[i + 1]], starts, size)
                     found.append((n, gone, hashlib.sha256(joined).hexdigest(), text.decode() if with_text else None))
                 columns = [pa.array(c, k) for c, k in zip(zip(*found), (pa.int64(), pa.int64(), pa.string(), pa.string()))]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row), *columns][:5 if with_text else 4],
-                                                 names=["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text"][:5 if with_text else 4])
+                carried = {batch.schema.names[i]: batch.column(i).slice(row, end - row) for i in range(3, batch.num_columns)}
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(row, end - row), *columns][:5 if with_text else 4] + list(carried.values()),
+                    names=["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text"][:5 if with_text else 4] + list(carried))
     return run
 
 
-def remove_repeats(docs: DataFrame, size: int = 50, with_text: bool = False) -> DataFrame:
+def without_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
+    """``docs``, row by row and with the same columns, but without the repeats in their texts; null texts stay null."""
+    # Numbered names can't clash with those of the result.
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    rest = F.struct(F.col("text").isNull().alias("none"), *(F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(others)))
+    found = remove_repeats(docs.select("doc_id", "text", rest.alias("rest")), size, with_text=True, carried=["rest"])
+    back = {"doc_id": F.col("doc_id"), "text": F.when(~F.col("rest.none"), F.col("kept_text")),
+            **{c: F.col(f"rest.c{i}") for i, c in enumerate(others)}}
+    return found.select(*(back[c].alias(c) for c in docs.columns))
+
+
+def remove_repeats(docs: DataFrame, size: int = 50, with_text: bool = False, carried: list[str] = ()) -> DataFrame:
     """``docs``: (doc_id, text). Returns per document doc_id, n_words, n_removed, kept_sha256 (of the
-    kept words joined by blanks) and, if asked for, kept_text (null text: empty)."""
+    kept words joined by blanks), if asked for, kept_text (null text: empty), and the ``carried`` columns."""
     spark = docs.sparkSession
     prepare(spark)
     folder = run_folder(spark, "substring-dedup")
-    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), *carried)
     known = docs.filter("doc_id is not null")
-    known.mapInArrow(_key_rows(size), "key long, doc_id long").write.parquet(f"{folder}/keys")
+    known.select("doc_id", "text").mapInArrow(_key_rows(size), "key long, doc_id long").write.parquet(f"{folder}/keys")
     keys = spark.read.schema("key long, doc_id long").parquet(f"{folder}/keys")
     by_key = Window.partitionBy("key")
     low, high = F.min("doc_id"), F.max("doc_id")
@@ -203,7 +216,7 @@ def remove_repeats(docs: DataFrame, size: int = 50, with_text: bool = False) ->
     # Both joins read one exchange of the texts.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     part = F.when(F.col("at") < 0, F.pmod(F.xxhash64("doc_id"), F.lit(parts))).otherwise(0)
-    windows = (docs.join(shared.hint("merge"), "doc_id").select("doc_id", "text", "keys")
+    windows = (docs.join(shared.hint("merge"), "doc_id").select("doc_id", "text", "keys", *carried)
                    .mapInArrow(_window_rows(size, frequent), "hash long, doc_id long, at int, again array<int>")
                    .withColumn("low", low.over(Window.partitionBy("hash", part))))
     # The first document of each part is left to compare with those of the other parts.
@@ -212,5 +225,6 @@ def remove_repeats(docs: DataFrame, size: int = 50, with_text: bool = False) ->
                       .agg(F.concat(F.collect_list(F.when(F.col("at") < 0, -1 - F.col("at")).otherwise(F.col("at"))),
                                     F.flatten(F.collect_list("again"))).alias("starts")))
     schema = "doc_id long, n_words long, n_removed long, kept_sha256 string" + (", kept_text string" if with_text else "")
-    return (docs.join(repeats.hint("merge"), "doc_id", "left").select("doc_id", "text", "starts")
+    schema += "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in carried)
+    return (docs.join(repeats.hint("merge"), "doc_id", "left").select("doc_id", "text", "starts", *carried)
                 .mapInArrow(_result_rows(size, with_text), schema))
