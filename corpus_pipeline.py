@@ -1,7 +1,9 @@
 """From raw documents to token ids: five stages, each written as Parquet before the next one reads it.
 
 A stage takes ``(spark, docs, source_dir)``; ``docs`` has the columns of the
-``documents`` table, and so has what each stage but the last returns.
+``documents`` table, and so has what each stage but the last returns. Rows keep their
+other columns whatever these are called. Null and empty texts pass all stages and have no
+ids in the end; repeated rows are judged alike and stay as many; an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from ledgerstar.llm.jobs import table, tokenizer_file
 from ledgerstar.llm.ngram_join import ngram_join
 from ledgerstar.llm.quality import judge
 from ledgerstar.llm.sentencepiece_lattice import encode
-from ledgerstar.llm.substring_dedup import remove_repeats
+from ledgerstar.llm.substring_dedup import without_repeats
 from ledgerstar.session import run_folder
 
 
@@ -33,13 +35,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """All documents, without the long passages that a document with a smaller id has too."""
-    cut = remove_repeats(docs, with_text=True).filter("n_removed > 0").select("doc_id", "kept_text")
-    text = F.coalesce("kept_text", "text")
-    changed = docs.join(cut, "doc_id", "left").withColumn("text", text)
-    if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.when(F.col("kept_text").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long")))
-    return changed.select(docs.columns)
+    """All documents, without the long passages that a document with a smaller id has too; ``n_chars`` follows."""
+    cut = without_repeats(docs)
+    return cut.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars")) if "n_chars" in docs.columns else cut
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
