@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstar.functions.text import clean_tag
 from ledgerstar.jobs.workspace import workspace
 from ledgerstar.plans import api as api_plan
 from ledgerstar.plans.batches import completed_runs
 from ledgerstar.plans.ingest import ENTITIES
+from ledgerstar.plans.landed import land_json
 from ledgerstar.session import checkpoint_root
 from ledgerstar.sinks import files
 from ledgerstar.sources.csv_folder import read_csv_folder, well_formed
@@ -28,24 +28,9 @@ def grouped_json_landing(spark: SparkSession, source_dir: str, root: str | None
     ws = workspace(spark, source_dir)
     root = root or landing_root(spark, "grouped_json_landing")
     latest = completed_runs(ws.landing.runs()).agg(F.max("batch_id")).first()[0]
-    version = files.new_version(root)
-    outputs = {}
-    for entity in ENTITIES:
-        lines = ws.ingest.valid(entity).filter(F.col("batch_id") == F.lit(latest))
-        outputs[entity] = lines.select(clean_tag("file_name").alias("group_name"), *PAYLOAD_COLUMNS[entity])
-    records = (api_plan.api_records(ws.landing.api_responses())
-               .filter(F.col("valid") & (F.col("batch_id") == F.lit(latest))))
-    outputs["api"] = records.select(clean_tag("endpoint").alias("group_name"), "id", "parent_id",
-                                    *api_plan.PAYLOAD_TEXT)
-    counted = None
-    for part, out in outputs.items():
-        folder = f"{version}/{part}"
-        out.write.option("ignoreNullFields", "false").partitionBy("group_name").json(folder)
-        back = spark.read.schema(out.schema).option("basePath", folder).json(folder)
-        g = files.group_counts(back, "group_name")
-        counted = g if counted is None else counted.unionByName(g)
-    files.publish(counted, version)
-    return counted
+    of_latest = F.col("batch_id") == F.lit(latest)
+    records = api_plan.api_records(ws.landing.api_responses()).filter(F.col("valid") & of_latest)
+    return land_json({e: ws.ingest.valid(e).filter(of_latest) for e in ENTITIES}, records, root)
 
 
 def csv_export(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:

@@ -7,6 +7,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# A union that claims its inputs' partitioning fails once adaptive execution has changed their number.
+PLAN_CONF = {"spark.sql.unionOutputPartitioning": "false"}
+
 # Settings every job relies on: UTC session time, ANSI casts, adaptive execution
 # (runtime broadcast choice, partition coalescing and skew-join splitting).
 DEFAULT_CONF = {
@@ -15,6 +18,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    **PLAN_CONF,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -35,6 +35,18 @@ def test_csv_folder_scan_tags_files_and_sets_bad_rows_aside(spark, tmp_path):
     assert read_csv_folder(spark, str(empty), ["id"]).count() == 0
 
 
+def test_csv_columns_are_found_by_name(spark, tmp_path):
+    # made-up deliveries: other order, other spelling, a column more and one less, an empty file
+    (tmp_path / "a.csv").write_text("name,id\nAna,1\n\"Luis\nM\",2\n", encoding="utf-8")
+    (tmp_path / "b.csv").write_text("ID,note,name\n3,x,\"\"\n4,,\n", encoding="utf-8")
+    (tmp_path / "c.csv").write_text("id\n5\n", encoding="utf-8")
+    (tmp_path / "d.csv").write_text("", encoding="utf-8")
+    (tmp_path / "e.csv").write_text("id,name\n", encoding="utf-8")
+    got = read_csv_folder(spark, str(tmp_path), ["id", "name"], aliases={"ID": "id"})
+    assert sorted(tuple(r) for r in well_formed(got).select("_source_file", "_line", "id", "name").collect()) == [
+        ("a.csv", 2, "1", "Ana"), ("a.csv", 3, "2", "Luis\nM"), ("b.csv", 2, "3", ""), ("b.csv", 3, "4", None), ("c.csv", 2, "5", None)]
+
+
 def test_empty_export_writes_nothing(spark, tmp_path):
     df = spark.createDataFrame([], "a string")
     assert files.write_csv(df, str(tmp_path / "none")) is None
