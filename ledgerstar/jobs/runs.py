@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerstar.jobs.ingest import api_lines
 from ledgerstar.jobs.workspace import workspace
 from ledgerstar.plans import dimensions as dims
 from ledgerstar.plans import api as api_plan
 from ledgerstar.plans import nightly
+from ledgerstar.plans.audit import nightly_audit
+from ledgerstar.plans.batches import completed_runs
+from ledgerstar.plans.ingest import ENTITIES, of_completed
 from ledgerstar.plans.nightly import SnapshotStore
 from ledgerstar.plans.normalized import normalize
 from ledgerstar.plans.warehouse import WarehouseStore, apply_and_commit, compare_states
@@ -52,6 +56,18 @@ def nightly_warehouse_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit
 
 
+def nightly_warehouse_run_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What every nightly run did: rows per batch, step and entity or table."""
+    ws = workspace(spark, source_dir)
+    lines = ws.ingest.ingest_report().select("batch_id", "entity", "valid").unionByName(api_lines(ws))
+    staged = {e: ws.staged(e) for e in ENTITIES}
+    responses = of_completed(ws.landing.api_responses(), ws.landing.runs())
+    records = api_plan.api_records(responses)
+    comments = api_plan.comment_loads(responses, api_plan.staged_comments(records, api_plan.posts_latest(records)))
+    model = normalize(*staged.values(), keep=nightly.writer(ws.fresh("audited-model")))
+    return nightly_audit(lines, staged, comments, model, ws.state, completed_runs(ws.landing.runs()))
+
+
 def latest_nightly(spark: SparkSession, source_dir: str) -> tuple["nightly.Snapshot", DataFrame]:
     """Record a snapshot of every batch but the latest, then run the latest
     batch as a nightly run; returns the recorded snapshot after it and the audit."""
@@ -64,7 +80,8 @@ def latest_nightly(spark: SparkSession, source_dir: str) -> tuple["nightly.Snaps
     staging = {e: nightly.retain(nightly.with_audit(getattr(earlier, e), e, 0, typed=True),
                                  earlier.runs.select("batch_id"), as_of)
                for e in ("customers", "products", "orders", "order_lines")}
-    records = api_plan.api_records(ws.landing.api_responses().filter(F.col("batch_id") < F.lit(last)))
+    responses = of_completed(ws.landing.api_responses(), ws.landing.runs())
+    records = api_plan.api_records(responses.filter(F.col("batch_id") < F.lit(last)))
     comments = api_plan.staged_comments(records, api_plan.posts_latest(records)).drop("has_post")
     model = normalize(earlier.customers, earlier.products, earlier.orders, earlier.order_lines,
                       keep=nightly.writer(ws.fresh("nightly-bootstrap")))

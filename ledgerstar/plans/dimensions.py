@@ -87,19 +87,24 @@ def customer_rows_by_batch(customers: DataFrame) -> DataFrame:
         clean_upper("segment", DEFAULT_SEGMENT).alias("segment"))
 
 
-def apply_dim_customer(current: DataFrame, customers: DataFrame, runs: DataFrame) -> DataFrame:
-    """Type 1 customer dimension with stable surrogate keys.
+def merge_customers(current: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Customers after the batches of ``customers``, still without keys, and every insert or overwrite on the way.
 
     Email and phone are compared ignoring case (the stored spelling stays);
-    the other values are already upper-cased. New customers are numbered by
-    (first batch, customer id) after the largest stored key.
+    the other values are already upper-cased.
     """
-    incoming = customer_rows_by_batch(customers)
     compare = [F.col("full_name"), F.lower("email"), F.lower("phone"), F.col("city"),
                F.col("country"), F.col("segment")]
     base = current.select("customer_id", *CUSTOMER_VALUES,
                           F.col("first_batch_id").alias("created_batch_id"), "updated_batch_id")
-    merged, _ = scd1_merge(base, incoming, "customer_id", CUSTOMER_VALUES, compare)
+    return scd1_merge(base, customer_rows_by_batch(customers), "customer_id", CUSTOMER_VALUES, compare)
+
+
+def apply_dim_customer(current: DataFrame, customers: DataFrame, runs: DataFrame) -> DataFrame:
+    """Type 1 customer dimension with stable surrogate keys: new customers are numbered
+    by (first batch, customer id) after the largest stored key.
+    """
+    merged, _ = merge_customers(current, customers)
     merged = merged.withColumnRenamed("created_batch_id", "first_batch_id")
     keys = current.select("customer_id", "customer_key", "registered_on")
     new = merged.join(keys.select("customer_id"), "customer_id", "left_anti").select("customer_id", "first_batch_id")
