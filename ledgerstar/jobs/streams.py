@@ -18,10 +18,10 @@ def order_lines_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def order_status_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Latest status per order from the order lines a stream has stored."""
+    """Latest status per order, kept as state while order lines stream in."""
     folder = run_folder(spark, "order_status_stream")
-    order_lines.run_line_ingest(spark, source_dir, "orders", f"{folder}/out", f"{folder}/checkpoint")
-    return order_status.order_status(order_lines.staged_from_stream(spark, source_dir, "orders", f"{folder}/out"))
+    order_status.run_order_status(spark, source_dir, f"{folder}/statuses", f"{folder}/checkpoint")
+    return order_status.current_status(spark, source_dir, f"{folder}/statuses")
 
 
 def streaming_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Streaming jobs end where the batch jobs end, also across a restart."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -50,6 +51,31 @@ def test_order_status_stream_matches_batch_sequence(spark, sf001):
     _same(got, want.select(*got.columns))
 
 
+def test_order_status_resumes_with_late_replayed_and_early_lines(spark, tmp_path):
+    # made-up deliveries of two orders
+    def deliver(name, *lines):
+        rows = [(b, f, n, dt.datetime(2024, 1, 1), o, "7", "2024-01-01", s) for b, f, n, o, s in lines]
+        spark.createDataFrame(rows, "batch_id long, file_name string, line_no int, extracted_at timestamp_ntz, order_id string, "
+                              "customer_id string, order_date string, status string").coalesce(1).write.mode("append").parquet(f"{tmp_path}/order_rows.parquet")
+        order_status.run_order_status(spark, str(tmp_path), f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+        return {tuple(r) for r in order_status.current_status(spark, str(tmp_path), f"{tmp_path}/out").collect()}
+
+    def record(*runs):
+        spark.createDataFrame(runs, "batch_id long, status string").write.mode("append").parquet(f"{tmp_path}/load_runs.parquet")
+
+    record((1, "completed"), (2, "failed"), (3, "completed"))
+    first = (3, "a", 2, "10", "Shipped")
+    assert deliver("a", first, first, (1, "a", 2, "11", "Pending"), (2, "a", 2, "11", "Cancelled")) == {(10, 2 + 1, 3, 0), (11, 2, 1, 0)}
+    # A late line, a replayed one, and one of a run that is still going on.
+    assert deliver("b", (1, "b", 5, "10", "Pending"), first, (4, "c", 2, "11", "Delivered")) == {(10, 3, 3, 1), (11, 2, 1, 0)}
+    versions = spark.read.parquet(f"{tmp_path}/out").groupBy("order_id").count().collect()
+    assert {tuple(r) for r in versions} == {(10, 2), (11, 2)}
+    record((4, "completed"))
+    # Only the new order is stored again.
+    assert deliver("c", (4, "c", 3, "12", "odd")) == {(10, 3, 3, 1), (11, 4, 4, 1), (12, 1, 4, 0)}
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 5
+
+
 def test_streaming_daily_revenue_equals_daily_trend(spark, sf001):
     got = streams.streaming_daily_revenue(spark, sf001)
     _same(got, kpis.kpi_daily_trend(spark, sf001))
