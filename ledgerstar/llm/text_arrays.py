@@ -9,6 +9,7 @@ wherever the span stands, so equal words (or equal runs of words) get equal
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -118,6 +119,15 @@ def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int
         end = min(end, len(column))
         yield row, end, Texts(data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row])
         row = end
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system: Spark keeps idle Python workers, each with all it ever held."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def ngrams(words: np.ndarray, firsts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
