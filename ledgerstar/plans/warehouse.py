@@ -261,7 +261,8 @@ class WarehouseStore:
     Every table is one parquet dataset partitioned by ``run``. A run writes
     the new rows of append-only tables and a full copy of every other table
     into its own ``run=<id>`` partitions, then appends its id to the run log
-    (``_runs``); that append is the commit. Readers take append-only tables
+    (``_runs``); that append is the commit. A run that is part of a larger one
+    names that one's marker file, and counts once the file is there. Readers take append-only tables
     over all committed runs and the other tables from the newest committed
     run, both as partition filters, so a run that dies half way is never read
     and nothing is ever deleted. The run log has one row per run.
@@ -281,8 +282,8 @@ class WarehouseStore:
     def committed(self) -> list[str]:
         if not self._exists(f"{self.root}/_runs"):
             return []
-        rows = self.spark.read.schema("run string, committed_at timestamp").json(f"{self.root}/_runs").collect()
-        return sorted({r["run"] for r in rows})
+        rows = self.spark.read.schema("run string, committed_at timestamp, marker string").json(f"{self.root}/_runs").collect()
+        return sorted({r["run"] for r in rows if r["marker"] is None or self._exists(r["marker"])})
 
     def _schema(self, name: str) -> str:
         extra = f", {PARTITIONS[name][0]} int" if name in PARTITIONS else ""
@@ -316,8 +317,9 @@ class WarehouseStore:
             parts.append(column)
         out.withColumn(self.RUN, F.lit(run)).write.mode("append").partitionBy(*parts).parquet(f"{self.root}/{name}")
 
-    def apply(self, batch: BatchInput) -> WarehouseState:
-        """Apply ``batch`` to the newest committed state and commit the result."""
+    def apply(self, batch: BatchInput, marker: str | None = None) -> WarehouseState:
+        """Apply ``batch`` to the newest committed state and commit the result, at once or,
+        for other readers, when the file ``marker`` is written."""
         from ledgerstar.sinks.files import new_version
         runs = self.committed()
         run = new_version("").rsplit("/", 1)[-1]
@@ -336,7 +338,7 @@ class WarehouseStore:
             return self._read(name, runs + [run])
 
         apply_batches(prior, batch, keep=keep, append=append)
-        self.spark.createDataFrame([(run, dt.datetime.now())], "run string, committed_at timestamp") \
+        self.spark.createDataFrame([(run, dt.datetime.now(), marker)], "run string, committed_at timestamp, marker string") \
             .coalesce(1).write.mode("append").json(f"{self.root}/_runs")
         return self._state(runs + [run])
 

@@ -1,5 +1,6 @@
 """Incremental runs agree with a load from scratch; replays change nothing."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerstar.jobs import runs
@@ -110,3 +111,24 @@ def test_run_store_appends_only_new_rows_and_ignores_unrecorded_runs(spark, sf00
 def test_refresh_gives_the_same_rows_when_called_again(spark, sf0001):
     first, again = (sorted(map(tuple, runs.warehouse_refresh(spark, sf0001).collect()), key=str) for _ in range(2))
     assert first == again
+
+
+def test_a_night_that_stops_before_its_end_changes_nothing_readers_see(spark, sf0001, tmp_path, monkeypatch):
+    from ledgerstar.plans import nightly
+    from ledgerstar.plans.warehouse import WarehouseStore
+    ws = workspace(spark, sf0001)
+    star = WarehouseStore(spark, str(tmp_path / "star"))
+    markers = []
+
+    def stopped(spark, landing, prior, batch_id, *, warehouse, marker, **_):
+        full = ws.batch_input()
+        warehouse.apply(_part(full, lambda b: b == F.lit(batch_id)), marker)
+        markers.append(marker)
+        raise InterruptedError
+
+    monkeypatch.setattr(nightly, "run_batch", stopped)
+    with pytest.raises(InterruptedError):
+        nightly.SnapshotStore(spark, str(tmp_path / "nights")).run(ws.landing, ws.last_batch(), star)
+    assert star.committed() == [] and star.latest() is None
+    spark.range(1).write.json(markers[0])
+    assert len(star.committed()) == 1 and star.latest() is not None
