@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerstar.jobs.workspace import workspace
 from ledgerstar.plans import dimensions as dims
 from ledgerstar.plans import kpis
+from ledgerstar.plans.batches import completed_runs
+from ledgerstar.plans.dashboard import DashboardStore, filter_choices
 
 
 def _sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -91,3 +94,15 @@ def order_status_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders and their total per current status."""
     ws = workspace(spark, source_dir)
     return kpis.order_status_summary(ws.state.fact_orders, dims.dim_status(spark))
+
+
+def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every panel for every choice of the filters, from stored sums: those of the earlier
+    batches, brought up to date with the latest batch's sales alone."""
+    ws = workspace(spark, source_dir)
+    runs, last = completed_runs(ws.landing.runs()), ws.last_batch()
+    store = DashboardStore(spark, ws.fresh("dashboard"))
+    for span in (F.col("batch_id") < F.lit(last), F.col("batch_id") == F.lit(last)):
+        store.add(ws.state.fact_sales.filter(span), runs.filter(span))
+    return store.refresh(ws.state.dim_customer, ws.state.dim_product,
+                         filter_choices(kpis.filter_domains(dims.dim_date(spark), ws.state.dim_category)))

@@ -95,3 +95,47 @@ per AS (SELECT status_id, count(*) AS n, sum(total) AS t FROM fact_orders GROUP
 SELECT st.status_id, st.status, coalesce(per.n, 0) AS orders, CAST(coalesce(per.t, 0) AS DECIMAL(22,2)) AS total,
        coalesce(per.n, 0) / nullif(sum(coalesce(per.n, 0)) OVER (), 0) AS share
 FROM st LEFT JOIN per USING (status_id) ORDER BY st.status_id"""
+
+# Every panel of the dashboard for every choice of its two filters, each from the sales fact itself.
+DASHBOARD_REFRESH_SQL = "WITH " + WAREHOUSE_CTE + """,
+choices AS (SELECT y AS year_filter, c AS category_filter
+            FROM (SELECT 'Todos' AS y UNION ALL SELECT CAST(range AS VARCHAR) FROM range(2023, 2027))
+            CROSS JOIN (SELECT 'Todas' AS c UNION ALL SELECT category_name FROM dim_category)),
+s AS (SELECT year_filter, category_filter, f.*, u.full_name, u.country, u.segment, p.product_name, p.category AS p_now
+      FROM choices JOIN fact_sales f ON year_filter IN ('Todos', CAST(year(order_date) AS VARCHAR))
+                                    AND category_filter IN ('Todas', f.category)
+      JOIN dim_customer u USING (customer_id) JOIN dim_product p USING (product_id)),
+rows AS (
+  SELECT 'kpi_summary' AS panel, c.year_filter, c.category_filter, '' AS label, '' AS detail, '' AS segment,
+         count(order_id) AS lines, count(DISTINCT customer_id) AS customers, count(DISTINCT product_id) AS products,
+         coalesce(sum(quantity), 0) AS units, coalesce(sum(total_price), 0) AS revenue, coalesce(avg(total_price), 0) AS average
+  FROM choices c LEFT JOIN s USING (year_filter, category_filter) GROUP BY ALL
+  UNION ALL
+  SELECT 'kpi_monthly', year_filter, category_filter, strftime(order_date, '%B %Y'), '', '', count(*), NULL, NULL,
+         sum(quantity), sum(total_price), avg(total_price) FROM s GROUP BY ALL
+  UNION ALL
+  SELECT 'kpi_quarterly', year_filter, category_filter, 'Q' || quarter(order_date) || ' ' || year(order_date), '', '',
+         count(*), NULL, NULL, sum(quantity), sum(total_price), NULL FROM s GROUP BY ALL
+  UNION ALL
+  SELECT 'kpi_category', year_filter, category_filter, category, '', '', count(*), NULL, NULL, sum(quantity),
+         sum(total_price), avg(unit_price) FROM s GROUP BY ALL
+  UNION ALL
+  SELECT 'kpi_day_type', year_filter, category_filter,
+         CASE WHEN dayofweek(order_date) IN (0, 6) THEN 'Fin de Semana' ELSE 'Día Laboral' END, '', '', count(*), NULL, NULL,
+         sum(quantity), sum(total_price), NULL FROM s GROUP BY ALL
+  UNION ALL
+  SELECT 'kpi_daily_trend', year_filter, category_filter, strftime(order_date, '%Y-%m-%d'), '', '', count(*), NULL, NULL,
+         NULL, sum(total_price), NULL FROM s GROUP BY ALL
+  UNION ALL
+  SELECT * FROM (
+    SELECT 'kpi_top_customers', year_filter, category_filter, full_name, country, segment, count(*), NULL, NULL, NULL,
+           sum(total_price), NULL FROM s GROUP BY 2, 3, 4, 5, 6
+    QUALIFY row_number() OVER (PARTITION BY year_filter, category_filter
+                               ORDER BY sum(total_price) DESC, full_name, country, segment) <= 10)
+  UNION ALL
+  SELECT * FROM (
+    SELECT 'kpi_top_products', year_filter, category_filter, product_name, p_now, '', NULL, NULL, NULL, sum(quantity),
+           sum(total_price), avg(unit_price) FROM s GROUP BY 2, 3, 4, 5
+    QUALIFY row_number() OVER (PARTITION BY year_filter, category_filter
+                               ORDER BY sum(quantity) DESC, product_name, p_now) <= 10))
+SELECT * FROM rows"""

@@ -1,11 +1,12 @@
-"""Checks that follow money through the warehouse: reconciliation, recovery of refused lines, and sales by country."""
+"""Checks that follow money and orders through the warehouse, batch by batch."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.casts import unit_price
+from ledgerstar.functions.status import STATUS_NAMES
 from ledgerstar.operators.sequence import asof_by_batch
 from ledgerstar.plans.dimensions import CALENDAR_END, CALENDAR_START, UNKNOWN_PLACE
 
@@ -80,3 +81,65 @@ def sales_by_country(sales: DataFrame, history: DataFrame) -> DataFrame:
 
     return sides.groupBy("year", "country").agg(
         *[total(column, side, kind) for side in ("then", "now") for column, kind in (("lines", "bigint"), ("revenue", MONEY))])
+
+
+def revenue_restatements(sales: DataFrame, runs: DataFrame) -> DataFrame:
+    """How each month's revenue grew with every batch that added to it.
+
+    Sales are summed per month and batch first; a month's window then holds one row a run.
+    """
+    added = sales.groupBy(F.trunc("order_date", "month").alias("month"), "batch_id").agg(
+        F.count("*").alias("lines_added"), F.sum("total_price").cast(MONEY).alias("revenue_added"))
+    by_batch = Window.partitionBy("month").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = F.sum("revenue_added").over(by_batch).cast(MONEY)
+    final = F.sum("revenue_added").over(Window.partitionBy("month")).cast("double")
+    return (added.join(F.broadcast(runs.select("batch_id", "run_date")), "batch_id")
+                 .withColumn("revenue_so_far", so_far)
+                 .select("month", "batch_id", "run_date", "lines_added", "revenue_added", "revenue_so_far",
+                         F.datediff("run_date", F.last_day("month")).alias("days_after_close"),
+                         F.when(final != 0, F.col("revenue_so_far").cast("double") / final).alias("share_of_final")))
+
+
+def off_list_price_sales(sales: DataFrame, price_changes: DataFrame) -> DataFrame:
+    """Sales whose total isn't quantity times the list price in force once their batch was loaded.
+
+    Prices are looked up once per product and batch, so a product with very many sales is spread over its batches.
+    """
+    keys = ["product_id", "batch_id"]
+    prices = asof_by_batch(sales, price_changes, "product_id", ["price"]).withColumnRenamed("price", "list_price")
+    list_total = (F.col("quantity") * F.col("list_price")).cast(MONEY)
+    difference = (F.col("total_price") - list_total).cast(MONEY)
+    return (sales.join(prices, keys).filter(F.col("total_price") != list_total)
+                 .select("batch_id", "file_name", "line_no", "order_id", "product_id", "quantity", "list_price", "total_price",
+                         difference.alias("difference"),
+                         F.when(list_total != 0, difference.cast("double") / list_total.cast("double") * 100)
+                          .alias("difference_pct")))
+
+
+def order_backlog(orders: DataFrame, status_log: DataFrame, runs: DataFrame) -> DataFrame:
+    """Orders and their total in each status after every run, with those that entered and left it.
+
+    An order moves at most once a run. All moves are summed per run and status before
+    the running totals, which cover one row a run.
+    """
+    move = F.struct("batch_id", "old_status_id", "new_status_id")
+    moves = status_log.groupBy("order_id").agg(F.sort_array(F.collect_list(move)).alias("moves"))
+    first = F.coalesce(F.try_element_at("moves", F.lit(1))["old_status_id"], "status_id")
+    steps = F.concat(
+        F.array(F.struct(F.col("inserted_batch_id").alias("batch_id"), first.alias("status_id"), F.lit(1).alias("sign"))),
+        F.transform(F.coalesce("moves", F.array()), lambda m: F.struct(
+            m["batch_id"].alias("batch_id"), m["new_status_id"].alias("status_id"), F.lit(1).alias("sign"))),
+        F.transform(F.coalesce("moves", F.array()), lambda m: F.struct(
+            m["batch_id"].alias("batch_id"), m["old_status_id"].alias("status_id"), F.lit(-1).alias("sign"))))
+    changes = (orders.join(moves, "order_id", "left").select("total", F.explode(steps).alias("step"))
+                     .groupBy("step.batch_id", "step.status_id")
+                     .agg(F.count(F.when(F.col("step.sign") > 0, 1)).alias("entered"),
+                          F.count(F.when(F.col("step.sign") < 0, 1)).alias("left"),
+                          F.sum(F.col("total") * F.col("step.sign")).cast(MONEY).alias("moved")))
+    names = F.array(*[F.lit(name) for name in STATUS_NAMES])
+    every = runs.select("batch_id", "run_date", F.posexplode(names).alias("status_no", "status")).withColumn(
+        "status_id", F.col("status_no") + 1)
+    upto = Window.partitionBy("status").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (every.join(changes, ["batch_id", "status_id"], "left").fillna(0, ["entered", "left", "moved"])
+                 .select("batch_id", "run_date", "status", F.sum(F.col("entered") - F.col("left")).over(upto).alias("orders"),
+                         F.sum("moved").over(upto).cast(MONEY).alias("total"), "entered", "left"))

@@ -44,3 +44,37 @@ sides AS (SELECT year, country_then AS country, 1 AS a, total_price AS b, 0 AS c
           UNION ALL SELECT year, country_now, 0, 0, 1, total_price FROM placed)
 SELECT year, country, sum(a) AS lines_then, sum(b) AS revenue_then, sum(c) AS lines_now, sum(d) AS revenue_now
 FROM sides GROUP BY 1, 2"""
+
+REVENUE_RESTATEMENTS_SQL = "WITH " + WAREHOUSE_CTE + """
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, batch_id, any_value(run_date) AS run_date,
+       count(*) AS lines_added, sum(total_price) AS revenue_added,
+       sum(sum(total_price)) OVER (PARTITION BY month ORDER BY batch_id) AS revenue_so_far,
+       CAST(any_value(run_date) - last_day(month) AS INTEGER) AS days_after_close,
+       CAST(revenue_so_far AS DOUBLE) / nullif(CAST(sum(sum(total_price)) OVER (PARTITION BY month) AS DOUBLE), 0)
+         AS share_of_final
+FROM fact_sales JOIN runs USING (batch_id) GROUP BY 1, 2"""
+
+OFF_LIST_PRICE_SALES_SQL = "WITH " + WAREHOUSE_CTE + """,
+priced AS (SELECT s.*, w.price AS list_price, s.quantity * w.price AS list_total
+           FROM fact_sales s ASOF JOIN p_writes w ON s.product_id = w.product_id AND s.batch_id >= w.batch_id)
+SELECT batch_id, file_name, line_no, order_id, product_id, quantity, list_price, total_price,
+       total_price - list_total AS difference,
+       CAST(total_price - list_total AS DOUBLE) / nullif(CAST(list_total AS DOUBLE), 0) * 100 AS difference_pct
+FROM priced WHERE total_price <> list_total"""
+
+# Every order's status after every run, spelled out in full.
+NIGHTLY_ORDER_BACKLOG_SQL = "WITH " + WAREHOUSE_CTE + """,
+kinds AS (SELECT * FROM (VALUES (1, 'UNKNOWN'), (2, 'PENDING'), (3, 'SHIPPED'), (4, 'DELIVERED'), (5, 'CANCELLED'))
+            t(status_id, status)),
+spans AS (SELECT order_id, batch_id AS since, status_id,
+                 lead(batch_id) OVER (PARTITION BY order_id ORDER BY batch_id) AS until
+          FROM (SELECT order_id, batch_id, status_id FROM o_ins
+                UNION ALL SELECT order_id, batch_id, new_status_id FROM fact_orders_status_update)),
+counted AS (SELECT r.batch_id, s.status_id, count(*) AS orders, sum(f.total) AS total, count_if(s.since = r.batch_id) AS entered
+            FROM runs r JOIN spans s ON r.batch_id >= s.since AND (s.until IS NULL OR r.batch_id < s.until)
+            JOIN fact_orders f USING (order_id) GROUP BY ALL),
+gone AS (SELECT until AS batch_id, status_id, count(*) AS n FROM spans WHERE until IS NOT NULL GROUP BY ALL)
+SELECT r.batch_id, r.run_date, k.status, coalesce(c.orders, 0) AS orders, coalesce(c.total, 0) AS total,
+       coalesce(c.entered, 0) AS entered, coalesce(g.n, 0) AS left
+FROM runs r CROSS JOIN kinds k LEFT JOIN counted c ON c.batch_id = r.batch_id AND c.status_id = k.status_id
+LEFT JOIN gone g ON g.batch_id = r.batch_id AND g.status_id = k.status_id"""

@@ -10,7 +10,11 @@ CASES = [
     (revenue.order_reconciliation, sql.ORDER_RECONCILIATION_SQL),
     (revenue.sales_fact_backfill, sql.SALES_FACT_BACKFILL_SQL),
     (revenue.sales_by_country_at_sale, sql.SALES_BY_COUNTRY_AT_SALE_SQL),
+    (revenue.revenue_restatements, sql.REVENUE_RESTATEMENTS_SQL),
+    (revenue.off_list_price_sales, sql.OFF_LIST_PRICE_SALES_SQL),
+    (revenue.nightly_order_backlog, sql.NIGHTLY_ORDER_BACKLOG_SQL),
     (kpis.kpi_monthly_filtered, kpis_sql.KPI_MONTHLY_FILTERED_SQL),
+    (kpis.dashboard_refresh, kpis_sql.DASHBOARD_REFRESH_SQL),
 ]
 
 
