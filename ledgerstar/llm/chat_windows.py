@@ -16,6 +16,8 @@ empty table gives an empty result; other input columns are ignored.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,49 +33,57 @@ def unescape(text: Column) -> Column:
 
 
 def token_count(text: Column) -> Column:
-    """Words and punctuation marks, a cheap stand-in for a tokenizer's count."""
-    return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]")).cast("long")
+    """A cheap count that byte-level tokenizers stay below in ordinary text of any script: one token for
+    every three plain Latin letters begun, and one for every other byte, single spaces aside.
+    ``F.octet_length`` is a bound that no such tokenizer passes."""
+    rest = F.octet_length(F.regexp_replace(text, r"[A-Za-z]+| (?! )", ""))
+    return (F.regexp_count(text, F.lit("[A-Za-z]{1,3}")) + rest).cast("long")
 
 
-def chat_windows(turns: DataFrame, budget: int = 2048, history_turns: int = 2,
-                 history_budget: int = 256) -> DataFrame:
+def chat_windows(turns: DataFrame, budget: int = 2048, history_turns: int = 2, history_budget: int = 256,
+                 count: Callable[[Column], Column] = token_count) -> DataFrame:
     """``turns``: (conv_id, turn, role, text). Returns one row per window: conv_id, window_no
     (place of its first new turn), text, n_context (leading turns repeated from before), tokens,
     and loss_spans (start and length, in characters, of each text to learn).
 
-    New turns fill at most half of what the budget leaves beyond the history, plus the turn that
-    crosses it; a turn larger than that half stands alone and is kept whole.
+    ``count`` gives the tokens of a text. New turns fill at most half of what the budget leaves beyond
+    the system turn and the history, plus the turn that crosses it; a turn larger than that half stands
+    alone and is kept whole. Earlier turns are repeated only as far as the budget holds them too, so a
+    window passes its budget only where the system turn and a single new turn do.
     """
-    half = max(1, (budget - history_budget) // 2)
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     said = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
                         F.coalesce("text", F.lit("")).alias("text"))
     made = F.struct(
-        F.col("place"), (token_count(F.col("text")) + 4).alias("tokens"), (F.col("role") == "assistant").alias("learn"),
+        F.col("place"), (count(F.col("text")) + 6).alias("tokens"), (F.col("role") == "assistant").alias("learn"),
         F.concat(F.lit(START), F.replace(escape(F.col("role")), F.lit("\n"), F.lit(BREAK)), F.lit("\n")).alias("head"),
         escape(F.col("text")).alias("body"))
     said = (said.withColumn("place", F.row_number().over(order))
                 .withColumn("made", made)
-                .withColumn("large", F.col("made.tokens") > half)
+                .withColumn("opening", F.first(F.when(F.col("role") == "system", F.col("made"))).over(upto))
+                .withColumn("half", F.greatest(F.lit(1), F.floor(
+                    (F.lit(int(budget) - int(history_budget)) - F.coalesce("opening.tokens", F.lit(0))) / 2)))
+                .withColumn("large", F.col("made.tokens") > F.col("half"))
                 .withColumn("cut", F.col("large") | F.coalesce(F.lag("large").over(order), F.lit(False)))
                 .withColumn("part", F.sum(F.col("cut").cast("int")).over(upto))
                 .withColumn("before", F.sum("made.tokens").over(upto) - F.col("made.tokens"))
-                .withColumn("opening", F.first(F.when(F.col("role") == "system", F.col("made"))).over(upto))
                 .withColumn("recent", F.array(*[F.lag("made", i).over(order) for i in range(1, history_turns + 1)])
                             if history_turns else F.slice(F.array("made"), 1, 0)))
     in_part = Window.partitionBy("conv_id", "part").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    said = said.withColumn("span", F.floor((F.col("before") - F.min("before").over(in_part)) / half))
+    said = said.withColumn("span", F.floor((F.col("before") - F.min("before").over(in_part)) / F.col("half")))
     windows = (said.groupBy("conv_id", "part", "span")
                    .agg(F.sort_array(F.collect_list("made")).alias("fresh"),
                         F.min_by(F.struct("opening", "recent"), "place").alias("past"))
                    .withColumn("opening", F.expr(
-                       "filter(array(past.opening), t -> t is not null and t.place < fresh[0].place)")))
+                       "filter(array(past.opening), t -> t is not null and t.place < fresh[0].place)"))
+                   .withColumn("room", F.expr(f"""least({int(history_budget)}, {int(budget)}
+                       - aggregate(concat(opening, fresh), 0L, (n, t) -> n + t.tokens))""")))
     # The turns just before the window, as many as the history budget holds, without the system turn.
-    windows = windows.withColumn("context", F.expr(f"""
+    windows = windows.withColumn("context", F.expr("""
         concat(opening, reverse(filter(past.recent, (t, i) -> t is not null
             and not exists(opening, o -> o.place = t.place)
-            and aggregate(slice(past.recent, 1, i + 1), 0L, (n, x) -> n + x.tokens) <= {int(history_budget)})))"""))
+            and aggregate(slice(past.recent, 1, i + 1), 0L, (n, x) -> n + x.tokens) <= room)))"""))
     written = lambda turns: F.array_join(F.transform(turns, lambda t: F.concat(t["head"], t["body"], F.lit(END))), "")
     windows = windows.withColumn("lead", written("context")).withColumn("news", written("fresh"))
     spans = F.expr(f"""

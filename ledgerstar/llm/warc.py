@@ -10,16 +10,22 @@ digest). After a failed check the reader searches for the next gzip member or
 version line that starts a good record, goes on from there, and reports
 the skipped bytes as a gap.
 
+Every record has an id of its own and the date it was written for. The page's id stands
+in ``X-Page-Id``, and a revisit names the stored page in ``X-Refers-To-Page-Id`` and by its
+address and date.
+
 A null payload counts as empty. Repeated rows each get a record. An empty
 table gives no archive and an empty result. Rows whose id is null are kept;
-their record carries an empty id.
+their record carries an empty page id.
 """
 
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import hashlib
 import re
+import uuid
 import zlib
 from collections.abc import Iterator
 
@@ -43,30 +49,37 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _record(page_id, url, payload: bytes, refers_to) -> bytes:
+def _address(url: str | None) -> str:
+    return re.sub(r"\s", "%20", url or "")
+
+
+def _record(page_id, url, payload: bytes, refers_to, refers_to_url, date: str) -> bytes:
     kind = "response" if refers_to is None else "revisit"
     block = HTTP_HEAD + payload if refers_to is None else b""
-    lines = [f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
-             "WARC-Target-URI: " + re.sub(r"\s", "%20", url or ""), "Content-Type: application/http; msgtype=response",
-             f"WARC-Payload-Digest: sha1:{digest(payload)}", f"X-Payload-Length: {len(payload)}"]
+    lines = [f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{uuid.uuid4()}>", f"WARC-Date: {date}",
+             f"WARC-Target-URI: {_address(url)}", "Content-Type: application/http; msgtype=response",
+             f"WARC-Payload-Digest: sha1:{digest(payload)}", f"X-Payload-Length: {len(payload)}",
+             f"X-Page-Id: {'' if page_id is None else page_id}"]
     if refers_to is not None:
-        lines += [f"WARC-Refers-To: <urn:page:{refers_to}>",
+        lines += [f"X-Refers-To-Page-Id: {refers_to}", f"WARC-Refers-To-Target-URI: {_address(refers_to_url)}",
+                  f"WARC-Refers-To-Date: {date}",
                   "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
     head = "\r\n".join([*lines, f"Content-Length: {len(block)}"]).encode()
     return VERSION + head + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
-def _write_part(folder: str, level: int):
+def _write_part(folder: str, level: int, date: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out, uri, size, records, made = None, "", 0, 0, []
         for batch in batches:
-            for page_id, url, html, refers_to in zip(*(batch.column(i) for i in range(4))):
+            for page_id, url, html, refers_to, refers_to_url in zip(*(batch.column(i) for i in range(5))):
                 if out is None:
                     uri, size, records = new_file(folder, ".warc.gz"), 0, 0
                     out = open_output(uri)
                 payload = (html.as_py() or "").encode("utf-8", "surrogatepass")
                 packer = zlib.compressobj(level, zlib.DEFLATED, 31)
-                member = packer.compress(_record(page_id.as_py(), url.as_py(), payload, refers_to.as_py())) + packer.flush()
+                record = _record(page_id.as_py(), url.as_py(), payload, refers_to.as_py(), refers_to_url.as_py(), date)
+                member = packer.compress(record) + packer.flush()
                 out.write(member)
                 size, records = size + len(member), records + 1
                 if size >= FILE_BYTES:
@@ -81,20 +94,24 @@ def _write_part(folder: str, level: int):
     return write
 
 
-def write_archives(pages: DataFrame, min_revisit_bytes: int = 0, level: int = 1) -> DataFrame:
+def write_archives(pages: DataFrame, min_revisit_bytes: int = 0, level: int = 1, date: dt.datetime | None = None) -> DataFrame:
     """``pages``: (page_id, url, html). Writes archives below the shared folder and returns one
-    row per file: path, bytes, records. Equal payloads shorter than ``min_revisit_bytes`` are all stored."""
+    row per file: path, bytes, records. Equal payloads shorter than ``min_revisit_bytes`` are all stored.
+    ``date`` is the time in UTC that the records carry, by default the present one."""
     spark = pages.sparkSession
     prepare(spark)
     folder = run_folder(spark, "warc")
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn("sha", F.sha1(F.col("html").cast("binary")))
-    seen = pages.select("page_id", "sha", F.octet_length("html").alias("size"))
+    seen = pages.select("page_id", "url", "sha", F.octet_length("html").alias("size"))
     kept = seen.filter(F.col("size") >= min_revisit_bytes).groupBy("sha").agg(
-        F.max("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    again = seen.join(kept, "sha").filter(F.col("page_id") < F.col("refers_to")).select("page_id", "sha", "refers_to").distinct()
+        F.max(F.struct("page_id", "url")).alias("stored"), F.count("*").alias("n")).filter("n > 1")
+    kept = kept.select("sha", F.col("stored.page_id").alias("refers_to"), F.col("stored.url").alias("refers_to_url"))
+    again = (seen.select("page_id", "sha").join(kept, "sha").filter(F.col("page_id") < F.col("refers_to"))
+                 .select("page_id", "sha", "refers_to", "refers_to_url").distinct())
     # An id may come with several payloads, of which only some have copies.
-    rows = pages.join(again, ["page_id", "sha"], "left").select("page_id", "url", "html", "refers_to")
-    made = rows.mapInArrow(_write_part(folder, level), "path string, bytes long, records long")
+    rows = pages.join(again, ["page_id", "sha"], "left").select("page_id", "url", "html", "refers_to", "refers_to_url")
+    written = (date or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
+    made = rows.mapInArrow(_write_part(folder, level, written), "path string, bytes long, records long")
     made.write.parquet(f"{folder}/files")
     return spark.read.schema("path string, bytes long, records long").parquet(f"{folder}/files")
 
@@ -208,9 +225,8 @@ def salvage(stream, size: int) -> Iterator[tuple]:
         yield "gap", bad[0], size, bad[1]
 
 
-def _number(urn: str | None) -> int | None:
-    found = re.fullmatch(r"<urn:page:(-?\d+)>", urn or "")
-    return int(found[1]) if found else None
+def _number(field: str | None) -> int | None:
+    return int(field) if re.fullmatch(r"-?\d+", field or "") else None
 
 
 def _read_part(gaps: bool):
@@ -223,9 +239,9 @@ def _read_part(gaps: bool):
                 if gaps and kind == "gap":
                     yield path, at, x, y
                 elif not gaps and kind == "record":
-                    yield (_number(x.get("warc-record-id")), int(x.get("x-payload-length", len(y.partition(b"\r\n\r\n")[2]))),
+                    yield (_number(x.get("x-page-id")), int(x.get("x-payload-length", len(y.partition(b"\r\n\r\n")[2]))),
                            x.get("warc-payload-digest", "").removeprefix("sha1:"), x.get("warc-type"),
-                           _number(x.get("warc-refers-to")), path, at)
+                           _number(x.get("x-refers-to-page-id")), path, at)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

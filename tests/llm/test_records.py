@@ -1,11 +1,14 @@
 """Vectors, chats and archives: plain versions, round trips and damaged files. All rows are made up for the tests."""
 
+import base64
+import datetime as dt
 import hashlib
 import io
 
 import numpy as np
 
 from ledgerstar.llm import chat_windows, vector_dedup, warc
+from ledgerstar.llm.jobs import tokenizer_file
 
 
 def test_vector_groups_equal_brute_force(spark, monkeypatch):
@@ -50,12 +53,44 @@ def test_later_windows_keep_the_system_turn(spark):
     assert len(texts) > 3 and all(t.startswith("<|im_start|>system\nbe kind") for t in texts)
 
 
+def test_windows_keep_their_budget_with_the_system_turn(spark):
+    rows = [(c, 0, "system", "be kind " * size) for c, size in enumerate((1, 40, 150))] + [
+        (c, i, ("assistant", "user")[i % 2], "one two three " * (i * 7 % 23)) for c in range(3) for i in range(1, 60)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    for r in chat_windows.chat_windows(turns, 600, 3, 100).collect():
+        single = r["text"].count(chat_windows.START) == 1 + (r["window_no"] > 1)
+        assert r["tokens"] <= 600 or r["conv_id"] == 2 and single
+
+
+def test_token_count_holds_for_every_script(spark):
+    from tokenizers import Tokenizer
+    real = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    texts = ["The committee postponed its decision, however.", "¿Dónde está la biblioteca más próxima?", "今天的天气非常好，我们去公园散步吧。",
+             "วันนี้อากาศดีมาก", "Сегодня хорошая погода", "for (i = 0; i < 10; i++) {\n    total += x[i];\n}", "3.14159 26535", ""]
+    counted = spark.createDataFrame([(t,) for t in texts], "text string").select("text", chat_windows.token_count("text").alias("n"))
+    assert all(r["n"] >= len(real.encode(r["text"], add_special_tokens=False).ids) for r in counted.collect())
+
+
 def test_archives_round_trip(spark):
     rows = [(1, "http://a", "same"), (2, "http://b", "same"), (3, None, None), (4, "x y", ""), (5, "http://c", "é" * 9000)]
     files = warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"))
     got = {r["page_id"]: (r["payload_bytes"], r["record_type"], r["refers_to"]) for r in warc.read_archives(files).collect()}
     assert got == {1: (4, "revisit", 2), 2: (4, "response", None), 3: (0, "revisit", 4), 4: (0, "response", None), 5: (18000, "response", None)}
     assert warc.archive_gaps(files).count() == 0
+    assert {r["page_id"]: r["payload_digest"] for r in warc.read_archives(files).collect()} == {
+        i: base64.b32encode(hashlib.sha1((html or "").encode()).digest()).decode() for i, _, html in rows}
+
+
+def test_records_have_a_date_and_an_id_of_their_own(spark):
+    rows = [(1, "http://a", "same"), (2, "http://b c", "same"), (2, "http://b c", "same")]
+    files = warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), date=dt.datetime(2024, 5, 6, 7, 8, 9))
+    fields = []
+    for r in files.collect():
+        with warc.open_input(r["path"]) as stream:
+            fields += [x[2] for x in warc.salvage(stream, stream.size()) if x[0] == "record"]
+    assert len({x["warc-record-id"] for x in fields}) == 3 and {x["warc-date"] for x in fields} == {"2024-05-06T07:08:09Z"}
+    revisit = next(x for x in fields if x["warc-type"] == "revisit")
+    assert (revisit["x-refers-to-page-id"], revisit["warc-refers-to-target-uri"]) == ("2", "http://b%20c")
 
 
 def test_every_payload_of_a_repeated_page_is_stored(spark):
@@ -67,13 +102,13 @@ def test_every_payload_of_a_repeated_page_is_stored(spark):
 
 def test_salvage_recovers_the_records_after_damage():
     import gzip
-    records = [warc._record(i, "u", b"payload %d" % i * 50, None) for i in range(6)]
+    records = [warc._record(i, "u", b"payload %d" % i * 50, None, None, "2024-01-01T00:00:00Z") for i in range(6)]
     for packed in (True, False):
         parts = [gzip.compress(r) if packed else r for r in records]
         parts[2] = parts[2][:40] + b"\x00\x00damaged" + parts[2][49:]
         data = b"".join(parts)[:-5]  # the last record is cut off
         found = list(warc.salvage(io.BytesIO(data), len(data)))
-        kept = [x[2]["warc-record-id"] for x in found if x[0] == "record"]
-        assert [f"<urn:page:{i}>" in kept for i in range(6)][3:] == [True, True, False]
+        kept = [x[2]["x-page-id"] for x in found if x[0] == "record"]
+        assert [str(i) in kept for i in range(6)][3:] == [True, True, False]
         gaps = [x for x in found if x[0] == "gap"]
         assert gaps[-1][2] == len(data) and len(kept) + len(gaps) >= 6
