@@ -20,11 +20,13 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def stream_table(spark: SparkSession, root: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """A file stream over ``<root>/<name>.parquet`` with the table's own schema."""
+def stream_table(spark: SparkSession, root: str, name: str, bytes_per_trigger: int = 2**30) -> DataFrame:
+    """A file stream over ``<root>/<name>.parquet`` with the table's own schema.
+
+    Micro-batches are cut by size: each has a fixed cost, which many small files would otherwise multiply."""
     path = f"{root.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_trigger)
     if _is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))

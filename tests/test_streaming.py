@@ -101,3 +101,9 @@ def test_streams_over_shuffled_files_equal_the_batch_result(spark, sf0001, tmp_p
     got = streams.order_status_stream(spark, src)
     _same(got, order_status.order_status(workspace(spark, sf0001).staged("orders")).select(*got.columns))
     _same(streams.streaming_daily_revenue(spark, src), kpis.kpi_daily_trend(spark, sf0001))
+
+
+def test_small_files_are_read_in_one_micro_batch(spark, sf0001, tmp_path):
+    src = _in_files(spark, sf0001, tmp_path / "landing", n=3)
+    order_lines.run_line_ingest(spark, src, "order_lines", f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    assert [f for f in os.listdir(tmp_path / "checkpoint" / "commits") if not f.startswith(".")] == ["0"]
