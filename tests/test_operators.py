@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ledgerstar.operators.graph import connected_components
 from ledgerstar.operators.keys import ordered_index
 from ledgerstar.operators.ranking import ntile
+from ledgerstar.plans.facts import LAST_BATCH, category_spans
+from ledgerstar.plans.warehouse import WarehouseState
 from ledgerstar.operators.scd import scd1_merge, scd2_merge
 from ledgerstar.operators.sequence import asof_by_batch, chunked_lag
 
@@ -79,3 +81,17 @@ def test_scd2_versions_and_skips(spark):
                     (2, "LEON", "B", t(2024, 1, 3), t(9999, 12, 31), True)]
     assert sorted((r["batch_id"], r["outcome"]) for r in outcomes.collect()) == \
         [(1, "inserted"), (2, "skipped"), (3, "updated")]
+
+
+def test_category_spans_open_only_when_the_category_changes(spark):
+    changes = spark.createDataFrame([(1, 10, "A"), (1, 20, "A"), (1, 30, "B"), (2, 20, "C")],
+                                    "product_id long, batch_id long, category string")
+    cats = spark.createDataFrame([("A", 10), ("B", 30)], "category_name string, first_batch_id long")
+    got = {tuple(r) for r in category_spans(changes, cats).select("product_id", "p_category", "_from", "_until", "_cat_from").collect()}
+    assert got == {(1, "A", 10, 30, 10), (1, "B", 30, LAST_BATCH, 30), (2, "C", 20, LAST_BATCH, None)}
+
+
+def test_a_first_load_plans_no_join_with_the_empty_warehouse(spark):
+    stored = WarehouseState.empty(spark).fact_orders
+    new = spark.range(5).withColumnRenamed("id", "order_id").join(stored.select("order_id"), "order_id", "left_anti")
+    assert "Join" not in new._jdf.queryExecution().optimizedPlan().toString() and new.count() == 5
