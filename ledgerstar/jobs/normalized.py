@@ -5,12 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerstar.jobs.workspace import workspace
+from ledgerstar.plans.materialize import write_table
 from ledgerstar.plans.normalized import PUBLISHED_COLUMNS, Normalized, normalize
 
 
-def model(spark: SparkSession, source_dir: str) -> Normalized:
+PARENTS = ("categories", "customers", "products", "orders")
+
+
+def model(spark: SparkSession, source_dir: str, stored: tuple[str, ...] = ()) -> Normalized:
+    """The operational model. Tables named in ``stored`` are written first, so that those that
+    refer to them read them instead of working them out again."""
     ws = workspace(spark, source_dir)
-    return normalize(ws.staged("customers"), ws.staged("products"), ws.staged("orders"), ws.staged("order_lines"))
+    folder = ws.fresh("model")
+
+    def keep(name: str, df: DataFrame) -> DataFrame:
+        return write_table(df, f"{folder}/{name}") if name in stored else df
+
+    return normalize(ws.staged("customers"), ws.staged("products"), ws.staged("orders"), ws.staged("order_lines"), keep=keep)
 
 
 def normalized_categories(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -35,9 +46,9 @@ def normalized_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def normalized_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """(order, product) lines whose order and product exist, as first delivered."""
-    return model(spark, source_dir).order_lines.select(*PUBLISHED_COLUMNS["order_lines"])
+    return model(spark, source_dir, PARENTS).order_lines.select(*PUBLISHED_COLUMNS["order_lines"])
 
 
 def constraint_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every valid line the operational load refused, with the constraint it broke."""
-    return model(spark, source_dir).rejects
+    return model(spark, source_dir, PARENTS).rejects

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstar.jobs.normalized import model
+from ledgerstar.jobs.normalized import PARENTS, model
 from ledgerstar.jobs.workspace import workspace
 from ledgerstar.plans import revenue
 from ledgerstar.plans.batches import completed_runs
@@ -16,7 +16,7 @@ def order_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = workspace(spark, source_dir)
     amounts = {
         "delivered": (ws.staged("order_lines"), "total_price"),
-        "operational": (model(spark, source_dir).order_lines, "total_price"),
+        "operational": (model(spark, source_dir, PARENTS).order_lines, "total_price"),
         "sales": (ws.state.fact_sales, "total_price"),
         "order_lines": (ws.state.fact_order_lines, "total_price"),
         "order_header": (ws.state.fact_orders, "total"),

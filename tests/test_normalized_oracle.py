@@ -60,3 +60,8 @@ def test_extending_a_stored_model_equals_normalizing_everything(spark, sf001):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
     rej = first.rejects.unionByName(second.rejects)
     assert whole.rejects.exceptAll(rej).count() == 0 and rej.exceptAll(whole.rejects).count() == 0
+
+
+def test_parents_are_written_once_for_the_tables_that_refer_to_them(spark, sf0001):
+    found = normalized.model(spark, sf0001, normalized.PARENTS)
+    assert all("/model-" in f for name in normalized.PARENTS for f in getattr(found, name).inputFiles())
