@@ -12,6 +12,7 @@ from ledgerstar.plans.facts import LAST_BATCH, category_spans
 from ledgerstar.plans.warehouse import WarehouseState
 from ledgerstar.operators.scd import scd1_merge, scd2_merge
 from ledgerstar.operators.sequence import asof_by_batch, chunked_lag
+from ledgerstar.session import use_plan_settings
 
 
 def test_ordered_index_equals_row_number(spark):
@@ -21,6 +22,17 @@ def test_ordered_index_equals_row_number(spark):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))
 
 
+def test_large_exchanges_stay_in_partitions_that_fit_in_memory(spark):
+    use_plan_settings(spark)
+    smallest = "spark.sql.adaptive.coalescePartitions.minPartitionNum"
+    spark.conf.set(smallest, "1")
+    try:
+        rows = spark.range(3_000_000).select("id", F.xxhash64("id").alias("a"), F.xxhash64("id", F.lit(1)).alias("b"))
+        assert rows.repartition("id").rdd.getNumPartitions() >= 3
+    finally:
+        spark.conf.unset(smallest)
+
+
 def test_chunked_lag_equals_window_lag_on_a_hot_key(spark):
     # key 1 holds most rows, so it spans several range partitions
     rows = [(1 if i % 4 else i % 13, i, (i * 37) % 5) for i in range(3000)]
