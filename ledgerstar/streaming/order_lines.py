@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstar.plans.ingest import read_lines, staged_lines, validate_lines
+from ledgerstar.plans.ingest import of_completed, read_lines, staged_lines, validate_lines, without_copies
 from ledgerstar.sources.landing import ENTITY_TABLES, LINEAGE_COLUMNS, PAYLOAD_COLUMNS, Landing
 from ledgerstar.streaming.sources import stream_table
 
@@ -31,7 +31,8 @@ def run_line_ingest(spark: SparkSession, source_dir: str, entity: str, output: s
 def staged_from_stream(spark: SparkSession, source_dir: str, entity: str, output: str) -> DataFrame:
     """Valid lines of the runs completed by now, typed as staging holds them."""
     valid = _written(spark, output).filter(F.col("valid")).drop("valid", "reasons")
-    return staged_lines(read_lines(valid, Landing(spark, source_dir).runs()), entity)
+    # Copies are equal, so lines are typed first, and the shorter values exchanged.
+    return without_copies(staged_lines(of_completed(valid, Landing(spark, source_dir).runs()), entity))
 
 
 def quarantined_from_stream(spark: SparkSession, source_dir: str, output: str) -> DataFrame:

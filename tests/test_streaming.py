@@ -107,3 +107,9 @@ def test_small_files_are_read_in_one_micro_batch(spark, sf0001, tmp_path):
     src = _in_files(spark, sf0001, tmp_path / "landing", n=3)
     order_lines.run_line_ingest(spark, src, "order_lines", f"{tmp_path}/out", f"{tmp_path}/checkpoint")
     assert [f for f in os.listdir(tmp_path / "checkpoint" / "commits") if not f.startswith(".")] == ["0"]
+
+
+def test_streams_set_what_their_plans_rely_on(spark, sf0001):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "128m")
+    streams.order_lines_stream_ingest(spark, sf0001)
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
