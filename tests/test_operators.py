@@ -9,6 +9,7 @@ from ledgerstar.operators.graph import connected_components
 from ledgerstar.operators.keys import ordered_index
 from ledgerstar.operators.ranking import ntile
 from ledgerstar.plans.facts import LAST_BATCH, category_spans
+from ledgerstar.plans.nightly import with_audit
 from ledgerstar.plans.warehouse import WarehouseState
 from ledgerstar.operators.scd import scd1_merge, scd2_merge
 from ledgerstar.operators.sequence import asof_by_batch, chunked_lag
@@ -22,6 +23,19 @@ def test_ordered_index_equals_row_number(spark):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))
 
 
+def test_load_ids_follow_the_arrival_without_storing_the_lines(spark, monkeypatch):
+    lines = spark.range(40_000).select(
+        (F.col("id") % 3).alias("batch_id"), F.when(F.col("id") % 5 > 0, F.concat(F.lit("f"), F.col("id") % 5)).alias("file_name"),
+        (F.col("id") * 7919 % 40_000).cast("int").alias("line_no"), F.lit(None).cast("timestamp_ntz").alias("extracted_at"),
+        F.col("id").alias("order_id"), F.lit(1).cast("long").alias("product_id"), F.lit(1).alias("quantity"),
+        F.lit(1).cast("decimal(12,2)").alias("total_price"))
+    monkeypatch.setattr(type(lines), "checkpoint", None)
+    got = with_audit(lines, "order_lines", 10, typed=True).select("order_id", "load_id")
+    arrival = Window.orderBy("batch_id", "file_name", "line_no")
+    want = lines.select("order_id", (F.row_number().over(arrival) + 10).alias("load_id"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_large_exchanges_stay_in_partitions_that_fit_in_memory(spark):
     use_plan_settings(spark)
     smallest = "spark.sql.adaptive.coalescePartitions.minPartitionNum"
