@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerstar.plans import kpis
 from ledgerstar.plans.batches import COMPLETED, completed_runs
-from ledgerstar.plans.materialize import write_table
-from ledgerstar.plans.ingest import Ingest
+from ledgerstar.plans.ingest import Ingest, write_staged
 from ledgerstar.plans.warehouse import BatchInput, WarehouseStore
 from ledgerstar.sources.landing import Landing
 from ledgerstar.streaming.sources import stream_table
@@ -45,10 +44,10 @@ def run_daily_revenue(spark: SparkSession, source_dir: str, store_root: str, che
             return
         given = BatchInput.from_ingest(ingest, batch_ids)
         work = f"{store_root}/_input/epoch-{epoch}-{uuid.uuid4().hex[:8]}"
-        staged = [write_table(df, f"{work}/{name}") for name, df in
+        staged = [write_staged(name, df, f"{work}/{name}", ingest.buckets) for name, df in
                   (("customers", given.customers), ("products", given.products), ("orders", given.orders),
                    ("order_lines", given.order_lines))]
-        store.apply(BatchInput(*staged, runs=given.runs))
+        store.apply(BatchInput(*staged, runs=given.runs, buckets=given.buckets))
         spark.createDataFrame([(b,) for b in batch_ids], "batch_id long").write.mode("append").parquet(done)
 
     query = (runs.writeStream.option("checkpointLocation", checkpoint)
