@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerstar.jobs.workspace import workspace
-from ledgerstar.plans.materialize import write_table
+from ledgerstar.plans.ingest import ENTITY_KEYS
+from ledgerstar.plans.materialize import write_dealt, write_table
 from ledgerstar.plans.normalized import PUBLISHED_COLUMNS, Normalized, normalize
 
 
@@ -19,7 +20,11 @@ def model(spark: SparkSession, source_dir: str, stored: tuple[str, ...] = ()) ->
     folder = ws.fresh("model")
 
     def keep(name: str, df: DataFrame) -> DataFrame:
-        return write_table(df, f"{folder}/{name}") if name in stored else df
+        if name not in stored:
+            return df
+        if name in ENTITY_KEYS:
+            return write_dealt(df, f"{folder}/{name}", ENTITY_KEYS[name], ws.ingest.buckets)
+        return write_table(df, f"{folder}/{name}")
 
     return normalize(ws.staged("customers"), ws.staged("products"), ws.staged("orders"), ws.staged("order_lines"), keep=keep)
 

@@ -16,17 +16,18 @@ MONEY = "decimal(22,2)"
 def order_reconciliation(sources: dict[str, DataFrame]) -> DataFrame:
     """Every order's total in each of ``sources``, (order_id, amount) rows under a column's name.
 
-    A total is null where a source has no row of the order. All sources meet in one
-    aggregate on the order id, so each is summed before the single shuffle.
+    A total is null where a source has no row of the order. Each source is summed first, so that
+    only one narrow row per order and source is moved to where all of an order's totals meet.
     ``agrees`` tells whether all totals are there and equal; ``unbilled`` is the
     ``delivered`` total less the ``invoiced`` one.
     """
     rows = None
     for name, amounts in sources.items():
-        part = amounts.select("order_id", F.col("amount").cast(MONEY).alias("amount"), F.lit(name).alias("source"))
+        part = (amounts.groupBy("order_id").agg(F.sum("amount").cast(MONEY).alias("amount"))
+                       .withColumn("source", F.lit(name)))
         rows = part if rows is None else rows.unionByName(part)
-    totals = rows.groupBy("order_id").agg(
-        *[F.sum(F.when(F.col("source") == name, F.col("amount"))).cast(MONEY).alias(name) for name in sources])
+    totals = rows.repartition("order_id").groupBy("order_id").agg(
+        *[F.max(F.when(F.col("source") == name, F.col("amount"))).alias(name) for name in sources])
     first, *others = sources
     same = F.lit(True)
     for name in others:
