@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerstar.jobs.workspace import workspace
 from ledgerstar.plans import analytics, risk
 from ledgerstar.plans.batches import completed_runs
+from ledgerstar.plans.materialize import write_dealt
 
 
 def approx_monthly_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -36,7 +37,9 @@ def monthly_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_pair_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product pairs bought in the same orders, with support and confidence."""
-    return analytics.product_pair_counts(workspace(spark, source_dir).state.fact_sales)
+    ws = workspace(spark, source_dir)
+    return analytics.product_pair_counts(ws.state.fact_sales, keep=lambda baskets: write_dealt(
+        baskets, ws.fresh("baskets"), "order_id", ws.ingest.buckets))
 
 
 def order_fulfilment_times(spark: SparkSession, source_dir: str) -> DataFrame:

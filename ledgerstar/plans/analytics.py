@@ -9,6 +9,7 @@ the figure allows an error (HyperLogLog++ and Greenwald-Khanna summaries).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -94,15 +95,17 @@ def monthly_cohort_retention(sales: DataFrame) -> DataFrame:
                           (F.col("customers") / F.col("cohort_size")).alias("retention")))
 
 
-def product_pair_counts(sales: DataFrame, min_orders: int = MIN_PAIR_ORDERS) -> DataFrame:
+def product_pair_counts(sales: DataFrame, min_orders: int = MIN_PAIR_ORDERS,
+                        keep: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
     """Orders holding each unordered product pair, for pairs in at least ``min_orders``.
 
     A pair can only reach the threshold if both products do, so products below
     it are removed before the self-join on order id (the a-priori pruning);
     the join then only forms pairs of frequent products inside one order.
+    Baskets are read several times by their order; ``keep`` may write them dealt by it and read them back.
     """
-    baskets = sales.select("order_id", "product_id").distinct()
-    n_orders = sales.select("order_id").distinct().count()
+    baskets = keep(sales.select("order_id", "product_id")).distinct()
+    n_orders = baskets.select("order_id").distinct().count()
     per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_with"))
     frequent = per_product.filter(F.col("_with") >= min_orders)
     items = baskets.join(frequent.select("product_id"), "product_id", "left_semi")
