@@ -4,6 +4,7 @@ import pytest
 
 from ledgerstar.plans import facts, ingest
 from ledgerstar.plans.materialize import write_dealt
+from ledgerstar.plans.warehouse import table_differences
 
 
 @pytest.fixture
@@ -35,3 +36,15 @@ def test_buckets_grow_with_the_lines(spark, monkeypatch):
     monkeypatch.setattr(ingest, "LINES_PER_BUCKET", 10)
     assert ingest.bucket_count(spark.range(5), spark.range(995)) == 100
     assert ingest.bucket_count(spark.range(5)) == spark.sparkContext.defaultParallelism
+
+
+def test_stored_and_changed_sales_are_compared_by_blocks_of_their_files(spark, capsys):
+    lines = spark.range(30_000).selectExpr("id % 2 AS batch_id", "concat('f', id % 3) AS file_name", "cast(id AS int) AS line_no",
+                                           "id % 7 AS order_id")
+    changed = lines.filter("line_no != 3").selectExpr("batch_id", "file_name", "line_no",
+                                                      "if(line_no = 20000, -1L, order_id) AS order_id")
+    found = table_differences("lines", lines, changed, ["batch_id", "file_name", "line_no"])
+    assert tuple(found.first()) == ("lines", 30_000, 29_999, 2)
+    plan = _plan(found, capsys)
+    dealt = [part.split(", 8)")[0] for part in plan.split("hashpartitioning(")[1:]]
+    assert len(dealt) == 2 and all("_block" in keys and "line_no" not in keys for keys in dealt)
