@@ -5,6 +5,7 @@ import pytest
 from ledgerstar.plans import facts, ingest
 from ledgerstar.plans.materialize import write_dealt
 from ledgerstar.plans.warehouse import table_differences
+from ledgerstar.sources.landing import Landing
 
 
 @pytest.fixture
@@ -48,3 +49,9 @@ def test_stored_and_changed_sales_are_compared_by_blocks_of_their_files(spark, c
     plan = _plan(found, capsys)
     dealt = [part.split(", 8)")[0] for part in plan.split("hashpartitioning(")[1:]]
     assert len(dealt) == 2 and all("_block" in keys and "line_no" not in keys for keys in dealt)
+
+
+def test_lines_are_judged_before_they_are_exchanged(spark, sf0001, capsys):
+    report = ingest.Ingest(Landing(spark, sf0001)).ingest_report().filter("entity = 'customers'")
+    _, found, below = _plan(report, capsys).partition("Exchange hashpartitioning(batch_id")
+    assert found and "AS reasons" in below
