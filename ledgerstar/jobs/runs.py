@@ -77,9 +77,13 @@ def latest_nightly(spark: SparkSession, source_dir: str) -> tuple["nightly.Snaps
     store = SnapshotStore(spark, ws.fresh("nightly"))
     star = WarehouseStore(spark, ws.fresh("nightly-warehouse"))
     as_of = earlier.runs.agg(F.max("started_at")).first()[0]
-    staging = {e: nightly.retain(nightly.with_audit(getattr(earlier, e), e, 0, typed=True),
-                                 earlier.runs.select("batch_id"), as_of)
-               for e in ("customers", "products", "orders", "order_lines")}
+
+    def staged(entity: str) -> DataFrame:
+        lines = getattr(earlier, entity)
+        recent = nightly.with_audit(lines, entity, 0, typed=True, batches=nightly.retained_batches(lines, as_of))
+        return nightly.retain(recent, earlier.runs.select("batch_id"), as_of)
+
+    staging = {e: staged(e) for e in ENTITIES}
     responses = of_completed(ws.landing.api_responses(), ws.landing.runs())
     records = api_plan.api_records(responses.filter(F.col("batch_id") < F.lit(last)))
     comments = api_plan.staged_comments(records, api_plan.posts_latest(records)).drop("has_post")

@@ -9,7 +9,7 @@ from ledgerstar.operators.graph import connected_components
 from ledgerstar.operators.keys import ordered_index
 from ledgerstar.operators.ranking import ntile
 from ledgerstar.plans.facts import LAST_BATCH, category_spans
-from ledgerstar.plans.nightly import with_audit
+from ledgerstar.plans.nightly import retained_batches, with_audit
 from ledgerstar.plans.warehouse import WarehouseState
 from ledgerstar.operators.scd import scd1_merge, scd2_merge
 from ledgerstar.operators.sequence import asof_by_batch, chunked_lag
@@ -36,6 +36,19 @@ def test_load_ids_follow_the_arrival_without_storing_the_lines(spark, monkeypatc
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_load_ids_of_some_batches_are_those_among_all_lines(spark):
+    lines = spark.range(900).select(
+        (F.col("id") % 3).alias("batch_id"), F.lit("f").alias("file_name"), F.col("id").cast("int").alias("line_no"),
+        F.expr("timestamp_ntz'2025-01-01' + make_interval(0, 0, 0, cast(id % 3 as int) * 40)").alias("extracted_at"),
+        F.col("id").alias("order_id"), F.lit(1).cast("long").alias("product_id"), F.lit(1).alias("quantity"),
+        F.lit(1).cast("decimal(12,2)").alias("total_price"))
+    recent = retained_batches(lines, dt.datetime(2025, 3, 25))
+    assert [r["batch_id"] for r in recent.collect()] == [2]
+    some = with_audit(lines, "order_lines", 10, typed=True, batches=recent)
+    every = with_audit(lines, "order_lines", 10, typed=True)
+    assert sorted(some.collect()) == sorted(every.filter("batch_id = 2").collect())
+
+
 def test_large_exchanges_stay_in_partitions_that_fit_in_memory(spark):
     use_plan_settings(spark)
     smallest = "spark.sql.adaptive.coalescePartitions.minPartitionNum"
