@@ -13,9 +13,10 @@ from ledgerstar.plans import nightly
 from ledgerstar.plans.audit import nightly_audit
 from ledgerstar.plans.batches import completed_runs
 from ledgerstar.plans.ingest import ENTITIES, of_completed
+from ledgerstar.plans.materialize import write_table
 from ledgerstar.plans.nightly import SnapshotStore
 from ledgerstar.plans.normalized import normalize
-from ledgerstar.plans.warehouse import WarehouseStore, apply_and_commit, compare_states
+from ledgerstar.plans.warehouse import BatchInput, WarehouseStore, apply_and_commit, compare_states
 
 
 def _dim_status_row(spark: SparkSession) -> DataFrame:
@@ -45,8 +46,10 @@ def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     earlier, latest = ws.split_input()
     store = WarehouseStore(spark, ws.fresh("refresh-store"))
     before = store.apply(earlier)
-    after = store.apply(latest)
-    return compare_states(before, after)
+    # Written on its own, so that joins of stored tables with the batch are planned for its true size.
+    folder = ws.fresh("latest-batch")
+    after = store.apply(BatchInput(*(write_table(getattr(latest, e), f"{folder}/{e}") for e in ENTITIES), runs=latest.runs))
+    return compare_states(before, after, store.added())
 
 
 def nightly_warehouse_run(spark: SparkSession, source_dir: str) -> DataFrame:

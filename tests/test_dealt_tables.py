@@ -1,10 +1,12 @@
 """Tables written by key: later loads join and group them where they lie."""
 
+from dataclasses import replace
+
 import pytest
 
 from ledgerstar.plans import facts, ingest
 from ledgerstar.plans.materialize import write_dealt
-from ledgerstar.plans.warehouse import table_differences
+from ledgerstar.plans.warehouse import TABLE_KEYS, WarehouseState, compare_states, table_differences
 from ledgerstar.sources.landing import Landing
 
 
@@ -51,6 +53,17 @@ def test_stored_and_changed_sales_are_compared_by_blocks_of_their_files(spark, c
     assert len(dealt) == 2 and all("_block" in keys and "line_no" not in keys for keys in dealt)
 
 
+def test_a_store_that_grew_is_compared_by_the_keys_of_its_new_rows(spark):
+    empty = WarehouseState.empty(spark)
+    names = empty.fact_invoices.schema
+    before = spark.createDataFrame([(i, 1, None, 1) for i in range(50)] + [(None, 1, None, 1)], names)
+    new = spark.createDataFrame([(50, 2, None, 2), (51, 2, None, 2)], names)
+    old, grown = (replace(empty, fact_invoices=t) for t in (before, before.unionByName(new)))
+    found = compare_states(old, grown, {"fact_invoices": new})
+    assert sorted(found.collect()) == sorted(compare_states(old, grown).collect())
+    assert {r["table_name"] for r in found.collect()} == set(TABLE_KEYS)
+
+
 def test_lines_are_judged_before_they_are_exchanged(spark, sf0001, capsys):
     report = ingest.Ingest(Landing(spark, sf0001)).ingest_report().filter("entity = 'customers'")
     _, found, below = _plan(report, capsys).partition("Exchange hashpartitioning(batch_id")
